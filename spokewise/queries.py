@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.plans import current, hourly, marts, rides, stations, trips
+from spokewise.plans import analytics, current, history, hourly, marts, rides, stations, trips
+from spokewise.session import scratch_path
 from spokewise.sources.tables import read_table
 
 
@@ -197,4 +198,48 @@ def current_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.current_daily_extremes(current.current_weather_upsert(_polls(spark, data_dir)))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("annotations", "F")]
+
+
+# --- checks, histories and the refresh --------------------------------------
+
+def mart_not_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    monthly = marts.monthly_ride_summary(_clean(spark, data_dir))
+    comfort = comfort_summary(spark, data_dir)
+    return analytics.mart_not_null_checks(monthly, comfort)
+
+
+def unique_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.unique_key_checks(_clean(spark, data_dir), hourly.hourly_weather(_payloads(spark, data_dir)),
+                                       current.current_weather_upsert(_polls(spark, data_dir)))
+
+
+def history_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.history_trips(_rides(spark, data_dir))
+
+
+def history_current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.history_current_weather(_polls(spark, data_dir))
+
+
+def history_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.history_hourly_weather(_payloads(spark, data_dir))
+
+
+def hourly_weather_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly table at midnight starting the last fetch day, rebuilt from its history."""
+    return history.hourly_weather_as_of(_payloads(spark, data_dir))
+
+
+def hourly_weather_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes made by the replies fetched on the last fetch day."""
+    return history.hourly_weather_changes(_payloads(spark, data_dir))
+
+
+def refresh_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marts, checks and one history run, as of the latest arrival in the data."""
+    polls = _polls(spark, data_dir)
+    payloads = _payloads(spark, data_dir)
+    as_of = polls.select(F.max("received_at")).scalar()
+    return analytics.refresh_analytics(
+        spark, _clean(spark, data_dir), hourly.hourly_weather(payloads), current.current_weather_upsert(polls),
+        scratch_path(spark, "refresh_analytics"), as_of)

@@ -1,0 +1,67 @@
+"""Versioned tables on a shared file system.
+
+A versioned table is a folder of immutable versions (``v000001``, ...) and a
+``_commits`` Parquet table listing them.  A new version is always written to
+a new folder and becomes current only when its commit row is appended, so a
+reader never sees a half-written version and a job never overwrites the
+files it is reading.  A retried write of the same version number replaces
+only that uncommitted folder.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("version", T.IntegerType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("note", T.StringType()),
+])
+
+
+def _commits(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/_commits")
+    except AnalysisException:
+        return None
+
+
+def latest_version(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    """(number, path) of the current version; (0, None) when nothing is committed."""
+    commits = _commits(spark, root)
+    if commits is None:
+        return 0, None
+    row = commits.orderBy(F.col("version").desc()).limit(1).collect()
+    if not row:
+        return 0, None
+    return int(row[0]["version"]), row[0]["path"]
+
+
+def committed_notes(spark: SparkSession, root: str) -> set[str]:
+    """The notes of all committed versions (used to record which inputs are done)."""
+    commits = _commits(spark, root)
+    if commits is None:
+        return set()
+    return {r["note"] for r in commits.select("note").distinct().collect()}
+
+
+def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
+    _, path = latest_version(spark, root)
+    return None if path is None else spark.read.parquet(path)
+
+
+def commit_version(spark: SparkSession, root: str, df: DataFrame, note: str = "",
+                   partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the next version of the table at ``root`` and commit it."""
+    version, _ = latest_version(spark, root)
+    path = f"{root}/v{version + 1:06d}"
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    spark.createDataFrame([(version + 1, path, note)], COMMIT_SCHEMA).coalesce(1) \
+        .write.mode("append").parquet(f"{root}/_commits")
+    return path
