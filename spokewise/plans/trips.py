@@ -58,7 +58,8 @@ def flag_trips(rides: DataFrame) -> DataFrame:
     })
 
 
-def _clean_projection(df: DataFrame) -> DataFrame:
+def clean_projection(df: DataFrame) -> DataFrame:
+    """Complete rows (with started_ts, ended_ts) to the 17 clean columns."""
     derived = calendar_parts("started_ts", prefix="start_")
     return df.select(
         "ride_id", "rideable_type",
@@ -80,7 +81,7 @@ def clean_trips(rides: DataFrame) -> DataFrame:
     complete = complete_trips(rides).select(
         *[c for c in TRIP_COLUMNS if c not in ("started_at", "ended_at")], "started_ts", "ended_ts")
     unique = keep_unique_keys(complete, ["ride_id"])
-    return _clean_projection(unique).select(*CLEAN_TRIP_COLUMNS)
+    return clean_projection(unique).select(*CLEAN_TRIP_COLUMNS)
 
 
 def malformed_time_values(rides: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def load_clean_trips(rides: DataFrame, target: str, quarantine: str | None = Non
     flagged = flag_trips(observed).where(F.col("complete")).observe(complete_obs, F.count(F.lit(1)).alias("rows"))
     complete = flagged.select(*[c for c in TRIP_COLUMNS if c not in ("started_at", "ended_at")],
                               "started_ts", "ended_ts")
-    clean = _clean_projection(keep_unique_keys(complete, ["ride_id"])).select(*CLEAN_TRIP_COLUMNS)
+    clean = clean_projection(keep_unique_keys(complete, ["ride_id"])).select(*CLEAN_TRIP_COLUMNS)
     clean = clean.observe(unique_obs, F.count(F.lit(1)).alias("rows"))
     (clean.sortWithinPartitions("start_year", "start_month")
      .write.mode("overwrite").partitionBy("start_year", "start_month").parquet(target))

@@ -11,9 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.plans import analytics, current, history, hourly, marts, rides, stations, trips
+from spokewise.functions import epoch_seconds_to_ntz
+from spokewise.plans import (
+    analytics, current, demand_model, history, hourly, marts, rides, stations, trips, weather_rides,
+)
+from spokewise.schemas import (
+    CLEAN_TRIP_COLUMNS, CLEAN_TRIP_SCHEMA, COMFORT_SUMMARY_COLUMNS, HOURLY_WEATHER_SCHEMA, TRIP_COLUMNS,
+)
 from spokewise.session import scratch_path
+from spokewise.sources import archives, csv_files, requests
 from spokewise.sources.tables import read_table
+from spokewise.streaming import archives as stream_archives
+from spokewise.streaming import current as stream_current
+from spokewise.streaming import incremental
 
 
 def _rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,3 +253,99 @@ def refresh_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.refresh_analytics(
         spark, _clean(spark, data_dir), hourly.hourly_weather(payloads), current.current_weather_upsert(polls),
         scratch_path(spark, "refresh_analytics"), as_of)
+
+
+# --- requests, files and archives -------------------------------------------
+
+def hourly_archive_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One archive request per site, covering the days the archive replies already span."""
+    payloads = _payloads(spark, data_dir)
+    span = payloads.select(F.min("hourly.time").alias("t0"), F.max("hourly.time_end").alias("t1"))
+    start = F.to_date(epoch_seconds_to_ntz(span.select("t0").scalar()))
+    end = F.to_date(epoch_seconds_to_ntz(span.select(F.col("t1") - 1).scalar()))
+    return requests.hourly_archive_requests(read_table(spark, data_dir, "weather_sites"), start, end)
+
+
+def current_conditions_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.current_conditions_requests(read_table(spark, data_dir, "weather_sites"))
+
+
+def trip_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips written as a CSV folder and read back with the declared schema."""
+    path = scratch_path(spark, "trip_csv_export")
+    csv_files.write_csv(_clean(spark, data_dir), path)
+    return csv_files.read_csv(spark, path, CLEAN_TRIP_SCHEMA)
+
+
+def hourly_weather_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly weather written as CSV, loaded into a typed table that replaces its contents."""
+    root = scratch_path(spark, "hourly_weather_csv_export")
+    csv_files.write_csv(hourly.hourly_weather(_payloads(spark, data_dir)), f"{root}/csv")
+    csv_files.read_csv(spark, f"{root}/csv", HOURLY_WEATHER_SCHEMA).write.mode("overwrite").parquet(f"{root}/table")
+    return spark.read.parquet(f"{root}/table")
+
+
+def archive_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archives.archive_fetch_report(read_table(spark, data_dir, "trip_archives"))
+
+
+def ingest_trip_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed export's rows, extracted into a folder by source month and read back."""
+    root = scratch_path(spark, "ingest_trip_archives")
+    rows = archives.ingest_trip_archives(read_table(spark, data_dir, "trip_archives"), f"{root}/rows",
+                                         report_path=f"{root}/skipped")
+    return rows.select("archive_id", "source_month", *TRIP_COLUMNS)
+
+
+def incremental_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All export months loaded one at a time; the table after the last month."""
+    return incremental.incremental_trip_load(_rides(spark, data_dir), scratch_path(spark, "incremental_trip_load"))
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = scratch_path(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_trip_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archives table streamed through the archive stream; its final clean table."""
+    out, ckpt = _stream_dirs(spark, "stream_trip_archives")
+    stream_archives.stream_trip_archives(spark, data_dir, out, ckpt, file_glob="trip_archives.parquet")
+    return stream_archives.clean_table(spark, out).select(*CLEAN_TRIP_COLUMNS)
+
+
+def stream_current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polls table streamed through the current-weather stream; its final table."""
+    out, ckpt = _stream_dirs(spark, "stream_current_weather")
+    stream_current.stream_current_weather(spark, data_dir, out, ckpt, file_glob="current_polls.parquet")
+    return stream_current.current_table(spark, out)
+
+
+def stream_comfort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comfort summary maintained by the current-weather stream."""
+    out, ckpt = _stream_dirs(spark, "stream_comfort_summary")
+    stream_current.stream_current_weather(spark, data_dir, out, ckpt, file_glob="current_polls.parquet")
+    return stream_current.comfort_table(spark, out).select(*COMFORT_SUMMARY_COLUMNS)
+
+
+# --- rides and weather -----------------------------------------------------
+
+def rides_vs_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly rides next to the archive weather of the first site (offset 0)."""
+    site = weather_rides.first_site(read_table(spark, data_dir, "weather_sites"))
+    return weather_rides.rides_vs_hourly_weather(_clean(spark, data_dir), hourly.hourly_weather(_payloads(spark, data_dir)), site)
+
+
+def rides_by_comfort_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides per comfort class of the first site's reading in force at each start."""
+    site = weather_rides.first_site(read_table(spark, data_dir, "weather_sites"))
+    return weather_rides.rides_by_comfort_class(_clean(spark, data_dir), comfort_summary(spark, data_dir), site)
+
+
+def current_vs_archive_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather_rides.current_vs_archive_drift(_polls(spark, data_dir), hourly.hourly_weather(_payloads(spark, data_dir)))
+
+
+def ride_demand_weather_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly demand model for the first site's weather: predictions for train and held-out hours."""
+    return demand_model.ride_demand_weather_model(rides_vs_hourly_weather(spark, data_dir))

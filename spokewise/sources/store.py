@@ -10,11 +10,12 @@ only that uncommitted folder.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spokewise.session import path_exists
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.IntegerType()),
     T.StructField("path", T.StringType()),
@@ -23,10 +24,9 @@ COMMIT_SCHEMA = T.StructType([
 
 
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/_commits")
-    except AnalysisException:
+    if not path_exists(spark, f"{root}/_commits"):
         return None
+    return spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/_commits")
 
 
 def latest_version(spark: SparkSession, root: str) -> tuple[int, str | None]:
