@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from spokewise.plans.trips import clean_trips
 from spokewise.session import path_exists
-from spokewise.sources.archives import ROW_SCHEMA, extract_archive_rows, inspect_archives
+from spokewise.sources.archives import EXTRACTED_SCHEMA, extract_archive_rows, inspect_archives
 from spokewise.sources.store import commit_version, committed_notes, read_latest
 
 ARCHIVE_SCHEMA = T.StructType([
@@ -77,8 +77,8 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 
 def _read_rows(spark: SparkSession, path: str) -> DataFrame:
     if path_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], ROW_SCHEMA)
+        return spark.read.schema(EXTRACTED_SCHEMA).parquet(path)
+    return spark.createDataFrame([], EXTRACTED_SCHEMA)
 
 
 def stream_trip_archives(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from spokewise.operators.keys import keep_unique_keys
 from spokewise.plans.trips import clean_projection, flag_trips
 from spokewise.session import path_exists
-from spokewise.schemas import CLEAN_TRIP_COLUMNS, CLEAN_TRIP_SCHEMA, TRIP_COLUMNS
+from spokewise.schemas import CLEAN_TRIP_COLUMNS, CLEAN_TRIP_SCHEMA, TRIP_COLUMNS, TRIP_COORD_COLUMNS
 
 COUNTS_SCHEMA = T.StructType([
     T.StructField("source_month", T.StringType()),
@@ -31,6 +31,14 @@ COUNTS_SCHEMA = T.StructType([
 ])
 
 
+# A month's increment as stored: complete rows with parsed times, partitioned by source_month.
+INCREMENT_SCHEMA = T.StructType(
+    [T.StructField(c, T.DoubleType() if c in TRIP_COORD_COLUMNS else T.StringType())
+     for c in TRIP_COLUMNS if c not in ("started_at", "ended_at")]
+    + [T.StructField("started_ts", T.TimestampNTZType()), T.StructField("ended_ts", T.TimestampNTZType()),
+       T.StructField("source_month", T.StringType())])
+
+
 def _commits(spark: SparkSession, state_dir: str) -> DataFrame | None:
     if not path_exists(spark, f"{state_dir}/_commits"):
         return None
@@ -64,7 +72,8 @@ def table_as_of(spark: SparkSession, state_dir: str, month: str | None = None) -
         done = [m for m in done if m <= month]
     if not done:
         return spark.createDataFrame([], CLEAN_TRIP_SCHEMA)
-    increments = spark.read.parquet(f"{state_dir}/increments").where(F.col("source_month").isin(done))
+    increments = (spark.read.schema(INCREMENT_SCHEMA).parquet(f"{state_dir}/increments")
+                  .where(F.col("source_month").isin(done)))
     unique = keep_unique_keys(increments.drop("source_month"), ["ride_id"])
     return clean_projection(unique).select(*CLEAN_TRIP_COLUMNS)
 
