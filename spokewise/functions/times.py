@@ -63,10 +63,25 @@ def parse_reading_ts(c: Column | str) -> Column:
     return F.when(col.rlike(READING_TS_PATTERN), made)
 
 
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """end - start in microseconds for wall-clock timestamps, with no time zone involved.
+
+    The NTZ subtraction gives a day-to-second interval, taken as whole and
+    fractional seconds.  (``timestamp_diff`` would pass both values through
+    the session time zone, which shifts times in a daylight-saving gap.)
+    """
+    seconds = (_col(end) - _col(start)).cast("interval second").cast("decimal(20,6)")
+    return (seconds * F.lit(1_000_000)).cast("long")
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp."""
+    return micros_between(F.expr(_EPOCH_NTZ), _col(ts))
+
+
 def duration_minutes(start: Column | str, end: Column | str) -> Column:
     """Signed wall-clock difference end - start in minutes, fractions kept, no zone applied."""
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    return micros / F.lit(60_000_000.0)
+    return micros_between(start, end) / F.lit(60_000_000.0)
 
 
 def epoch_seconds_to_ntz(seconds: Column | str) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions import calendar_parts, parse_reading_ts
+from spokewise.functions import calendar_parts, micros_between, parse_reading_ts
 from spokewise.operators.keys import newest_per_key
 from spokewise.schemas import CURRENT_REPLY_SCHEMA, CURRENT_WEATHER_COLUMNS
 
@@ -84,8 +84,8 @@ def current_feed_quality(polls: DataFrame) -> DataFrame:
     per_poll = parsed.groupBy("location_id").agg(
         F.count(F.lit(1)).alias("polls"),
         F.count_if(~F.col("valid")).alias("invalid"),
-        F.max(F.floor(F.timestamp_diff("MICROSECOND", F.col("polled_at"), F.col("received_at"))
-                      / F.lit(1_000_000))).cast("long").alias("max_delay_seconds"),
+        F.max(F.floor(micros_between("polled_at", "received_at") / F.lit(1_000_000))).cast("long")
+        .alias("max_delay_seconds"),
         F.min("polled_at").alias("_first"), F.max("polled_at").alias("_last"),
     )
     slots = (parsed.groupBy("location_id", "polled_at").agg(F.count(F.lit(1)).alias("_n"))
@@ -100,7 +100,7 @@ def current_feed_quality(polls: DataFrame) -> DataFrame:
             .groupBy("location_id").agg(F.count_if(F.col("date") < F.col("_prior_max")).alias("late")))
     out = (per_poll.join(slots, "location_id")
            .join(readings, "location_id", "left").join(late, "location_id", "left"))
-    span = F.timestamp_diff("SECOND", F.col("_first"), F.col("_last"))
+    span = micros_between("_first", "_last") / F.lit(1_000_000)
     return out.select(
         "location_id", "polls", "invalid",
         F.coalesce("readings", F.lit(0)).cast("long").alias("readings"),

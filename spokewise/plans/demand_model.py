@@ -16,6 +16,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.functions import epoch_micros
+
 HOLDOUT_SHARE = 0.2
 
 
@@ -33,8 +35,7 @@ def ride_demand_weather_model(hours: DataFrame, holdout_share: float = HOLDOUT_S
     The cut between training and held-out hours is an approximate quantile
     of the hour axis (one scalar brought to the driver).
     """
-    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    data = demand_features(hours).withColumn("_t", F.timestamp_diff("MICROSECOND", epoch, F.col("ride_hour")))
+    data = demand_features(hours).withColumn("_t", epoch_micros("ride_hour"))
     cut = data.select(F.percentile_approx("_t", 1.0 - holdout_share, 10_000)).first()[0]
     data = data.withColumn("split", F.when(F.col("_t") > F.lit(cut), F.lit("test")).otherwise(F.lit("train")))
     encoder = OneHotEncoder(inputCols=["hour_of_day", "weekday"], outputCols=["_hour_vec", "_weekday_vec"],
@@ -49,7 +50,7 @@ def ride_demand_weather_model(hours: DataFrame, holdout_share: float = HOLDOUT_S
 
 def held_out_error(predictions: DataFrame) -> DataFrame:
     """Root mean squared error of the model and of the training mean, per split."""
-    train_mean = predictions.where(F.col("split") == "train").select(F.avg("rides")).scalar()
+    train_mean = F.lit(predictions.where(F.col("split") == "train").select(F.avg("rides")).first()[0])
     return predictions.groupBy("split").agg(
         F.count(F.lit(1)).alias("hours"),
         F.sqrt(F.avg((F.col("predicted") - F.col("rides")) ** 2)).alias("rmse"),

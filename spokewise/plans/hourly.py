@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions import calendar_parts, epoch_seconds_to_ntz, nan_to_null
+from spokewise.functions import calendar_parts, epoch_micros, epoch_seconds_to_ntz, micros_between, nan_to_null
 from spokewise.functions.rounding import floor_div
 from spokewise.operators.keys import newest_per_key
 from spokewise.schemas import HOURLY_WEATHER_COLUMNS, READING_VALUE_COLUMNS
@@ -167,7 +167,7 @@ def daily_weather_summary(hourly: DataFrame) -> DataFrame:
 
 
 def _epoch_seconds(ts: str) -> F.Column:
-    return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col(ts))
+    return (epoch_micros(ts) / F.lit(1_000_000)).cast("long")
 
 
 def temperature_rolling_24h(hourly: DataFrame) -> DataFrame:
@@ -190,7 +190,7 @@ def hourly_gap_report(hourly: DataFrame) -> DataFrame:
     """Maximal runs of missing hours between each location's earliest and latest date."""
     w = Window.partitionBy("location_id").orderBy("date")
     nxt = hourly.select("location_id", "date", F.lead("date").over(w).alias("_next"))
-    gap = F.timestamp_diff("HOUR", F.col("date"), F.col("_next"))
+    gap = (micros_between("date", "_next") / F.lit(3_600_000_000)).cast("long")
     return (nxt.where(gap > 1)
             .select("location_id",
                     F.timestamp_add("HOUR", F.lit(1), F.col("date")).alias("gap_start"),

@@ -1,44 +1,61 @@
 """CSV folders with a header: written by Spark's CSV writer, read back with a declared schema.
 
-Columns bind by header name (``enforceSchema=False`` makes a header that
-disagrees with the schema an error instead of a silent positional swap).
-Fields are quoted with '"' and quotes inside are doubled; empty text is
-written quoted, so it stays distinct from NULL.  Timestamps keep
-microseconds and doubles are written in a form that reads back to the
-same value.
+Spark's CSV reader applies a declared schema by position; here the files are
+read with their header's column names (all text), then each declared column
+is selected by name and cast, so a file whose columns come in another order
+loads correctly and a missing column is an error.  Fields are quoted with
+'"' and quotes inside are doubled; NULL is written as an empty field and
+empty text as a quoted empty field.  Timestamps keep microseconds, and
+doubles are written in a form that parses back to the same value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-_OPTIONS = {
+_COMMON = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
     "nullValue": "",
-    "emptyValue": '""',
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
 }
+_WRITE = {**_COMMON, "emptyValue": '""'}
+_READ = {**_COMMON, "multiLine": "true", "inferSchema": "false", "mode": "FAILFAST"}
+
+
+class MissingColumns(ValueError):
+    """The CSV header lacks columns of the declared schema."""
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV folder with a header and no index column (full refresh)."""
-    df.write.mode("overwrite").options(**_OPTIONS).option("quoteAll", "false").csv(path)
+    df.write.mode("overwrite").options(**_WRITE).csv(path)
+
+
+def _typed(text: Column, data_type: T.DataType) -> Column:
+    if isinstance(data_type, T.StringType):
+        return text
+    if isinstance(data_type, T.TimestampNTZType):
+        return F.to_timestamp_ntz(text, F.lit(TIMESTAMP_FORMAT))
+    if isinstance(data_type, T.DateType):
+        return F.to_date(text, "yyyy-MM-dd")
+    return text.cast(data_type)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV folder with the declared schema, binding columns by header name."""
-    reader = spark.read.schema(schema).options(**_OPTIONS).option("enforceSchema", "false").option("mode", "FAILFAST")
-    df = reader.csv(path)
-    return df.select(*[F.col(f.name) for f in schema.fields])
+    """Read a CSV folder, binding the declared columns by header name and casting them."""
+    raw = spark.read.options(**_READ).csv(path)
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    if missing:
+        raise MissingColumns(f"CSV header lacks {missing}")
+    return raw.select(*[_typed(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in schema.fields])

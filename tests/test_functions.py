@@ -138,3 +138,17 @@ def test_mean_rounding_halves_away_from_zero(spark):
     df = spark.createDataFrame([(s, n) for s, n, _ in cases], "s long, n long")
     got = [r[0] for r in df.select(round_hundredths_half_away(F.col("s"), F.col("n"))).collect()]
     assert got == [e for _, _, e in cases]
+
+
+def test_wall_clock_arithmetic_ignores_the_session_zone(spark):
+    # Times inside a daylight-saving gap of the session zone keep their wall-clock meaning.
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2024-03-10 02:30:00", "2024-03-10 03:30:00"),
+                                    ("2024-03-10 01:30:00", "2024-03-10 02:15:00.5"),
+                                    ("2024-11-03 01:55:00", "2024-11-03 01:05:00")], "s string, e string")
+        got = [r[0] for r in df.select(duration_minutes(parse_trip_ts("s"), parse_trip_ts("e"))).collect()]
+        assert got == [60.0, 2700.5 / 60, -50.0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
