@@ -122,3 +122,10 @@ def current_daily_extremes(current: DataFrame) -> DataFrame:
     return (current.groupBy("location_id", F.to_date("date").alias("day"))
             .agg(F.count(F.lit(1)).alias("readings"), F.max("temp").alias("temp_max"),
                  F.min("temp").alias("temp_min"), F.max("rain").alias("rain_max")))
+
+
+def load_current_weather(polls: DataFrame, target: str, quarantine: str | None = None) -> None:
+    """Write the current-weather table (the upsert of all replies) and quarantine unreadable replies."""
+    current_weather_upsert(polls).write.mode("overwrite").partitionBy("year", "month").parquet(target)
+    if quarantine:
+        invalid_replies(polls).write.mode("overwrite").parquet(quarantine)

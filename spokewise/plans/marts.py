@@ -41,3 +41,25 @@ def comfort_summary(current: DataFrame) -> DataFrame:
     """Every current-weather row with its comfort class."""
     return current.select(*CURRENT_WEATHER_COLUMNS, comfort_index().alias("comfort_index")) \
         .select(*COMFORT_SUMMARY_COLUMNS)
+
+
+def load_monthly_ride_summary(clean: DataFrame, target: str, max_minutes: float | None = None) -> list[dict]:
+    """Full refresh of the monthly summary at ``target``, then its not-null checks on year and month.
+
+    Raises :class:`~spokewise.operators.quality.QualityCheckFailed` when a check fails
+    (the table is already written, as a report of what was loaded).
+    """
+    from spokewise.operators.quality import check_not_null, require
+
+    monthly_ride_summary(clean, max_minutes).write.mode("overwrite").parquet(target)
+    written = clean.sparkSession.read.parquet(target)
+    return require(check_not_null(written, "monthly_ride_summary", ["year", "month"]))
+
+
+def load_comfort_summary(current: DataFrame, target: str) -> list[dict]:
+    """Full refresh of the comfort summary at ``target``, then its checks on date and comfort_index."""
+    from spokewise.operators.quality import check_not_null, require
+
+    comfort_summary(current).write.mode("overwrite").parquet(target)
+    written = current.sparkSession.read.parquet(target)
+    return require(check_not_null(written, "comfort_summary", ["date", "comfort_index"]))

@@ -122,3 +122,13 @@ def test_preview_is_smallest_ids(spark, sample):
 def test_clean_plan_stays_native(sample):
     plan = trips.clean_trips(sample.where(F.lit(True)))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_loading_the_marts_checks_them(spark, sample, tmp_path):
+    clean = trips.clean_trips(sample)
+    report = marts.load_monthly_ride_summary(clean, str(tmp_path / "monthly"))
+    assert [(r["column"], r["failures"]) for r in report] == [("year", 0), ("month", 0)]
+    from spokewise.operators.quality import QualityCheckFailed
+    with pytest.raises(QualityCheckFailed):
+        marts.load_monthly_ride_summary(clean.withColumn("start_month", F.lit(None).cast("int")),
+                                        str(tmp_path / "monthly_bad"))
