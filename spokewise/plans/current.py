@@ -25,8 +25,11 @@ def parse_current_replies(polls: DataFrame, extra_columns: tuple[str, ...] = ())
 
     ``extra_columns`` of the polls are carried after the reading columns.
     """
-    reply = F.from_json("body", CURRENT_REPLY_SCHEMA)
-    parsed = polls.select("poll_id", "location_id", "received_at", *extra_columns, reply["current"].alias("_c"))
+    reply = F.from_json("body", CURRENT_REPLY_SCHEMA)["current"]
+    # The parse runs inside a generator, so filters on its fields stay above it and each
+    # body is parsed once, instead of being inlined into every pushed-down predicate.
+    parsed = polls.select("poll_id", "location_id", "received_at", *extra_columns,
+                          F.inline(F.array(F.struct(reply.alias("_c")))))
     parsed = parsed.withColumn("_date", parse_reading_ts(F.col("_c.last_updated")))
     valid = F.col("_date").isNotNull()
 

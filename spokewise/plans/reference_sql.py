@@ -43,6 +43,13 @@ DEPENDS_ON = {
     "rides_vs_hourly_weather": ["clean_trips", "hourly_weather"],
     "rides_by_comfort_class": ["clean_trips", "comfort_summary"],
     "history_current_weather": ["parse_current_replies"],
+    "hourly_weather_changes": ["hourly_payload_rows", "hourly_weather"],
+    "trip_csv_export": ["clean_trips"],
+    "incremental_trip_load": ["clean_trips"],
+    "hourly_weather_csv_export": ["hourly_weather"],
+    "stream_current_weather": ["current_weather_upsert"],
+    "stream_comfort_summary": ["comfort_summary"],
+    "refresh_analytics": ["mart_not_null_checks"],
     "history_trips": ["flagged_rides"],
 }
 

@@ -37,21 +37,21 @@ def _top_name() -> F.Column:
 def station_dimension(clean: DataFrame) -> DataFrame:
     """One row per station_id: usual name, median position, observations, first and last use.
 
-    Medians are the lower middle value (``percentile_disc(0.5)``), whose
-    buffer holds one entry per distinct coordinate value, not per ride.
+    One aggregation per station: the usual name is ``mode(name)`` with
+    ties to the smallest value, and the medians are the lower middle value
+    (``percentile_disc(0.5)``).  Both buffers hold one entry per distinct
+    name or coordinate value of a station, not one per ride, and merge
+    map-side.
     """
     obs = station_observations(clean)
-    names = (obs.groupBy("station_id", "name").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("station_id").agg(_top_name().alias("name")))
-    stats = obs.groupBy("station_id").agg(
+    return obs.groupBy("station_id").agg(
+        F.mode("name", deterministic=True).alias("name"),
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lat)").alias("latitude"),
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lng)").alias("longitude"),
         F.count(F.lit(1)).alias("observations"),
         F.min("ts").alias("first_seen"),
         F.max("ts").alias("last_seen"),
     )
-    return names.join(stats, "station_id").select(
-        "station_id", "name", "latitude", "longitude", "observations", "first_seen", "last_seen")
 
 
 def station_identity_conflicts(clean: DataFrame) -> DataFrame:

@@ -48,36 +48,43 @@ def rides_vs_hourly_weather(clean: DataFrame, hourly: DataFrame, site: Column |
         "ride_hour", "rides", "temp", "humidity", "rain")
 
 
-def reading_intervals(readings: DataFrame, horizon: Column) -> DataFrame:
+def reading_intervals(readings: DataFrame) -> DataFrame:
     """Each reading's validity [date, next date), split into the hour buckets it covers.
 
-    The last reading stays in force up to ``horizon``.  One site's readings
-    are one window partition: bounded by the site's readings, not by rides.
+    The last reading of a location has no next date and no buckets: it is
+    handled separately.  One location's readings are one window partition,
+    bounded by that location's readings, not by rides.
     """
     w = Window.partitionBy("location_id").orderBy("date")
-    with_end = readings.withColumn("_until", F.coalesce(F.lead("date").over(w), horizon))
+    with_end = readings.withColumn("_until", F.lead("date").over(w)).where(F.col("_until").isNotNull())
     hours = F.sequence(hour_of("date"), hour_of(F.timestamp_add("MICROSECOND", F.lit(-1), F.col("_until"))),
                        F.expr("INTERVAL 1 HOUR"))
-    return (with_end.where(F.col("_until") > F.col("date"))
-            .select("*", F.explode(hours).alias("_hour")))
+    return with_end.where(F.col("_until") > F.col("date")).select("*", F.explode(hours).alias("_hour"))
 
 
 def rides_by_comfort_class(clean: DataFrame, comfort: DataFrame, site: Column | str) -> DataFrame:
     """Rides per comfort class of the site's reading in force when each ride started.
 
     The reading in force is the latest with date at or before started_at
-    (an as-of match).  It is found by an equi-join on the start hour with
-    the reading intervals cut into hours, then a range filter; rides before
-    the first reading have no interval and are left out.
+    (an as-of match).  Rides are matched to the bounded reading intervals by
+    an equi-join on the start hour plus a range condition; a ride no bounded
+    interval holds is either at or after the last reading (whose class, a
+    scalar of the small readings table, applies) or before the first reading
+    (left out).  The clean trips are read once.
     """
     s = F.lit(site) if isinstance(site, str) else site
     readings = comfort.where(F.col("location_id") == s).select("location_id", "date", "comfort_index")
-    horizon = F.timestamp_add("HOUR", F.lit(1), clean.select(F.max("started_at")).scalar())
-    intervals = reading_intervals(readings, horizon)
+    last = readings.select(F.max(F.struct("date", "comfort_index"))).scalar()
+    intervals = reading_intervals(readings).select(
+        "_hour", F.col("date").alias("_from"), "_until", F.col("comfort_index").alias("_class"))
     rides = clean.select("started_at", "duration", hour_of("started_at").alias("_hour"))
-    matched = rides.join(intervals, "_hour").where(
-        (F.col("started_at") >= F.col("date")) & (F.col("started_at") < F.col("_until")))
-    return (matched.groupBy("comfort_index")
+    cond = ((rides["_hour"] == intervals["_hour"]) & (rides["started_at"] >= intervals["_from"])
+            & (rides["started_at"] < intervals["_until"]))
+    matched = rides.join(intervals, cond, "left").select(
+        "duration",
+        F.coalesce(F.col("_class"), F.when(F.col("started_at") >= last["date"], last["comfort_index"]))
+        .alias("comfort_index"))
+    return (matched.where(F.col("comfort_index").isNotNull()).groupBy("comfort_index")
             .agg(F.count(F.lit(1)).alias("rides"), F.sum(hundredths("duration")).alias("_h"))
             .select("comfort_index", "rides", mean_from_hundredths(F.col("_h"), F.col("rides")).alias("mean_duration")))
 
@@ -95,7 +102,8 @@ def current_vs_archive_drift(polls: DataFrame, hourly: DataFrame) -> DataFrame:
     differences (current minus archive) for temperature, humidity and rain.
     """
     reply = F.from_json("body", _EPOCH_SCHEMA)["current"]
-    parsed = polls.select("poll_id", "location_id", "received_at", reply.alias("_c")).select(
+    parsed = polls.select("poll_id", "location_id", "received_at",
+                          F.inline(F.array(F.struct(reply.alias("_c"))))).select(
         "poll_id", "location_id", "received_at",
         parse_reading_ts(F.col("_c.last_updated")).alias("date"),
         epoch_seconds_to_ntz(F.col("_c.last_updated_epoch")).alias("utc_time"),
