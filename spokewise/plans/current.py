@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import calendar_parts, micros_between, parse_reading_ts
 from spokewise.operators.keys import newest_per_key
+from spokewise.operators.sequences import prior_max
 from spokewise.schemas import CURRENT_REPLY_SCHEMA, CURRENT_WEATHER_COLUMNS
 
 ARRIVAL_ORDER = ["received_at", "poll_id"]
@@ -97,9 +98,7 @@ def current_feed_quality(polls: DataFrame) -> DataFrame:
     readings = (valid.groupBy("location_id", "date").agg(F.count(F.lit(1)).alias("_n"))
                 .groupBy("location_id").agg(F.count(F.lit(1)).alias("readings"),
                                             (F.sum("_n") - F.count(F.lit(1))).cast("long").alias("repeated")))
-    before = (Window.partitionBy("location_id").orderBy(*ARRIVAL_ORDER)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    late = (valid.withColumn("_prior_max", F.max("date").over(before))
+    late = (prior_max(valid, ["location_id"], ARRIVAL_ORDER, F.to_date("received_at"), "date", "_prior_max")
             .groupBy("location_id").agg(F.count_if(F.col("date") < F.col("_prior_max")).alias("late")))
     out = (per_poll.join(slots, "location_id")
            .join(readings, "location_id", "left").join(late, "location_id", "left"))

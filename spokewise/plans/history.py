@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions import calendar_parts, duration_minutes, round2_half_even_exact
-from spokewise.operators.keys import newest_per_key
+from spokewise.operators.keys import newest_per_key, null_safe_differs
+from spokewise.operators.sequences import next_in_order, previous_in_order
 from spokewise.operators.scd2 import versions_from_states
 from spokewise.plans.current import ARRIVAL_ORDER, valid_readings
 from spokewise.plans.hourly import VALUE_ARRAYS, hourly_payload_rows
@@ -76,17 +77,17 @@ def history_current_weather(polls: DataFrame) -> DataFrame:
     Each run's image is the location's table after the reply: that reply's
     row alone.  So per location a version opens whenever the (date, tracked
     values) of a reply differ from the previous reply's, and it lasts until
-    the next such change; repeated replies change nothing.
+    the next such change; repeated replies change nothing.  The previous
+    and next replies are found per location and arrival day, with the day
+    boundaries carried over (see ``operators.sequences``).
     """
     readings = valid_readings(polls)
-    w = Window.partitionBy("location_id").orderBy(*ARRIVAL_ORDER)
-    prev = [F.lag(c).over(w) for c in ["date"] + CURRENT_TRACKED_COLUMNS]
-    first = F.lag("received_at").over(w).isNull()
-    differs = F.lit(False)
-    for c, p in zip(["date"] + CURRENT_TRACKED_COLUMNS, prev):
-        differs = differs | ~F.col(c).eqNullSafe(p)
-    changes = readings.withColumn("_change", first | differs).where(F.col("_change"))
-    versions = changes.withColumn("_valid_to", F.lead("received_at").over(w))
+    day = F.to_date("received_at")
+    tracked = ["date"] + CURRENT_TRACKED_COLUMNS
+    with_prev = previous_in_order(readings, ["location_id"], ARRIVAL_ORDER, day, tracked)
+    differs = null_safe_differs([F.col(c) for c in tracked], [F.col(f"_prev_{c}") for c in tracked])
+    changes = with_prev.where(~F.col("_has_prev") | differs).select(*CURRENT_WEATHER_COLUMNS, *ARRIVAL_ORDER)
+    versions = next_in_order(changes, ["location_id"], ARRIVAL_ORDER, day, "received_at", "_valid_to")
     return versions.select(*CURRENT_WEATHER_COLUMNS, F.col("received_at").alias("valid_from"),
                            F.col("_valid_to").alias("valid_to"))
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from spokewise.functions import calendar_parts, epoch_micros, epoch_seconds_to_ntz, micros_between, nan_to_null
 from spokewise.functions.rounding import floor_div
 from spokewise.operators.keys import newest_per_key
+from spokewise.operators.sequences import next_in_order
 from spokewise.schemas import HOURLY_WEATHER_COLUMNS, READING_VALUE_COLUMNS
 
 # Output value column -> array of the archive reply it comes from.
@@ -187,9 +188,13 @@ def temperature_rolling_24h(hourly: DataFrame) -> DataFrame:
 
 
 def hourly_gap_report(hourly: DataFrame) -> DataFrame:
-    """Maximal runs of missing hours between each location's earliest and latest date."""
-    w = Window.partitionBy("location_id").orderBy("date")
-    nxt = hourly.select("location_id", "date", F.lead("date").over(w).alias("_next"))
+    """Maximal runs of missing hours between each location's earliest and latest date.
+
+    Each row's next hour is found per location and day, with day boundaries
+    carried over, so a long series is not one task.
+    """
+    nxt = next_in_order(hourly.select("location_id", "date"), ["location_id"], ["date"], F.to_date("date"),
+                        "date", "_next")
     gap = (micros_between("date", "_next") / F.lit(3_600_000_000)).cast("long")
     return (nxt.where(gap > 1)
             .select("location_id",
