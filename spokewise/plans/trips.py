@@ -41,12 +41,12 @@ def flag_trips(rides: DataFrame) -> DataFrame:
     Adds started_ts, ended_ts, started_status, ended_status, has_missing,
     has_malformed and complete.
     """
-    started = parse_trip_ts("started_at")
-    ended = parse_trip_ts("ended_at")
-    flagged = rides.withColumns({
-        "started_ts": started,
-        "ended_ts": ended,
-    }).withColumns({
+    # Parsing inside a generator keeps filters on the parsed values above it: each time text
+    # is parsed once, instead of once more in every predicate the optimizer pushes down.
+    # Predicates on the raw columns (the missing tokens) still reach the scan.
+    parsed = rides.select("*", F.inline(F.array(F.struct(
+        parse_trip_ts("started_at").alias("started_ts"), parse_trip_ts("ended_at").alias("ended_ts")))))
+    flagged = parsed.withColumns({
         "started_status": trip_ts_status("started_at", F.col("started_ts")),
         "ended_status": trip_ts_status("ended_at", F.col("ended_ts")),
         "has_missing": _any_missing(),
@@ -124,6 +124,22 @@ def load_clean_trips(rides: DataFrame, target: str, quarantine: str | None = Non
     }
 
 
+def transform_trip_csv(spark, source: str, target: str) -> dict[str, int]:
+    """Extracted trips as CSV in, the clean trip table as CSV out (header, no index column).
+
+    Columns bind by header name; text that does not parse as its type counts
+    as missing.  Returns the row counts read and unique, measured while the
+    output is written.
+    """
+    from spokewise.schemas import RAW_TRIP_SCHEMA
+    from spokewise.sources.csv_files import read_csv, write_csv
+
+    read_obs, unique_obs = Observation("csv-read"), Observation("csv-unique")
+    raw = read_csv(spark, source, RAW_TRIP_SCHEMA, strict=False).observe(read_obs, F.count(F.lit(1)).alias("rows"))
+    write_csv(clean_trips(raw).observe(unique_obs, F.count(F.lit(1)).alias("rows")), target)
+    return {"read": int(read_obs.get["rows"]), "unique": int(unique_obs.get["rows"])}
+
+
 def parse_trip_times(rides: DataFrame) -> DataFrame:
     """Every extracted row's start and end parsed, each classified ok, missing or malformed."""
     flagged = flag_trips(rides)

@@ -42,20 +42,24 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_WRITE).csv(path)
 
 
-def _typed(text: Column, data_type: T.DataType) -> Column:
+def _typed(text: Column, data_type: T.DataType, strict: bool) -> Column:
     if isinstance(data_type, T.StringType):
         return text
     if isinstance(data_type, T.TimestampNTZType):
         return F.to_timestamp_ntz(text, F.lit(TIMESTAMP_FORMAT))
     if isinstance(data_type, T.DateType):
         return F.to_date(text, "yyyy-MM-dd")
-    return text.cast(data_type)
+    return text.cast(data_type) if strict else text.try_cast(data_type)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV folder, binding the declared columns by header name and casting them."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, strict: bool = True) -> DataFrame:
+    """Read a CSV folder, binding the declared columns by header name and casting them.
+
+    With ``strict`` a value that does not parse as its type is an error;
+    otherwise it becomes NULL (for raw extracts, where it counts as missing).
+    """
     raw = spark.read.options(**_READ).csv(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise MissingColumns(f"CSV header lacks {missing}")
-    return raw.select(*[_typed(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in schema.fields])
+    return raw.select(*[_typed(F.col(f"`{f.name}`"), f.dataType, strict).alias(f.name) for f in schema.fields])
