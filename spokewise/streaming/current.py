@@ -11,7 +11,11 @@ state keeps each row's arrival key (received_at, poll_id).
 Every table is a versioned table (see ``sources.store``); a batch commits
 its versions with its batch id, so a batch replayed after a failure is
 recognised and skipped, and a restart from the checkpoint neither loses
-nor applies a reply twice.
+nor applies a reply twice.  The history is kept as the open versions (one
+per location, rewritten each batch) plus the versions each batch closed,
+appended in the batch's own partition: closed versions never change, so a
+batch costs the size of the batch and of the open versions, not of the
+whole history.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from spokewise.plans.history import CURRENT_TRACKED_COLUMNS
 from spokewise.plans.marts import comfort_summary
 from spokewise.operators.keys import newest_per_key, null_safe_differs
 from spokewise.schemas import CURRENT_WEATHER_COLUMNS
-from spokewise.sources.store import commit_version, latest_version, read_latest
+from spokewise.sources.store import commit_version, committed_notes, latest_version, read_latest
 
 POLL_SCHEMA = T.StructType([
     T.StructField("poll_id", T.LongType()),
@@ -39,12 +43,11 @@ STATE_COLUMNS = CURRENT_WEATHER_COLUMNS + ARRIVAL_ORDER
 
 
 def _paths(out_dir: str) -> dict[str, str]:
-    return {name: f"{out_dir}/{name}" for name in ("current_weather", "comfort_summary", "history", "quarantine")}
+    return {name: f"{out_dir}/{name}" for name in
+            ("current_weather", "comfort_summary", "history_open", "history_closed", "quarantine")}
 
 
 def _already_applied(spark: SparkSession, root: str, batch_id: int) -> bool:
-    from spokewise.sources.store import committed_notes
-
     return str(batch_id) in committed_notes(spark, root)
 
 
@@ -57,12 +60,14 @@ def merge_readings(state: DataFrame | None, readings: DataFrame) -> DataFrame:
 
 
 def advance_reply_history(history: DataFrame | None, readings: DataFrame) -> DataFrame:
-    """Apply a batch of replies, in arrival order, to the current-weather history.
+    """Apply a batch of replies, in arrival order, to the open current-weather versions.
 
     Every run images one location's table as the reply's row, so each
     location has exactly one open version: it is the state before the
     batch.  The batch's replies are appended to it and a version opens at
     every reply whose (date, tracked values) differ from the one before.
+    Returns the versions the batch touched: the seeds (closed or still open)
+    and the new ones; closed versions passed in are returned unchanged.
     """
     replies = readings.select(*CURRENT_WEATHER_COLUMNS, *ARRIVAL_ORDER, F.lit(False).alias("_seed"),
                               F.lit(None).cast("timestamp_ntz").alias("_from"))
@@ -92,7 +97,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """One micro-batch: quarantine, upsert, comfort refresh, history run."""
     spark = batch.sparkSession
     paths = _paths(out_dir)
-    if _already_applied(spark, paths["history"], batch_id):
+    if _already_applied(spark, paths["history_open"], batch_id):
         return
     parsed = parse_current_replies(batch).persist()
     try:
@@ -105,8 +110,14 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         if not _already_applied(spark, paths["comfort_summary"], batch_id):
             current = read_latest(spark, paths["current_weather"]).select(*CURRENT_WEATHER_COLUMNS)
             commit_version(spark, paths["comfort_summary"], comfort_summary(current), note=str(batch_id))
-        history = advance_reply_history(read_latest(spark, paths["history"]), readings)
-        commit_version(spark, paths["history"], history, note=str(batch_id))
+        versions = advance_reply_history(read_latest(spark, paths["history_open"]), readings).persist()
+        try:
+            (versions.where(F.col("valid_to").isNotNull()).write.mode("overwrite")
+             .parquet(f"{paths['history_closed']}/batch={batch_id}"))
+            commit_version(spark, paths["history_open"], versions.where(F.col("valid_to").isNull()),
+                           note=str(batch_id))
+        finally:
+            versions.unpersist()
     finally:
         parsed.unpersist()
 
@@ -145,8 +156,19 @@ def comfort_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def history_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest(spark, _paths(out_dir)["history"])
+    """The whole current-weather history: closed versions of committed batches plus the open ones."""
+    from spokewise.session import path_exists
+
+    paths = _paths(out_dir)
+    opened = read_latest(spark, paths["history_open"])
+    if not path_exists(spark, paths["history_closed"]):
+        return opened
+    done = [int(n) for n in committed_notes(spark, paths["history_open"])]
+    stored = T.StructType(opened.schema.fields + [T.StructField("batch", T.LongType())])
+    closed = (spark.read.schema(stored).parquet(paths["history_closed"])
+              .where(F.col("batch").isin(done)).drop("batch"))
+    return closed.unionByName(opened)
 
 
 def batches_committed(spark: SparkSession, out_dir: str) -> int:
-    return latest_version(spark, _paths(out_dir)["history"])[0]
+    return latest_version(spark, _paths(out_dir)["history_open"])[0]
