@@ -65,3 +65,62 @@ def commit_version(spark: SparkSession, root: str, df: DataFrame, note: str = ""
     spark.createDataFrame([(version + 1, path, note)], COMMIT_SCHEMA).coalesce(1) \
         .write.mode("append").parquet(f"{root}/_commits")
     return path
+
+
+# --- partitioned versioned tables ---------------------------------------------
+#
+# A partitioned versioned table keeps each partition (say, a reading month) in
+# immutable folders: a commit writes new folders only for the partitions it
+# changes, then appends one manifest row per changed partition.  Readers take
+# the newest committed folder of every partition, so a batch that touches one
+# month rewrites one month.
+
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("version", T.IntegerType()),
+    T.StructField("part", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("note", T.StringType()),
+])
+
+
+def _manifest(spark: SparkSession, root: str) -> DataFrame | None:
+    if not path_exists(spark, f"{root}/_manifest"):
+        return None
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/_manifest")
+
+
+def part_paths(spark: SparkSession, root: str, parts: list[str] | None = None) -> dict[str, str]:
+    """The newest committed folder of each partition (of ``parts`` only, when given)."""
+    manifest = _manifest(spark, root)
+    if manifest is None:
+        return {}
+    if parts is not None:
+        manifest = manifest.where(F.col("part").isin(parts))
+    latest = manifest.groupBy("part").agg(F.max(F.struct("version", "path")).alias("_v"))
+    return {r["part"]: r["_v"]["path"] for r in latest.collect()}
+
+
+def part_notes(spark: SparkSession, root: str) -> set[str]:
+    manifest = _manifest(spark, root)
+    return set() if manifest is None else {r["note"] for r in manifest.select("note").distinct().collect()}
+
+
+def read_parts(spark: SparkSession, root: str, schema: T.StructType, parts: list[str] | None = None) -> DataFrame:
+    """The table (or the given partitions of it) as last committed; empty when nothing is."""
+    paths = part_paths(spark, root, parts)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths.values())
+
+
+def commit_parts(spark: SparkSession, root: str, df: DataFrame, part_column: str, note: str = "") -> list[str]:
+    """Write the partitions present in ``df`` as new folders and commit them; returns their keys."""
+    manifest = _manifest(spark, root)
+    version = 0 if manifest is None else (manifest.agg(F.max("version")).first()[0] or 0)
+    folder = f"{root}/v{version + 1:06d}"
+    df.write.mode("overwrite").partitionBy(part_column).parquet(folder)
+    keys = [r[0] for r in df.select(part_column).distinct().collect()]
+    rows = [(version + 1, str(k), f"{folder}/{part_column}={k}", note) for k in keys]
+    if rows:
+        spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/_manifest")
+    return [str(k) for k in keys]

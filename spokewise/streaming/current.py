@@ -8,8 +8,10 @@ watermark: late and repeated replies are accepted, and the upsert keeps the
 last-arriving reply per key whatever the batch boundaries, because the
 state keeps each row's arrival key (received_at, poll_id).
 
-Every table is a versioned table (see ``sources.store``); a batch commits
-its versions with its batch id, so a batch replayed after a failure is
+The current-weather table and the comfort summary are partitioned by reading
+month, and a batch rewrites only the months its replies touch.  Every table
+is versioned (see ``sources.store``); a batch commits its versions with its
+batch id, so a batch replayed after a failure is
 recognised and skipped, and a restart from the checkpoint neither loses
 nor applies a reply twice.  The history is kept as the open versions (one
 per location, rewritten each batch) plus the versions each batch closed,
@@ -28,8 +30,10 @@ from spokewise.plans.current import ARRIVAL_ORDER, READING_VALUES, parse_current
 from spokewise.plans.history import CURRENT_TRACKED_COLUMNS
 from spokewise.plans.marts import comfort_summary
 from spokewise.operators.keys import newest_per_key, null_safe_differs
-from spokewise.schemas import CURRENT_WEATHER_COLUMNS
-from spokewise.sources.store import commit_version, committed_notes, latest_version, read_latest
+from spokewise.schemas import CURRENT_WEATHER_COLUMNS, CURRENT_WEATHER_SCHEMA
+from spokewise.sources.store import (
+    commit_parts, commit_version, committed_notes, latest_version, part_notes, read_latest, read_parts,
+)
 
 POLL_SCHEMA = T.StructType([
     T.StructField("poll_id", T.LongType()),
@@ -40,6 +44,10 @@ POLL_SCHEMA = T.StructType([
 ])
 
 STATE_COLUMNS = CURRENT_WEATHER_COLUMNS + ARRIVAL_ORDER
+_PART = "reading_month"
+_STATE_SCHEMA = T.StructType(CURRENT_WEATHER_SCHEMA.fields + [
+    T.StructField("received_at", T.TimestampNTZType()), T.StructField("poll_id", T.LongType())])
+_COMFORT_SCHEMA = T.StructType(CURRENT_WEATHER_SCHEMA.fields + [T.StructField("comfort_index", T.IntegerType())])
 
 
 def _paths(out_dir: str) -> dict[str, str]:
@@ -103,13 +111,17 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     try:
         invalid = parsed.where(~F.col("valid")).select("poll_id").join(batch, "poll_id")
         invalid.write.mode("overwrite").parquet(f"{paths['quarantine']}/batch={batch_id}")
-        readings = parsed.where(F.col("valid")).select(*CURRENT_WEATHER_COLUMNS, *ARRIVAL_ORDER)
-        if not _already_applied(spark, paths["current_weather"], batch_id):
-            state = merge_readings(read_latest(spark, paths["current_weather"]), readings)
-            commit_version(spark, paths["current_weather"], state, note=str(batch_id))
-        if not _already_applied(spark, paths["comfort_summary"], batch_id):
-            current = read_latest(spark, paths["current_weather"]).select(*CURRENT_WEATHER_COLUMNS)
-            commit_version(spark, paths["comfort_summary"], comfort_summary(current), note=str(batch_id))
+        readings = (parsed.where(F.col("valid")).select(*CURRENT_WEATHER_COLUMNS, *ARRIVAL_ORDER)
+                    .withColumn(_PART, F.date_format("date", "yyyyMM")))
+        months = [r[0] for r in readings.select(_PART).distinct().collect()]
+        if months and str(batch_id) not in part_notes(spark, paths["current_weather"]):
+            old = read_parts(spark, paths["current_weather"], _STATE_SCHEMA, months)
+            merged = merge_readings(old, readings).withColumn(_PART, F.date_format("date", "yyyyMM"))
+            commit_parts(spark, paths["current_weather"], merged, _PART, note=str(batch_id))
+        if months and str(batch_id) not in part_notes(spark, paths["comfort_summary"]):
+            current = read_parts(spark, paths["current_weather"], _STATE_SCHEMA, months)
+            comfort = comfort_summary(current).withColumn(_PART, F.date_format("date", "yyyyMM"))
+            commit_parts(spark, paths["comfort_summary"], comfort, _PART, note=str(batch_id))
         versions = advance_reply_history(read_latest(spark, paths["history_open"]), readings).persist()
         try:
             (versions.where(F.col("valid_to").isNotNull()).write.mode("overwrite")
@@ -147,12 +159,12 @@ def stream_current_weather(spark: SparkSession, source_dir: str, out_dir: str, c
 
 def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current-weather table maintained by the stream (empty until a batch ran)."""
-    df = read_latest(spark, _paths(out_dir)["current_weather"])
-    return df.select(*CURRENT_WEATHER_COLUMNS)
+    return read_parts(spark, _paths(out_dir)["current_weather"], _STATE_SCHEMA).select(*CURRENT_WEATHER_COLUMNS)
 
 
 def comfort_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest(spark, _paths(out_dir)["comfort_summary"])
+    """The comfort summary maintained by the stream."""
+    return read_parts(spark, _paths(out_dir)["comfort_summary"], _COMFORT_SCHEMA)
 
 
 def history_table(spark: SparkSession, out_dir: str) -> DataFrame:
