@@ -174,17 +174,24 @@ def _epoch_seconds(ts: str) -> F.Column:
 def temperature_rolling_24h(hourly: DataFrame) -> DataFrame:
     """Trailing 24-hour mean temperature, rain total and row count per location.
 
-    A range window over the location's own series (date - 23 h to date);
-    each location's partition is bounded by its hours, not by ride volume.
+    The window (date - 23 h to date) never reaches back more than one UTC
+    day, so each row is also placed in the next day's bucket, windows run
+    per (location, day bucket) and each row keeps the value of its own day's
+    bucket: a long series is split by day at twice the rows.
     """
-    w = (Window.partitionBy("location_id").orderBy(_epoch_seconds("date"))
+    day = F.to_date("date")
+    placed = hourly.select("location_id", "date", "temp", "rain", day.alias("_own"),
+                           F.explode(F.array(day, F.date_add(day, 1))).alias("_bucket"))
+    w = (Window.partitionBy("location_id", "_bucket").orderBy(_epoch_seconds("date"))
          .rangeBetween(-23 * 3600, 0))
-    return hourly.select(
-        "location_id", "date",
+    rolled = placed.select(
+        "location_id", "date", "_own", "_bucket",
         F.avg("temp").over(w).alias("temp_mean_24h"),
         F.sum("rain").over(w).alias("rain_24h"),
         F.count(F.lit(1)).over(w).alias("hours_24h"),
     )
+    return rolled.where(F.col("_own") == F.col("_bucket")).select(
+        "location_id", "date", "temp_mean_24h", "rain_24h", "hours_24h")
 
 
 def hourly_gap_report(hourly: DataFrame) -> DataFrame:
