@@ -48,6 +48,18 @@ def committed_notes(spark: SparkSession, root: str) -> set[str]:
     return {r["note"] for r in commits.select("note").distinct().collect()}
 
 
+def commits_table(spark: SparkSession, root: str) -> DataFrame:
+    """The commit rows (version, path, note); empty when nothing is committed."""
+    commits = _commits(spark, root)
+    return commits if commits is not None else spark.createDataFrame([], COMMIT_SCHEMA)
+
+
+def is_committed(spark: SparkSession, root: str, note: str) -> bool:
+    """Whether a version with this note is committed (one lookup, not a listing)."""
+    commits = _commits(spark, root)
+    return commits is not None and commits.where(F.col("note") == note).limit(1).count() > 0
+
+
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     _, path = latest_version(spark, root)
     return None if path is None else spark.read.parquet(path)
@@ -100,9 +112,10 @@ def part_paths(spark: SparkSession, root: str, parts: list[str] | None = None) -
     return {r["part"]: r["_v"]["path"] for r in latest.collect()}
 
 
-def part_notes(spark: SparkSession, root: str) -> set[str]:
+def part_committed(spark: SparkSession, root: str, note: str) -> bool:
+    """Whether a commit with this note is in the manifest."""
     manifest = _manifest(spark, root)
-    return set() if manifest is None else {r["note"] for r in manifest.select("note").distinct().collect()}
+    return manifest is not None and manifest.where(F.col("note") == note).limit(1).count() > 0
 
 
 def read_parts(spark: SparkSession, root: str, schema: T.StructType, parts: list[str] | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from spokewise.plans.trips import clean_trips
 from spokewise.session import path_exists
 from spokewise.sources.archives import EXTRACTED_SCHEMA, extract_archive_rows, inspect_archives
-from spokewise.sources.store import commit_version, committed_notes, read_latest
+from spokewise.sources.store import commit_version, is_committed, read_latest
 
 ARCHIVE_SCHEMA = T.StructType([
     T.StructField("archive_id", T.LongType()),
@@ -46,7 +46,7 @@ def _paths(out_dir: str) -> dict[str, str]:
 def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     spark = batch.sparkSession
     paths = _paths(out_dir)
-    if str(batch_id) in committed_notes(spark, paths["clean_trips"]):
+    if is_committed(spark, paths["clean_trips"], str(batch_id)):
         return
     batch = batch.persist()
     try:

@@ -32,7 +32,8 @@ from spokewise.plans.marts import comfort_summary
 from spokewise.operators.keys import newest_per_key, null_safe_differs
 from spokewise.schemas import CURRENT_WEATHER_COLUMNS, CURRENT_WEATHER_SCHEMA
 from spokewise.sources.store import (
-    commit_parts, commit_version, committed_notes, latest_version, part_notes, read_latest, read_parts,
+    commit_parts, commit_version, commits_table, is_committed, latest_version, part_committed, read_latest,
+    read_parts,
 )
 
 POLL_SCHEMA = T.StructType([
@@ -56,7 +57,7 @@ def _paths(out_dir: str) -> dict[str, str]:
 
 
 def _already_applied(spark: SparkSession, root: str, batch_id: int) -> bool:
-    return str(batch_id) in committed_notes(spark, root)
+    return is_committed(spark, root, str(batch_id))
 
 
 def merge_readings(state: DataFrame | None, readings: DataFrame) -> DataFrame:
@@ -114,11 +115,11 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         readings = (parsed.where(F.col("valid")).select(*CURRENT_WEATHER_COLUMNS, *ARRIVAL_ORDER)
                     .withColumn(_PART, F.date_format("date", "yyyyMM")))
         months = [r[0] for r in readings.select(_PART).distinct().collect()]
-        if months and str(batch_id) not in part_notes(spark, paths["current_weather"]):
+        if months and not part_committed(spark, paths["current_weather"], str(batch_id)):
             old = read_parts(spark, paths["current_weather"], _STATE_SCHEMA, months)
             merged = merge_readings(old, readings).withColumn(_PART, F.date_format("date", "yyyyMM"))
             commit_parts(spark, paths["current_weather"], merged, _PART, note=str(batch_id))
-        if months and str(batch_id) not in part_notes(spark, paths["comfort_summary"]):
+        if months and not part_committed(spark, paths["comfort_summary"], str(batch_id)):
             current = read_parts(spark, paths["current_weather"], _STATE_SCHEMA, months)
             comfort = comfort_summary(current).withColumn(_PART, F.date_format("date", "yyyyMM"))
             commit_parts(spark, paths["comfort_summary"], comfort, _PART, note=str(batch_id))
@@ -168,17 +169,21 @@ def comfort_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def history_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The whole current-weather history: closed versions of committed batches plus the open ones."""
+    """The whole current-weather history: closed versions of committed batches plus the open ones.
+
+    Closed versions written by a batch that never committed are left out by
+    a semi-join with the commit table.
+    """
     from spokewise.session import path_exists
 
     paths = _paths(out_dir)
     opened = read_latest(spark, paths["history_open"])
     if not path_exists(spark, paths["history_closed"]):
         return opened
-    done = [int(n) for n in committed_notes(spark, paths["history_open"])]
     stored = T.StructType(opened.schema.fields + [T.StructField("batch", T.LongType())])
+    done = commits_table(spark, paths["history_open"]).select(F.col("note").cast("long").alias("batch"))
     closed = (spark.read.schema(stored).parquet(paths["history_closed"])
-              .where(F.col("batch").isin(done)).drop("batch"))
+              .join(done, "batch", "left_semi").drop("batch"))
     return closed.unionByName(opened)
 
 

@@ -153,3 +153,25 @@ def test_demand_model_beats_the_mean_on_held_out_hours(spark, sf):
 
 def test_hourly_table_columns(spark, sf):
     assert hourly.hourly_weather(read_table(spark, sf, "hourly_payloads")).columns == HOURLY_WEATHER_COLUMNS
+
+
+def test_drift_places_local_readings_on_the_archive_hour(spark):
+    from spokewise.plans.weather_rides import current_vs_archive_drift, drift_summary
+    # Made-up archive reply for site A: 2024-01-01 00:00-03:00 UTC, temperatures 10, 11, 12.
+    payloads = spark.createDataFrame([payload(1, "A", "2024-01-03 10:00:00", 0, [10.0, 11.0, 12.0])], PAYLOAD_SCHEMA)
+    # Made-up replies: local time 09:30 at UTC+9 is 00:30 UTC; the second has no archive hour.
+    body = ('{"current": {"last_updated": "%s", "last_updated_epoch": %d, "temp_f": %s, '
+            '"humidity": 40, "precip_mm": 0.5}}')
+    polls = spark.createDataFrame([
+        (1, "A", dt.datetime(2024, 1, 1, 0, 30), dt.datetime(2024, 1, 1, 0, 30, 5),
+         body % ("2024-01-01 09:30", DAY1 + 1800, "13.0")),
+        (2, "A", dt.datetime(2024, 1, 2, 0, 30), dt.datetime(2024, 1, 2, 0, 30, 5),
+         body % ("2024-01-02 09:30", DAY1 + 86400 + 1800, "14.0")),
+    ], POLL_SCHEMA)
+    drift = current_vs_archive_drift(polls, hourly.hourly_weather(payloads)).collect()
+    assert len(drift) == 1
+    row = drift[0]
+    assert row["utc_hour"] == dt.datetime(2024, 1, 1, 0) and row["date"] == dt.datetime(2024, 1, 1, 9, 30)
+    assert (row["archive_temp"], row["temp_diff"], row["humidity_diff"], row["rain_diff"]) == (10.0, 3.0, -10.0, 0.5)
+    summary = drift_summary(current_vs_archive_drift(polls, hourly.hourly_weather(payloads))).first()
+    assert summary["readings"] == 1 and summary["mean_abs_temp_diff"] == 3.0
