@@ -21,8 +21,7 @@ from spokewise.plans.current import ARRIVAL_ORDER, valid_readings
 from spokewise.plans.hourly import VALUE_ARRAYS, hourly_payload_rows
 from spokewise.plans.trips import complete_trips
 from spokewise.schemas import (
-    CLEAN_TRIP_COLUMNS, CURRENT_WEATHER_COLUMNS, HOURLY_WEATHER_COLUMNS, READING_VALUE_COLUMNS,
-    TRIP_COLUMNS, TRIP_TRACKED_COLUMNS,
+    CLEAN_TRIP_COLUMNS, CURRENT_WEATHER_COLUMNS, HOURLY_WEATHER_COLUMNS, READING_VALUE_COLUMNS, TRIP_COLUMNS,
 )
 
 CURRENT_TRACKED_COLUMNS = READING_VALUE_COLUMNS

@@ -102,7 +102,7 @@ def _newest_rows(payloads: DataFrame) -> DataFrame:
                           list(VALUE_ARRAYS))
 
 
-def _complete(df: DataFrame) -> F.Column:
+def _complete() -> F.Column:
     cond = F.lit(True)
     for c in READING_VALUE_COLUMNS:
         cond = cond & F.col(c).isNotNull()
@@ -110,7 +110,7 @@ def _complete(df: DataFrame) -> F.Column:
 
 
 def _finish(newest: DataFrame) -> DataFrame:
-    complete = newest.where(_complete(newest))
+    complete = newest.where(_complete())
     day = Window.partitionBy("location_id", "_day")
     return complete.select(
         "location_id", "date", *READING_VALUE_COLUMNS,
@@ -154,7 +154,7 @@ def hourly_weather_funnel(payloads: DataFrame) -> DataFrame:
     newest = _newest_rows(payloads)
     key_counts = newest.agg(
         F.count(F.lit(1)).alias("newest"),
-        F.count_if(_complete(newest)).alias("complete"),
+        F.count_if(_complete()).alias("complete"),
     ).select(F.expr("stack(2, 'newest', newest, 'complete', complete) as (stage, rows)"))
     return reply_counts.unionByName(key_counts).select("stage", F.col("rows").cast("long"))
 
@@ -208,3 +208,11 @@ def hourly_gap_report(hourly: DataFrame) -> DataFrame:
                     F.timestamp_add("HOUR", F.lit(1), F.col("date")).alias("gap_start"),
                     F.timestamp_add("HOUR", F.lit(-1), F.col("_next")).alias("gap_end"),
                     (gap - 1).cast("long").alias("missing_hours")))
+
+
+def monthly_weather_summary(hourly: DataFrame) -> DataFrame:
+    """Per location and UTC month of the hourly weather: hours, temperature range and mean, rain."""
+    return (hourly.groupBy("location_id", "year", "month")
+            .agg(F.count(F.lit(1)).alias("hours"), F.min("temp").alias("temp_min"), F.max("temp").alias("temp_max"),
+                 F.avg("temp").alias("temp_mean"), F.sum("rain").alias("rain_total"),
+                 F.count_if(F.col("rain") > 0).alias("rainy_hours")))

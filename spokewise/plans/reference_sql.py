@@ -50,6 +50,8 @@ DEPENDS_ON = {
     "stream_current_weather": ["current_weather_upsert"],
     "stream_comfort_summary": ["comfort_summary"],
     "refresh_analytics": ["mart_not_null_checks"],
+    "station_daily_balance_rolling": ["clean_trips"],
+    "monthly_weather_summary": ["hourly_weather"],
     "history_trips": ["flagged_rides"],
 }
 

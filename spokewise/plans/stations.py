@@ -115,3 +115,18 @@ def approx_top_start_stations(clean: DataFrame, share: float = 0.01) -> DataFram
     total = clean.select(F.count(F.lit(1))).scalar()
     counts = clean.groupBy(F.col("start_station_id").alias("station_id")).agg(F.count(F.lit(1)).alias("starts"))
     return counts.where(F.col("starts") >= total * F.lit(float(share)))
+
+
+def station_daily_balance_rolling(clean: DataFrame, days: int = 7) -> DataFrame:
+    """Per station and day with activity: that day's net flow and the net over the ``days`` days ending on it.
+
+    Each day's net is sent to itself and the following days-1 days and summed
+    per target day (days without activity count 0); no window runs over a
+    station's whole series.
+    """
+    daily = station_daily_balance(clean)
+    spread = daily.select("station_id", F.explode(F.sequence(F.col("day"), F.date_add("day", days - 1))).alias("day"),
+                          F.col("net").alias("_net"))
+    trailing = spread.groupBy("station_id", "day").agg(F.sum("_net").cast("long").alias(f"net_{days}d"))
+    return daily.join(trailing, ["station_id", "day"]).select(
+        "station_id", "day", "departures", "arrivals", "net", f"net_{days}d")

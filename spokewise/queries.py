@@ -349,3 +349,15 @@ def current_vs_archive_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def ride_demand_weather_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly demand model for the first site's weather: predictions for train and held-out hours."""
     return demand_model.ride_demand_weather_model(rides_vs_hourly_weather(spark, data_dir))
+
+
+# --- further reports --------------------------------------------------------
+
+def station_daily_balance_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net bike flow per station and day with its trailing seven-day total."""
+    return stations.station_daily_balance_rolling(_clean(spark, data_dir))
+
+
+def monthly_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours, temperature range and mean, rain total and rainy hours per location and month."""
+    return hourly.monthly_weather_summary(hourly.hourly_weather(_payloads(spark, data_dir)))
