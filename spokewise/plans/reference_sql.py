@@ -51,6 +51,8 @@ DEPENDS_ON = {
     "stream_comfort_summary": ["comfort_summary"],
     "refresh_analytics": ["mart_not_null_checks"],
     "station_daily_balance_rolling": ["clean_trips"],
+    "history_hourly_weather": ["hourly_payload_rows"],
+    "hourly_weather_as_of": ["history_hourly_weather"],
     "monthly_weather_summary": ["hourly_weather"],
     "history_trips": ["flagged_rides"],
 }
