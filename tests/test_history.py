@@ -66,6 +66,7 @@ def _materialise(spark, df):
 
 # --- trips -------------------------------------------------------------------
 
+# Made-up exports over four months: repeats, late rows and incomplete copies.
 TRIP_MONTHS = [
     ride("R1", "classic_bike", "member", "2024-01-05 10:00:00", "2024-01-05 10:10:00", month="202401"),
     ride("R2", "classic_bike", "member", "2024-01-06 10:00:00", "2024-01-06 10:10:00", month="202401"),
@@ -175,6 +176,7 @@ def payload(pid, loc, fetched, start_hour, temps, humid=None, rain=None, n=None,
             (t0, t0 + n * step, step, temps, humid, feel, rain))
 
 
+# Made-up archive replies: a re-fetch with revisions, a NULL and a NaN, and two invalid replies.
 PAYLOADS = [
     payload(1, "A", "2024-01-03 10:00:00", 0, [30.0, 50.0, 40.0, 35.0] + [36.0] * 20 + [20.0] * 24),
     payload(2, "A", "2024-01-05 08:00:00", 20, [37.0, 36.0, 36.0, 36.0, 21.0, 22.0],

@@ -14,6 +14,7 @@ from spokewise.sources.sinks import load_table, materialize
 
 
 def test_fetch_reads_files_and_reports_failures(spark, tmp_path):
+    # Made-up bytes standing in for a landed export.
     good = tmp_path / "a.zip"
     good.write_bytes(b"PK-made-up-bytes")
     urls = [good.as_uri(), (tmp_path / "missing.zip").as_uri()]

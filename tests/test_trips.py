@@ -24,6 +24,7 @@ def ride(ride_id, bike, rider, start, end, end_station_id="S1", month="202406",
     return tuple(row[c] for c in TRIP_COLUMNS + ["source_month"])
 
 
+# Made-up extracted trip rows, one per cleaning rule.
 SAMPLE = [
     ride("A", "classic_bike", "member", "2024-06-01 10:00:00", "2024-06-01 10:10:00.956", "5905.10"),
     ride("B", "classic_bike", "member", "2024-06-02 10:00:00", "2024-06-02 10:05:00"),
