@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.values import MISSING_TOKENS
 
-# Trip times: 'yyyy-MM-dd HH:mm:ss', optionally '.' and 1 to 6 fraction digits.
-TRIP_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+# Trip times: 'yyyy-MM-dd HH:mm:ss', optionally '.' and 1 to 6 fraction digits; '\z' anchors at the
+# very end (Java's '$' would also accept a trailing line break).
+TRIP_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 # Reading times of the current-conditions feed: 'yyyy-MM-dd HH:mm'.
-READING_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$"
+READING_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 

@@ -66,6 +66,7 @@ TRIP_TIMES = [
     ("unknown", "malformed", None),
     (" 2024-06-01 10:00:00", "malformed", None),
     ("2024-06-01 10:00:00 ", "malformed", None),
+    ("2024-06-01 10:00:00\n", "malformed", None),
     ("", "missing", None),
     ("NA", "missing", None),
     ("N/A", "missing", None),
@@ -92,6 +93,7 @@ def test_no_fraction_equals_zero_fraction(spark):
 
 def test_reading_time_parsing(spark):
     cases = [("2024-12-05 15:00", dt.datetime(2024, 12, 5, 15, 0)), ("2024-12-05 15:00:00", None),
+             ("2024-12-05 15:00\n", None),
              ("2024-02-30 15:00", None), ("2024-12-05 24:00", None), ("", None), (None, None)]
     df = spark.createDataFrame(cases, "t string, e timestamp_ntz")
     got = [r[0] for r in df.select(parse_reading_ts("t")).collect()]
