@@ -97,114 +97,141 @@ def monthly_ride_summary_capped(spark: SparkSession, data_dir: str) -> DataFrame
 # --- stations and rides ----------------------------------------------------
 
 def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station table from the clean trips: usual name, median position, observations, first and last use."""
     return stations.station_dimension(_clean(spark, data_dir))
 
 
 def station_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station IDs that appear with more than one name."""
     return stations.station_identity_conflicts(_clean(spark, data_dir))
 
 
 def station_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides starting and ending at each station per start month."""
     return stations.station_monthly_activity(_clean(spark, data_dir))
 
 
 def station_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures, arrivals and net flow per station and day."""
     return stations.station_daily_balance(_clean(spark, data_dir))
 
 
 def top_start_stations_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest start stations of each month."""
     return stations.top_start_stations_monthly(_clean(spark, data_dir))
 
 
 def station_pair_flows_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most travelled origin-destination pairs."""
     return stations.station_pair_flows_top(_clean(spark, data_dir))
 
 
 def approx_top_start_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start stations with at least 1% of all rides, with their counts."""
     return stations.approx_top_start_stations(_clean(spark, data_dir))
 
 
 def daily_ride_counts_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides per day with the trailing seven-day total."""
     return rides.daily_ride_counts_rolling(_clean(spark, data_dir))
 
 
 def hourly_ride_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides by weekday and hour of day, split by rider type."""
     return rides.hourly_ride_profile(_clean(spark, data_dir))
 
 
 def round_trip_share_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of rides per month that return to their start station."""
     return rides.round_trip_share_monthly(_clean(spark, data_dir))
 
 
 def member_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duration statistics per month and rider type."""
     return rides.member_duration_stats(_clean(spark, data_dir))
 
 
 def duration_quantiles_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile duration per month."""
     return rides.duration_quantiles_monthly(_clean(spark, data_dir))
 
 
 def distinct_start_stations_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct start stations per month."""
     return rides.distinct_start_stations_approx(_clean(spark, data_dir))
 
 
 # --- hourly weather --------------------------------------------------------
 
 def hourly_payload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid archive reply expanded to one row per time step."""
     return hourly.hourly_payload_rows(_payloads(spark, data_dir))
 
 
 def invalid_hourly_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive replies whose axis and arrays disagree, with the reason."""
     return hourly.invalid_hourly_payloads(_payloads(spark, data_dir))
 
 
 def hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly weather table: newest reply per hour, complete rows, daily range."""
     return hourly.hourly_weather(_payloads(spark, data_dir))
 
 
 def hourly_weather_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly weather rows at each stage from replies to the table."""
     return hourly.hourly_weather_funnel(_payloads(spark, data_dir))
 
 
 def daily_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location and UTC day: hours, temperature range and mean, rain, humidity."""
     return hourly.daily_weather_summary(hourly.hourly_weather(_payloads(spark, data_dir)))
 
 
 def temperature_rolling_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 24-hour mean temperature, rain total and hours per location."""
     return hourly.temperature_rolling_24h(hourly.hourly_weather(_payloads(spark, data_dir)))
 
 
 def hourly_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of missing hours in each location's hourly series."""
     return hourly.hourly_gap_report(hourly.hourly_weather(_payloads(spark, data_dir)))
 
 
 # --- current weather -------------------------------------------------------
 
 def parse_current_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current-conditions reply parsed into the reading layout."""
     return current.parse_current_replies(_polls(spark, data_dir))
 
 
 def current_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-weather table: last-arriving reply per location and reading time."""
     return current.current_weather_upsert(_polls(spark, data_dir))
 
 
 def current_weather_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last-arriving valid reading of each location."""
     return current.current_weather_latest(_polls(spark, data_dir))
 
 
 def comfort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current reading with its comfort class."""
     return marts.comfort_summary(current.current_weather_upsert(_polls(spark, data_dir)))
 
 
 def comfort_class_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per location, local day and comfort class."""
     return current.comfort_class_daily_counts(comfort_summary(spark, data_dir))
 
 
 def current_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health of the current-conditions feed per location."""
     return current.current_feed_quality(_polls(spark, data_dir))
 
 
 def current_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily temperature range and largest rain per location from current readings."""
     return current.current_daily_extremes(current.current_weather_upsert(_polls(spark, data_dir)))
 
 
@@ -213,25 +240,30 @@ def current_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- checks, histories and the refresh --------------------------------------
 
 def mart_not_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four not-null checks of the two marts."""
     monthly = marts.monthly_ride_summary(_clean(spark, data_dir))
     comfort = comfort_summary(spark, data_dir)
     return analytics.mart_not_null_checks(monthly, comfort)
 
 
 def unique_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key checks of the clean trip, hourly weather and current weather tables."""
     return analytics.unique_key_checks(_clean(spark, data_dir), hourly.hourly_weather(_payloads(spark, data_dir)),
                                        current.current_weather_upsert(_polls(spark, data_dir)))
 
 
 def history_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 history of the clean trip table, one run per export month."""
     return history.history_trips(_rides(spark, data_dir))
 
 
 def history_current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 history of the current-weather table, one run per reply."""
     return history.history_current_weather(_polls(spark, data_dir))
 
 
 def history_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 history of the hourly weather table, one run per fetch day."""
     return history.history_hourly_weather(_payloads(spark, data_dir))
 
 
@@ -267,6 +299,7 @@ def hourly_archive_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_conditions_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current-conditions request per weather site."""
     return requests.current_conditions_requests(read_table(spark, data_dir, "weather_sites"))
 
 
@@ -286,6 +319,7 @@ def hourly_weather_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome, data lines and header order of every landed export."""
     return archives.archive_fetch_report(read_table(spark, data_dir, "trip_archives"))
 
 
@@ -343,6 +377,7 @@ def rides_by_comfort_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_vs_archive_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current readings next to the archive's values for the same site and UTC hour."""
     return weather_rides.current_vs_archive_drift(_polls(spark, data_dir), hourly.hourly_weather(_payloads(spark, data_dir)))
 
 
