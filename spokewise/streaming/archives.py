@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from spokewise.plans.trips import clean_trips
 from spokewise.session import path_exists
-from spokewise.sources.archives import EXTRACTED_SCHEMA, extract_archive_rows, inspect_archives
+from spokewise.sources.archives import EXTRACTED_SCHEMA, inspect_archives, rows_of_archives
 from spokewise.sources.store import commit_version, is_committed, read_latest
 
 ARCHIVE_SCHEMA = T.StructType([
@@ -62,7 +62,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
                    .agg(F.max(F.struct("fetched_at", "archive_id")).alias("_w"))
                    .select("system_code", "month", "_w.fetched_at", "_w.archive_id")).persist()
         changed = winners.join(usable.select("archive_id"), "archive_id", "left_semi")
-        new_rows = extract_archive_rows(batch.join(changed.select("archive_id"), "archive_id", "left_semi"))
+        new_rows = rows_of_archives(batch.join(changed.select("archive_id"), "archive_id", "left_semi"))
         (new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("archive_id").parquet(paths["rows"]))
         commit_version(spark, paths["slots"], winners, note=str(batch_id))

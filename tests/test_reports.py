@@ -175,3 +175,21 @@ def test_drift_places_local_readings_on_the_archive_hour(spark):
     assert (row["archive_temp"], row["temp_diff"], row["humidity_diff"], row["rain_diff"]) == (10.0, 3.0, -10.0, 0.5)
     summary = drift_summary(current_vs_archive_drift(polls, hourly.hourly_weather(payloads))).first()
     assert summary["readings"] == 1 and summary["mean_abs_temp_diff"] == 3.0
+
+
+def test_hourly_load_records_counts_and_quarantines(spark, tmp_path):
+    rows = [payload(1, "A", "2024-01-03 10:00:00", 0, [30.0, 31.0, 32.0]),
+            payload(2, "A", "2024-01-04 10:00:00", 1, [41.0, 42.0], humid=[50.0, None]),
+            payload(3, "A", "2024-01-04 11:00:00", 5, [1.0], n=2)]
+    counts = hourly.load_hourly_weather(spark.createDataFrame(rows, PAYLOAD_SCHEMA), str(tmp_path / "hourly"),
+                                        quarantine=str(tmp_path / "bad"))
+    assert counts == {"expanded": 5, "newest": 3, "complete": 2}
+    assert spark.read.parquet(str(tmp_path / "hourly")).count() == 2
+    assert [r["payload_id"] for r in spark.read.parquet(str(tmp_path / "bad")).collect()] == [3]
+
+
+def test_current_load_writes_table_and_quarantine(spark, tmp_path):
+    polls = spark.createDataFrame(POLLS, POLL_SCHEMA)
+    current.load_current_weather(polls, str(tmp_path / "current"), quarantine=str(tmp_path / "bad"))
+    assert spark.read.parquet(str(tmp_path / "current")).count() == current.current_weather_upsert(polls).count()
+    assert [r["poll_id"] for r in spark.read.parquet(str(tmp_path / "bad")).collect()] == [6]
