@@ -2,8 +2,9 @@
 
 Replies stream from a folder of Parquet files (one table of polls, or many
 landed files); each micro-batch is parsed, invalid replies are quarantined,
-valid ones are upserted into the current-weather table, the comfort summary
-is refreshed and the current-weather history advances.  There is no
+valid ones are upserted into the current-weather table (and the table of each
+location's last-arrived reading is refreshed), the comfort summary is
+refreshed and the current-weather history advances.  There is no
 watermark: late and repeated replies are accepted, and the upsert keeps the
 last-arriving reply per key whatever the batch boundaries, because the
 state keeps each row's arrival key (received_at, poll_id).
@@ -53,7 +54,7 @@ _COMFORT_SCHEMA = T.StructType(CURRENT_WEATHER_SCHEMA.fields + [T.StructField("c
 
 def _paths(out_dir: str) -> dict[str, str]:
     return {name: f"{out_dir}/{name}" for name in
-            ("current_weather", "comfort_summary", "history_open", "history_closed", "quarantine")}
+            ("current_weather", "current_latest", "comfort_summary", "history_open", "history_closed", "quarantine")}
 
 
 def _already_applied(spark: SparkSession, root: str, batch_id: int) -> bool:
@@ -119,6 +120,12 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
             old = read_parts(spark, paths["current_weather"], _STATE_SCHEMA, months)
             merged = merge_readings(old, readings).withColumn(_PART, F.date_format("date", "yyyyMM"))
             commit_parts(spark, paths["current_weather"], merged, _PART, note=str(batch_id))
+        if not _already_applied(spark, paths["current_latest"], batch_id):
+            previous = read_latest(spark, paths["current_latest"])
+            arrivals = readings.select(*STATE_COLUMNS)
+            combined = arrivals if previous is None else previous.select(*STATE_COLUMNS).unionByName(arrivals)
+            latest = newest_per_key(combined, ["location_id"], ARRIVAL_ORDER, ["date"] + READING_VALUES)
+            commit_version(spark, paths["current_latest"], latest.select(*STATE_COLUMNS), note=str(batch_id))
         if months and not part_committed(spark, paths["comfort_summary"], str(batch_id)):
             current = read_parts(spark, paths["current_weather"], _STATE_SCHEMA, months)
             comfort = comfort_summary(current).withColumn(_PART, F.date_format("date", "yyyyMM"))
@@ -163,6 +170,11 @@ def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_parts(spark, _paths(out_dir)["current_weather"], _STATE_SCHEMA).select(*CURRENT_WEATHER_COLUMNS)
 
 
+def latest_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current-weather table as refreshed by every poll: the last-arrived reading per location."""
+    return read_latest(spark, _paths(out_dir)["current_latest"]).select(*CURRENT_WEATHER_COLUMNS)
+
+
 def comfort_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The comfort summary maintained by the stream."""
     return read_parts(spark, _paths(out_dir)["comfort_summary"], _COMFORT_SCHEMA)

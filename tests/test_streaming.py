@@ -54,6 +54,8 @@ def test_current_stream_restarts_to_the_batch_result(spark, sf, tmp_path):
     assert _rows(stream_current.current_table(spark, out), CURRENT_WEATHER_COLUMNS) == _rows(expected, CURRENT_WEATHER_COLUMNS)
     assert _rows(stream_current.comfort_table(spark, out), COMFORT_SUMMARY_COLUMNS) == \
         _rows(marts.comfort_summary(expected), COMFORT_SUMMARY_COLUMNS)
+    assert _rows(stream_current.latest_table(spark, out), CURRENT_WEATHER_COLUMNS) == \
+        _rows(current.current_weather_latest(polls), CURRENT_WEATHER_COLUMNS)
     hist_cols = CURRENT_WEATHER_COLUMNS + ["valid_from", "valid_to"]
     assert _rows(stream_current.history_table(spark, out), hist_cols) == \
         _rows(history.history_current_weather(polls), hist_cols)
