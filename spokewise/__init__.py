@@ -12,6 +12,8 @@ expressions with I/O at the edges:
 * ``plans``      - the jobs: clean trips, marts, hourly and current weather,
   station and ride analytics, histories, the analytics refresh.
 * ``streaming``  - Structured Streaming and incremental loads.
+* ``queries``    - every job as a function of (spark, data_dir), also runnable
+  with ``python -m spokewise JOB DATA_DIR OUTPUT``.
 """
 
-__all__ = ["functions", "sources", "operators", "plans", "streaming", "schemas", "session"]
+__all__ = ["functions", "sources", "operators", "plans", "streaming", "schemas", "session", "queries"]
