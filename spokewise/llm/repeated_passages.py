@@ -22,8 +22,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.llm.common import shared_table
-
 WINDOW = 35
 PHRASE = 8
 # The sketch has two rows of 2**SKETCH_BITS counters.  A task gets one bit for each: at least two, or not.
@@ -32,6 +30,8 @@ _BLOCK_BITS = 20
 # Bytes of text hashed at a time, and phrases gathered before they are passed on.
 _TEXT_BYTES = 2_000_000
 _GATHERED = 4_000_000
+# Stands in for a window's second hash where its task has already found it twice.
+_SETTLED = -1
 
 _BYTE_BASE, _WORD_BASE, _OTHER_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93
 _ROW_FACTORS = (np.uint64(0x9FB21C651E98DF25), np.uint64(0xA24BAED4963EE407))
@@ -187,24 +187,46 @@ def _candidate_batches(window: int, sketch):
         fresh = np.r_[True, (one[1:] != one[:-1]) | (two[1:] != two[:-1])] if len(one) else np.empty(0, bool)
         alone = fresh & np.r_[fresh[1:], True] if len(one) else fresh
         # A window found twice here is settled; other tasks only have to learn that it exists.
-        yield output(batch, row[fresh], place[fresh], np.where(alone[fresh], 1, 0), one[fresh], two[fresh])
+        yield output(batch, row[fresh], place[fresh], np.where(alone[fresh], 1, 0), one[fresh].view(np.int64), two[fresh])
         row, place = row[~alone], place[~alone]
         order = np.lexsort((place, row))
         row, place = row[order], place[order]
         if len(row):
             begin = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1)])
-            yield output(batch, row[begin], place[begin], np.diff(np.r_[begin, len(row)]), None, None)
+            runs = np.stack([batch.column(0).to_numpy()[row[begin]], place[begin], np.diff(np.r_[begin, len(row)])])
+            _, once = np.unique(runs, axis=1, return_index=True)  # copies of a text have the same runs
+            yield output(batch, row[begin[once]], place[begin[once]], runs[2, once], runs[0, once], np.full(len(once), _SETTLED))
 
     def output(batch: pa.RecordBatch, row, place, run, one, two) -> pa.RecordBatch:
-        absent = pa.nulls(len(row), pa.int64())
         return pa.RecordBatch.from_arrays(
-            [absent if one is None else pa.array(one.view(np.int64)), absent if two is None else pa.array(two.astype(np.int64)),
-             batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
+            [pa.array(one), pa.array(two.astype(np.int64)), batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
              pa.array(place.astype(np.int32)), pa.array(run.astype(np.int32))],
             ["one", "two", "key", "check", "place", "run"])
     return run
 
 
+def _match_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows that several tasks found, and those settled before; rows come sorted by both hashes."""
+    def emit(part: list[np.ndarray]) -> pa.RecordBatch:
+        one, two, *rest, run = part
+        alike = (one[1:] == one[:-1]) & (two[1:] == two[:-1])
+        again = np.r_[False, alike] | np.r_[alike, False] if len(one) else np.empty(0, bool)
+        found = (two == _SETTLED) | (again & (run == 1))
+        return pa.RecordBatch.from_arrays([pa.array(c[found]) for c in (*rest, run)], ["key", "check", "place", "run"])
+
+    kept = None
+    for batch in batches:
+        if batch.num_rows:
+            part = [c.to_numpy() for c in batch.columns]
+            if kept is not None:
+                part = [np.concatenate(x) for x in zip(kept, part)]
+            last = part[0] == part[0][-1]  # may go on in the next batch
+            kept = [c[last] for c in part]
+            yield emit([c[~last] for c in part])
+    if kept is not None:
+        yield emit(kept)
+
+
 def _kept_batches(window: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -254,13 +276,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     # Two hashes of the text stand for it; copies share their findings.
     texts = docs.select(F.xxhash64(text).alias("key"), F.hash(text).alias("check"), text.alias("text"))
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_phrases(texts.select("text"), window))
-    found = shared_table(texts.mapInArrow(_candidate_batches(window, sketch),
-                                          "one long, two long, key long, check int, place int, run int"), "windows")
-    seen = found.where(F.col("one").isNotNull())
-    again = seen.groupBy("one", "two").agg(F.count("*").alias("n")).where("n > 1").select("one", "two")
-    across = seen.where("run = 1").join(again, ["one", "two"], "left_semi")
-    spans = (found.where(F.col("one").isNull()).select("key", "check", "place", "run")
-             .union(across.select("key", "check", "place", "run"))
+    found = texts.mapInArrow(_candidate_batches(window, sketch), "one long, two long, key long, check int, place int, run int")
+    # A window has a row per batch of texts at most, so even a very common one is a small group.
+    spans = (found.repartition("one").sortWithinPartitions("one", "two")
+             .mapInArrow(_match_batches, "key long, check int, place int, run int")
              .groupBy("key", "check").agg(F.collect_set(F.struct("place", "run")).alias("spans")))
     named = spans.select(F.col("key").alias("_key"), F.col("check").alias("_check"), "spans")
     joined = (docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("key"), F.hash(text).alias("check"))
