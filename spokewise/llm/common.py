@@ -70,8 +70,11 @@ def text_key(text: Column) -> Column:
 
 
 def without(docs: DataFrame, listed: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The documents not in ``listed``, a table of (id, key) with ``text_key`` of the text; all columns stay."""
-    return docs.join(listed, _listed_as(docs, listed, id_col, text_col), "left_anti")
+    """The documents not in ``listed``, a table of (id, key) with ``text_key`` of the text; all columns stay.
+
+    The list grows with the corpus, so it is joined by a shuffle at every size and never broadcast.
+    """
+    return docs.join(listed.hint("merge"), _listed_as(docs, listed, id_col, text_col), "left_anti")
 
 
 def _listed_as(docs: DataFrame, listed: DataFrame, id_col: str, text_col: str) -> Column:
