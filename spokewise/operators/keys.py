@@ -4,38 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of repeated keys that is broadcast to drop them without a
-# shuffle of the full rows; beyond it the filter is a shuffled semi-join.
-BROADCAST_REPEATED_KEYS_LIMIT = 2_000_000
-
 
 def key_counts(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
     """Rows per key (map-side combined, so a hot key costs one row per task)."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def keep_unique_keys(df: DataFrame, keys: Sequence[str],
-                     broadcast_limit: int = BROADCAST_REPEATED_KEYS_LIMIT) -> DataFrame:
+def keep_unique_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep only rows whose key occurs exactly once; every copy of a repeated key goes.
 
-    Keys must be non-NULL.  The repeated keys are usually few: their number
-    is measured first, and when it is within ``broadcast_limit`` they are
-    broadcast and removed with an anti-join, so the full rows are never
-    shuffled.  Otherwise the rows are semi-joined to the singleton keys on a
-    shuffle, where adaptive skew handling splits a hot key's partition.
+    One aggregate per key at every size: it counts the rows and takes the
+    smallest value of each other column, which in a group of one row is that
+    row.  Copies combine before the shuffle, so a hot key stays small.
     """
-    counts = key_counts(df, keys, "_rows")
-    repeated = counts.where(F.col("_rows") > 1).select(*keys).persist(StorageLevel.MEMORY_AND_DISK)
-    n_repeated = repeated.count()
-    if n_repeated <= broadcast_limit:
-        return df.join(F.broadcast(repeated), list(keys), "left_anti")
-    repeated.unpersist()
-    singletons = counts.where(F.col("_rows") == 1).select(*keys)
-    return df.join(singletons, list(keys), "left_semi")
+    others = [F.min(c).alias(c) for c in df.columns if c not in keys]
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), *others)
+    return counted.where(F.col("_rows") == 1).select(*df.columns)
 
 
 def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],

@@ -137,7 +137,7 @@ def as_of_image(history: DataFrame, instant: F.Column, columns: list[str]) -> Da
 
 def default_instant(payloads: DataFrame) -> F.Column:
     """Midnight starting the last fetch day: the table before that day's re-fetches."""
-    return payloads.select(F.date_trunc("day", F.max("fetched_at")).cast("timestamp_ntz")).scalar()
+    return payloads.select(F.to_date(F.max("fetched_at")).cast("timestamp_ntz")).scalar()
 
 
 def hourly_weather_as_of(payloads: DataFrame, instant: F.Column | None = None) -> DataFrame:

@@ -1,9 +1,10 @@
 """CSV folders with a header: written by Spark's CSV writer, read back with a declared schema.
 
 Spark's CSV reader applies a declared schema by position; here the files are
-read with their header's column names (all text), then each declared column
-is selected by name and cast, so a file whose columns come in another order
-loads correctly and a missing column is an error.  Fields are quoted with
+read with their header's column names (all text), those with the same header
+together, then each declared column is selected by name and cast.  So a file
+whose columns come in another order loads correctly and a missing column is
+an error.  Fields are quoted with
 '"' and quotes inside are doubled; NULL is written as an empty field and
 empty text as a quoted empty field.  Timestamps keep microseconds, and
 doubles are written in a form that parses back to the same value.
@@ -11,6 +12,8 @@ doubles are written in a form that parses back to the same value.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +33,7 @@ _COMMON = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _WRITE = {**_COMMON, "emptyValue": '""'}
-_READ = {**_COMMON, "multiLine": "true", "inferSchema": "false", "mode": "FAILFAST"}
+_READ = {**_COMMON, "multiLine": "true", "inferSchema": "false", "mode": "FAILFAST", "enforceSchema": "false"}
 
 
 class MissingColumns(ValueError):
@@ -58,8 +61,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, strict: bool
     With ``strict`` a value that does not parse as its type is an error;
     otherwise it becomes NULL (for raw extracts, where it counts as missing).
     """
-    raw = spark.read.options(**_READ).csv(path)
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
-    if missing:
-        raise MissingColumns(f"CSV header lacks {missing}")
-    return raw.select(*[_typed(F.col(f"`{f.name}`"), f.dataType, strict).alias(f.name) for f in schema.fields])
+    reader = spark.read.options(**_READ)
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in reader.csv(path).inputFiles():
+        by_header.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    parts = []
+    for header, files in by_header.items():
+        missing = [f.name for f in schema.fields if f.name not in header]
+        if missing:
+            raise MissingColumns(f"CSV header lacks {missing}")
+        parts.append(reader.csv(files).select(*[_typed(F.col(f"`{f.name}`"), f.dataType, strict).alias(f.name)
+                                                for f in schema.fields]))
+    return reduce(DataFrame.union, parts)

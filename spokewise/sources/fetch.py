@@ -11,6 +11,7 @@ month is skipped and reported.  Spread the URLs over tasks with
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import time
 import urllib.error
 import urllib.request
@@ -40,7 +41,7 @@ def _fetch_with_retries(fetch, url: str, retries: int, backoff: float) -> tuple[
             if e.code < 500:
                 return e.code, None, f"HTTP {e.code}"
             last_error = f"HTTP {e.code}"
-        except (OSError, ValueError) as e:
+        except (OSError, ValueError, http.client.HTTPException) as e:  # the last: a transfer cut short
             last_error = f"{type(e).__name__}: {e}"
         if attempt < retries:
             time.sleep(backoff * (2 ** attempt))

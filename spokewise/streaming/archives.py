@@ -50,7 +50,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         return
     batch = batch.persist()
     try:
-        report = inspect_archives(batch, count_lines=False).persist()
+        report = inspect_archives(batch, count_lines=True).persist()  # reads members to their end
         report.where(F.col("outcome") != "used").write.mode("overwrite").parquet(
             f"{paths['skipped']}/batch={batch_id}")
         usable = (report.where(F.col("outcome") == "used")

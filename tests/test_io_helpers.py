@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from spokewise.sources import csv_files
+
 import datetime as dt
 import urllib.error
 
@@ -65,3 +67,11 @@ def test_row_filters(spark):
     assert drop_incomplete(df, ["s"], tokens=False).count() == 3
     assert require_timestamp(df, "d").count() == 2
     assert drop_incomplete(df).where(F.col("s") == "a").count() == 1
+
+
+def test_csv_files_with_other_column_orders_load_by_name(spark, tmp_path):
+    # Made-up rows: two files of one folder with the same columns in another order.
+    (tmp_path / "a.csv").write_text("x,y\n1,one\n")
+    (tmp_path / "b.csv").write_text("y,x\ntwo,2\n")
+    got = csv_files.read_csv(spark, str(tmp_path), T.StructType([T.StructField("x", T.IntegerType()), T.StructField("y", T.StringType())]))
+    assert sorted(map(tuple, got.collect())) == [(1, "one"), (2, "two")]

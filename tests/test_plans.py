@@ -20,14 +20,13 @@ def _without_adaptive(spark, fn):
         spark.conf.set("spark.sql.adaptive.enabled", previous)
 
 
-def test_clean_trips_prunes_pushes_and_never_shuffles_full_rows(spark, sf):
+def test_clean_trips_prunes_pushes_and_scans_once(spark, sf):
     plan = _without_adaptive(spark, lambda: _plan(queries.clean_trips(spark, sf)))
     assert "PushedFilters: [IsNotNull(ride_id)" in plan
-    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
-    # The only shuffle is of (ride_id, count) pairs, below the broadcast of the repeated IDs.
-    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
-    assert all(s.startswith("ride_id") for s in shuffles)
-    assert "PythonUDF" not in plan and "EvalPython" not in plan
+    assert plan.count("FileScan parquet") == 1
+    # One shuffle, by ride, with copies combined before it.
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["ride_id"]
+    assert "PythonUDF" not in plan and "EvalPython" not in plan and "Join" not in plan
 
 
 def test_hourly_weather_shuffles_once(spark, sf):

@@ -5,6 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from spokewise.operators.keys import keep_unique_keys
 from spokewise.plans import marts, trips
 from spokewise.schemas import CLEAN_TRIP_COLUMNS, TRIP_COLUMNS
@@ -82,14 +85,22 @@ def test_malformed_rows_are_quarantined_with_column_and_value(spark):
     assert funnel == {"read": 3, "malformed": 2, "complete": 0, "unique": 0}
 
 
-def test_unique_key_filter_both_strategies_and_a_hot_key(spark):
-    # One ID holds a third of the rows; both the broadcast and the shuffled strategies drop all of it.
+def test_unique_key_filter_drops_all_of_a_hot_key(spark):
+    # One ID holds a third of the rows.
     rows = [(f"r{i}", i) for i in range(200)] + [("hot", i) for i in range(100)] + [("twice", 1), ("twice", 2)]
     df = spark.createDataFrame(rows, "ride_id string, v int")
     expected = {f"r{i}" for i in range(200)}
-    for limit in (0, 10):
-        got = {r["ride_id"] for r in keep_unique_keys(df, ["ride_id"], broadcast_limit=limit).collect()}
-        assert got == expected
+    got = {r["ride_id"] for r in keep_unique_keys(df, ["ride_id"]).collect()}
+    assert got == expected
+
+
+def test_unique_keys_follow_a_table_that_another_writer_replaces(spark, tmp_path):
+    path = str(tmp_path / "rides.parquet")
+    for ids, unique in ((["A", "B"], ["A", "B"]), (["A", "B", "B", "C"], ["A", "C"])):
+        pq.write_table(pa.table({"ride_id": ids, "v": list(range(len(ids)))}), path)
+        spark.catalog.refreshByPath(path)
+        got = keep_unique_keys(spark.read.parquet(path), ["ride_id"])
+        assert sorted(r["ride_id"] for r in got.collect()) == unique
 
 
 def test_load_records_counts_and_partitions(spark, sample, tmp_path):
