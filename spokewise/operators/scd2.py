@@ -28,7 +28,7 @@ from spokewise.operators.keys import null_safe_differs
 
 
 class InvalidImage(ValueError):
-    """An image with NULL or repeated keys cannot be versioned."""
+    """An image with NULL or repeated keys, or older than the history, cannot be versioned."""
 
 
 def validate_image(image: DataFrame, keys: Sequence[str]) -> None:
@@ -52,11 +52,14 @@ def scd2_merge(history: DataFrame, image: DataFrame, keys: Sequence[str], tracke
                as_of: Column, validate: bool = True) -> DataFrame:
     """Apply one snapshot run to ``history`` and return the new history.
 
-    ``as_of`` must not be older than the history's versions.  The result is
+    Raises :class:`InvalidImage` when ``as_of`` is older than a change in the
+    history, or when the image's keys are not valid.  The result is
     a new DataFrame; write it to a different location than the one read.
     """
     if validate:
         validate_image(image, keys)
+        if not history.where(F.greatest("valid_from", "valid_to") > as_of.cast("timestamp_ntz")).isEmpty():
+            raise InvalidImage("the image is older than the last change in the history")
     columns = [c for c in image.columns]
     closed = history.where(F.col("valid_to").isNotNull())
     opened = history.where(F.col("valid_to").isNull())

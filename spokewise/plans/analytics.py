@@ -8,6 +8,8 @@ after its report is written, and no history changes.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,30 +57,30 @@ def advance_history(spark: SparkSession, root: str, image: DataFrame, keys: list
     return commit_version(spark, root, scd2_merge(history, image, keys, tracked, as_of), note=note)
 
 
+def _stored(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
+    """Commit ``df`` as the next version of the table at ``root`` and read it back."""
+    return spark.read.parquet(commit_version(spark, root, df))
+
+
 def refresh_analytics(spark: SparkSession, clean: DataFrame, hourly: DataFrame, current: DataFrame,
                       out_dir: str, as_of: Column) -> DataFrame:
     """Load the current tables, write the marts, check them, and update the histories if all pass.
 
     The three current tables are written once under ``out_dir/tables`` and
-    every later step reads them back, so none is recomputed.
+    every later step reads them back, so none is recomputed.  Tables and marts
+    are versioned; a later refresh into the same folder adds versions and
+    continues the histories.
 
     Returns the check report (model, column, failures, passed) as written
-    under ``out_dir/checks``; raises :class:`QualityCheckFailed` after
+    under ``out_dir/checks``, one folder per run; raises :class:`QualityCheckFailed` after
     writing it when a check fails.
     """
     tables = {"trips": clean, "current_weather": current, "hourly_weather": hourly}
-    loaded = {}
-    for name, df in tables.items():
-        path = f"{out_dir}/tables/{name}"
-        df.write.mode("overwrite").parquet(path)
-        loaded[name] = spark.read.parquet(path)
-    clean, current, hourly = loaded["trips"], loaded["current_weather"], loaded["hourly_weather"]
-    monthly_path, comfort_path = f"{out_dir}/marts/monthly_ride_summary", f"{out_dir}/marts/comfort_summary"
-    monthly_ride_summary(clean).write.mode("overwrite").parquet(monthly_path)
-    comfort_summary(current).write.mode("overwrite").parquet(comfort_path)
-    report = with_passed(mart_not_null_checks(spark.read.parquet(monthly_path), spark.read.parquet(comfort_path)))
-    report_path = f"{out_dir}/checks"
-    report.write.mode("overwrite").parquet(report_path)
+    loaded = {name: _stored(spark, f"{out_dir}/tables/{name}", df) for name, df in tables.items()}
+    monthly = _stored(spark, f"{out_dir}/marts/monthly_ride_summary", monthly_ride_summary(loaded["trips"]))
+    comfort = _stored(spark, f"{out_dir}/marts/comfort_summary", comfort_summary(loaded["current_weather"]))
+    report_path = f"{out_dir}/checks/run={uuid.uuid4().hex[:12]}"
+    with_passed(mart_not_null_checks(monthly, comfort)).write.parquet(report_path)
     written = spark.read.parquet(report_path)
     failed = written.where(~F.col("passed")).count()
     if failed:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spokewise.functions import calendar_parts, micros_between, parse_reading_ts
 from spokewise.operators.keys import newest_per_key
@@ -18,6 +19,7 @@ from spokewise.operators.sequences import prior_max
 from spokewise.schemas import CURRENT_REPLY_SCHEMA, CURRENT_WEATHER_COLUMNS
 
 ARRIVAL_ORDER = ["received_at", "poll_id"]
+_WHOLE_REPLY = StructType().add("reply", CURRENT_REPLY_SCHEMA).add("end", "integer")
 READING_VALUES = ["temp", "temp_feel", "humidity", "rain", "year", "month", "day", "hour"]
 
 
@@ -26,7 +28,9 @@ def parse_current_replies(polls: DataFrame, extra_columns: tuple[str, ...] = ())
 
     ``extra_columns`` of the polls are carried after the reading columns.
     """
-    reply = F.from_json("body", CURRENT_REPLY_SCHEMA)["current"]
+    # Wrapped in an object with a last field, a body followed by other text is a syntax error.
+    whole = F.from_json(F.concat(F.lit('{"reply":'), F.col("body"), F.lit(',"end":1}')), _WHOLE_REPLY)
+    reply = F.when(whole["end"] == 1, whole["reply"]["current"])
     # The parse runs inside a generator, so filters on its fields stay above it and each
     # body is parsed once, instead of being inlined into every pushed-down predicate.
     parsed = polls.select("poll_id", "location_id", "received_at", *extra_columns,
@@ -87,26 +91,21 @@ def current_feed_quality(polls: DataFrame) -> DataFrame:
     parsed = parse_current_replies(polls, ("polled_at",))
     per_poll = parsed.groupBy("location_id").agg(
         F.count(F.lit(1)).alias("polls"),
-        F.count_if(~F.col("valid")).alias("invalid"),
+        F.count_if(F.col("valid")).alias("_valid"),
+        F.count_distinct("date").alias("readings"),
         F.max(F.floor(micros_between("polled_at", "received_at") / F.lit(1_000_000))).cast("long")
         .alias("max_delay_seconds"),
         F.min("polled_at").alias("_first"), F.max("polled_at").alias("_last"),
-    )
-    slots = (parsed.groupBy("location_id", "polled_at").agg(F.count(F.lit(1)).alias("_n"))
-             .groupBy("location_id").agg(F.count(F.lit(1)).alias("_distinct_polled")))
+        F.count_distinct("polled_at").alias("_distinct_polled"),
+    ).where(F.col("location_id").isNotNull())
     valid = parsed.where(F.col("valid"))
-    readings = (valid.groupBy("location_id", "date").agg(F.count(F.lit(1)).alias("_n"))
-                .groupBy("location_id").agg(F.count(F.lit(1)).alias("readings"),
-                                            (F.sum("_n") - F.count(F.lit(1))).cast("long").alias("repeated")))
     late = (prior_max(valid, ["location_id"], ARRIVAL_ORDER, F.to_date("received_at"), "date", "_prior_max")
             .groupBy("location_id").agg(F.count_if(F.col("date") < F.col("_prior_max")).alias("late")))
-    out = (per_poll.join(slots, "location_id")
-           .join(readings, "location_id", "left").join(late, "location_id", "left"))
+    out = per_poll.join(late, "location_id", "left")
     span = micros_between("_first", "_last") / F.lit(1_000_000)
     return out.select(
-        "location_id", "polls", "invalid",
-        F.coalesce("readings", F.lit(0)).cast("long").alias("readings"),
-        F.coalesce("repeated", F.lit(0)).cast("long").alias("repeated"),
+        "location_id", "polls", (F.col("polls") - F.col("_valid")).alias("invalid"), "readings",
+        (F.col("_valid") - F.col("readings")).alias("repeated"),
         F.coalesce("late", F.lit(0)).cast("long").alias("late"),
         "max_delay_seconds",
         (F.floor(span / F.lit(1800)) + 1 - F.col("_distinct_polled")).cast("long").alias("missed_polls"),
@@ -128,6 +127,6 @@ def current_daily_extremes(current: DataFrame) -> DataFrame:
 
 def load_current_weather(polls: DataFrame, target: str, quarantine: str | None = None) -> None:
     """Write the current-weather table (the upsert of all replies) and quarantine unreadable replies."""
-    current_weather_upsert(polls).write.mode("overwrite").partitionBy("year", "month").parquet(target)
+    current_weather_upsert(polls).write.partitionBy("year", "month").parquet(target)
     if quarantine:
-        invalid_replies(polls).write.mode("overwrite").parquet(quarantine)
+        invalid_replies(polls).write.parquet(quarantine)

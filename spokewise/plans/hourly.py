@@ -136,9 +136,9 @@ def load_hourly_weather(payloads: DataFrame, target: str, quarantine: str | None
     newest = newest_per_key(rows, ["location_id", "_day", "date"], ["fetched_at", "payload_id"],
                             list(VALUE_ARRAYS)).observe(newest_obs, F.count(F.lit(1)).alias("rows"))
     table = _finish(newest).observe(complete_obs, F.count(F.lit(1)).alias("rows"))
-    table.write.mode("overwrite").partitionBy("year", "month").parquet(target)
+    table.write.partitionBy("year", "month").parquet(target)
     if quarantine:
-        invalid_hourly_payloads(payloads).write.mode("overwrite").parquet(quarantine)
+        invalid_hourly_payloads(payloads).write.parquet(quarantine)
     return {"expanded": int(expanded.get["rows"]), "newest": int(newest_obs.get["rows"]),
             "complete": int(complete_obs.get["rows"])}
 

@@ -51,7 +51,7 @@ def load_monthly_ride_summary(clean: DataFrame, target: str, max_minutes: float
     """
     from spokewise.operators.quality import check_not_null, require
 
-    monthly_ride_summary(clean, max_minutes).write.mode("overwrite").parquet(target)
+    monthly_ride_summary(clean, max_minutes).write.parquet(target)
     written = clean.sparkSession.read.parquet(target)
     return require(check_not_null(written, "monthly_ride_summary", ["year", "month"]))
 
@@ -60,6 +60,6 @@ def load_comfort_summary(current: DataFrame, target: str) -> list[dict]:
     """Full refresh of the comfort summary at ``target``, then its checks on date and comfort_index."""
     from spokewise.operators.quality import check_not_null, require
 
-    comfort_summary(current).write.mode("overwrite").parquet(target)
+    comfort_summary(current).write.parquet(target)
     written = current.sparkSession.read.parquet(target)
     return require(check_not_null(written, "comfort_summary", ["date", "comfort_index"]))

@@ -17,14 +17,16 @@ def daily_ride_counts_rolling(clean: DataFrame, days: int = 7) -> DataFrame:
 
     Each day's count is sent to itself and the following days-1 days, then
     summed per target day: a distributed trailing sum with no window over
-    the whole series, and days without rides count 0.
+    the whole series, and days without rides count 0.  The day's own count
+    comes from the same sum.
     """
     daily = clean.groupBy(F.to_date("started_at").alias("ride_date")).agg(F.count(F.lit(1)).alias("rides"))
-    spread = daily.select(
-        F.explode(F.sequence(F.col("ride_date"), F.date_add("ride_date", days - 1))).alias("ride_date"),
-        F.col("rides").alias("_r"))
-    trailing = spread.groupBy("ride_date").agg(F.sum("_r").cast("long").alias(f"rides_{days}d"))
-    return daily.join(trailing, "ride_date").select("ride_date", "rides", f"rides_{days}d")
+    spread = daily.select("rides", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_after"), "ride_date")
+    return (spread.groupBy(F.date_add("ride_date", F.col("_after")).alias("ride_date"))
+            .agg(F.sum(F.when(F.col("_after") == 0, F.col("rides"))).alias("_own"),
+                 F.sum("rides").alias(f"rides_{days}d"))
+            .where(F.col("_own").isNotNull())
+            .select("ride_date", F.col("_own").alias("rides"), f"rides_{days}d"))
 
 
 def hourly_ride_profile(clean: DataFrame) -> DataFrame:

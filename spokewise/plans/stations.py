@@ -34,24 +34,47 @@ def _top_name() -> F.Column:
     return F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("name").alias("name")))["name"]
 
 
+# Coordinates are counted in ranges of this many degrees, about 11 metres, to find the one with the median.
+_RANGE_DEGREES = 1e-4
+
+
+def _median_positions(obs: DataFrame) -> DataFrame:
+    """(station_id, latitude, longitude): the lower middle value of each coordinate.
+
+    Observations are counted per value, values per range, and only the values
+    of the range that holds the median are ranked.  No buffer or task gathers
+    the positions of a whole station, however many rides one dock has.
+    """
+    axes = F.inline(F.array(*[F.struct(F.lit(c).alias("axis"), F.col(c).alias("value")) for c in ("lat", "lng")]))
+    values = (obs.select("station_id", axes).groupBy("station_id", "axis", "value").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("range", F.floor(F.col("value") / F.lit(_RANGE_DEGREES))))
+    station = Window.partitionBy("station_id", "axis")
+    upto = F.sum("in_range").over(station.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    middle = (values.groupBy("station_id", "axis", "range").agg(F.sum("n").alias("in_range"))
+              .select("station_id", "axis", "range", (upto - F.col("in_range")).alias("before"), upto.alias("upto"),
+                      F.sum("in_range").over(station).alias("total"))
+              .where((2 * F.col("upto") >= F.col("total")) & (2 * F.col("before") < F.col("total"))))
+    inside = (Window.partitionBy("station_id", "axis", "range").orderBy("value")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = values.join(middle, ["station_id", "axis", "range"]).withColumn("rank", F.col("before") + F.sum("n").over(inside))
+    reached = ranked.where(2 * F.col("rank") >= F.col("total"))
+    return reached.groupBy("station_id").agg(F.min(F.when(F.col("axis") == "lat", F.col("value"))).alias("latitude"),
+                                             F.min(F.when(F.col("axis") == "lng", F.col("value"))).alias("longitude"))
+
+
 def station_dimension(clean: DataFrame) -> DataFrame:
     """One row per station_id: usual name, median position, observations, first and last use.
 
-    One aggregation per station: the usual name is ``mode(name)`` with
-    ties to the smallest value, and the medians are the lower middle value
-    (``percentile_disc(0.5)``).  Both buffers hold one entry per distinct
-    name or coordinate value of a station, not one per ride, and merge
-    map-side.
+    Ties between names go to the smallest; medians are the lower middle value.
     """
     obs = station_observations(clean)
-    return obs.groupBy("station_id").agg(
-        F.mode("name", deterministic=True).alias("name"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lat)").alias("latitude"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lng)").alias("longitude"),
-        F.count(F.lit(1)).alias("observations"),
-        F.min("ts").alias("first_seen"),
-        F.max("ts").alias("last_seen"),
-    )
+    names = obs.groupBy("station_id", "name").agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_seen"),
+                                                  F.max("ts").alias("last_seen"))
+    stations = names.groupBy("station_id").agg(
+        _top_name().alias("name"), F.sum("n").alias("observations"), F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"))
+    return stations.join(_median_positions(obs), "station_id").select(
+        "station_id", "name", "latitude", "longitude", "observations", "first_seen", "last_seen")
 
 
 def station_identity_conflicts(clean: DataFrame) -> DataFrame:
@@ -109,11 +132,11 @@ def approx_top_start_stations(clean: DataFrame, share: float = 0.01) -> DataFram
     """Start stations with at least ``share`` of all rides, with their start counts.
 
     Counts per station are exact (a map-side combined aggregate of one row
-    per station); the threshold is a scalar subquery on the ride count, so
-    nothing is joined or collected.
+    per station); the threshold is a scalar subquery that adds them up, so
+    the rides are shuffled once and nothing is joined or collected.
     """
-    total = clean.select(F.count(F.lit(1))).scalar()
     counts = clean.groupBy(F.col("start_station_id").alias("station_id")).agg(F.count(F.lit(1)).alias("starts"))
+    total = counts.select(F.sum("starts")).scalar()
     return counts.where(F.col("starts") >= total * F.lit(float(share)))
 
 
@@ -125,8 +148,10 @@ def station_daily_balance_rolling(clean: DataFrame, days: int = 7) -> DataFrame:
     station's whole series.
     """
     daily = station_daily_balance(clean)
-    spread = daily.select("station_id", F.explode(F.sequence(F.col("day"), F.date_add("day", days - 1))).alias("day"),
-                          F.col("net").alias("_net"))
-    trailing = spread.groupBy("station_id", "day").agg(F.sum("_net").cast("long").alias(f"net_{days}d"))
-    return daily.join(trailing, ["station_id", "day"]).select(
-        "station_id", "day", "departures", "arrivals", "net", f"net_{days}d")
+    spread = daily.withColumn("_after", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    own = [F.sum(F.when(F.col("_after") == 0, F.col(c))).alias(c) for c in ("departures", "arrivals")]
+    return (spread.groupBy("station_id", F.date_add("day", F.col("_after")).alias("day"))
+            .agg(*own, F.sum("net").alias(f"net_{days}d"))
+            .where(F.col("departures").isNotNull())
+            .select("station_id", "day", "departures", "arrivals",
+                    (F.col("arrivals") - F.col("departures")).alias("net"), f"net_{days}d"))

@@ -114,9 +114,9 @@ def load_clean_trips(rides: DataFrame, target: str, quarantine: str | None = Non
     clean = clean_projection(keep_unique_keys(complete, ["ride_id"])).select(*CLEAN_TRIP_COLUMNS)
     clean = clean.observe(unique_obs, F.count(F.lit(1)).alias("rows"))
     (clean.sortWithinPartitions("start_year", "start_month")
-     .write.mode("overwrite").partitionBy("start_year", "start_month").parquet(target))
+     .write.partitionBy("start_year", "start_month").parquet(target))
     if quarantine:
-        malformed_time_values(rides).write.mode("overwrite").parquet(quarantine)
+        malformed_time_values(rides).write.parquet(quarantine)
     return {
         "read": int(read_obs.get["rows"]),
         "complete": int(complete_obs.get["rows"]),

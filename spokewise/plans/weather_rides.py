@@ -70,22 +70,27 @@ def rides_by_comfort_class(clean: DataFrame, comfort: DataFrame, site: Column |
     an equi-join on the start hour plus a range condition; a ride no bounded
     interval holds is either at or after the last reading (whose class, a
     scalar of the small readings table, applies) or before the first reading
-    (left out).  The clean trips are read once.
+    (left out).  Readings fall on whole minutes, so the rides are counted per
+    minute before they are matched.  The clean trips are read once.
     """
     s = F.lit(site) if isinstance(site, str) else site
     readings = comfort.where(F.col("location_id") == s).select("location_id", "date", "comfort_index")
     last = readings.select(F.max(F.struct("date", "comfort_index"))).scalar()
     intervals = reading_intervals(readings).select(
         "_hour", F.col("date").alias("_from"), "_until", F.col("comfort_index").alias("_class"))
-    rides = clean.select("started_at", "duration", hour_of("started_at").alias("_hour"))
+    start = F.col("started_at")
+    minute = F.make_timestamp_ntz(F.year(start), F.month(start), F.dayofmonth(start), F.hour(start), F.minute(start), F.lit(0))
+    rides = (clean.groupBy(minute.alias("started_at"))
+             .agg(F.count(F.lit(1)).alias("_rides"), F.sum(hundredths("duration")).alias("_h"))
+             .withColumn("_hour", hour_of("started_at")))
     cond = ((rides["_hour"] == intervals["_hour"]) & (rides["started_at"] >= intervals["_from"])
             & (rides["started_at"] < intervals["_until"]))
     matched = rides.join(intervals, cond, "left").select(
-        "duration",
+        "_rides", "_h",
         F.coalesce(F.col("_class"), F.when(F.col("started_at") >= last["date"], last["comfort_index"]))
         .alias("comfort_index"))
     return (matched.where(F.col("comfort_index").isNotNull()).groupBy("comfort_index")
-            .agg(F.count(F.lit(1)).alias("rides"), F.sum(hundredths("duration")).alias("_h"))
+            .agg(F.sum("_rides").alias("rides"), F.sum("_h").alias("_h"))
             .select("comfort_index", "rides", mean_from_hundredths(F.col("_h"), F.col("rides")).alias("mean_duration")))
 
 

@@ -277,14 +277,14 @@ def hourly_weather_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.hourly_weather_changes(_payloads(spark, data_dir))
 
 
-def refresh_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_analytics(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Marts, checks and one history run, as of the latest arrival in the data."""
     polls = _polls(spark, data_dir)
     payloads = _payloads(spark, data_dir)
     as_of = polls.select(F.max("received_at")).scalar()
     return analytics.refresh_analytics(
         spark, _clean(spark, data_dir), hourly.hourly_weather(payloads), current.current_weather_upsert(polls),
-        scratch_path(spark, "refresh_analytics"), as_of)
+        state_dir or scratch_path(spark, "refresh_analytics"), as_of)
 
 
 # --- requests, files and archives -------------------------------------------
@@ -314,7 +314,7 @@ def hourly_weather_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly weather written as CSV, loaded into a typed table that replaces its contents."""
     root = scratch_path(spark, "hourly_weather_csv_export")
     csv_files.write_csv(hourly.hourly_weather(_payloads(spark, data_dir)), f"{root}/csv")
-    csv_files.read_csv(spark, f"{root}/csv", HOURLY_WEATHER_SCHEMA).write.mode("overwrite").parquet(f"{root}/table")
+    csv_files.read_csv(spark, f"{root}/csv", HOURLY_WEATHER_SCHEMA).write.parquet(f"{root}/table")
     return spark.read.parquet(f"{root}/table")
 
 
@@ -331,33 +331,34 @@ def ingest_trip_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("archive_id", "source_month", *TRIP_COLUMNS)
 
 
-def incremental_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_trip_load(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """All export months loaded one at a time; the table after the last month."""
-    return incremental.incremental_trip_load(_rides(spark, data_dir), scratch_path(spark, "incremental_trip_load"))
+    return incremental.incremental_trip_load(_rides(spark, data_dir),
+                                             state_dir or scratch_path(spark, "incremental_trip_load"))
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = scratch_path(spark, name)
+def _stream_dirs(spark: SparkSession, name: str, state_dir: str | None) -> tuple[str, str]:
+    root = state_dir or scratch_path(spark, name)
     return f"{root}/out", f"{root}/checkpoint"
 
 
-def stream_trip_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trip_archives(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The archives table streamed through the archive stream; its final clean table."""
-    out, ckpt = _stream_dirs(spark, "stream_trip_archives")
+    out, ckpt = _stream_dirs(spark, "stream_trip_archives", state_dir)
     stream_archives.stream_trip_archives(spark, data_dir, out, ckpt, file_glob="trip_archives.parquet")
     return stream_archives.clean_table(spark, out).select(*CLEAN_TRIP_COLUMNS)
 
 
-def stream_current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_weather(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The polls table streamed through the current-weather stream; its final table."""
-    out, ckpt = _stream_dirs(spark, "stream_current_weather")
+    out, ckpt = _stream_dirs(spark, "stream_current_weather", state_dir)
     stream_current.stream_current_weather(spark, data_dir, out, ckpt, file_glob="current_polls.parquet")
     return stream_current.current_table(spark, out)
 
 
-def stream_comfort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_comfort_summary(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The comfort summary maintained by the current-weather stream."""
-    out, ckpt = _stream_dirs(spark, "stream_comfort_summary")
+    out, ckpt = _stream_dirs(spark, "stream_comfort_summary", state_dir)
     stream_current.stream_current_weather(spark, data_dir, out, ckpt, file_glob="current_polls.parquet")
     return stream_current.comfort_table(spark, out).select(*COMFORT_SUMMARY_COLUMNS)
 

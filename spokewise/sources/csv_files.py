@@ -41,8 +41,8 @@ class MissingColumns(ValueError):
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a CSV folder with a header and no index column (full refresh)."""
-    df.write.mode("overwrite").options(**_WRITE).csv(path)
+    """Write ``df`` as a CSV folder with a header and no index column (a new one)."""
+    df.write.options(**_WRITE).csv(path)
 
 
 def _typed(text: Column, data_type: T.DataType, strict: bool) -> Column:

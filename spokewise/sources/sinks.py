@@ -19,8 +19,8 @@ def coerce(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def load_table(df: DataFrame, schema: T.StructType, target: str,
                partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Replace the table at ``target`` with ``df`` coerced to ``schema``; return it as read back."""
-    writer = coerce(df, schema).write.mode("overwrite")
+    """Write ``df``, coerced to ``schema``, as a new table at ``target``; return it as read back."""
+    writer = coerce(df, schema).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
@@ -32,10 +32,10 @@ def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None =
     spark = df.sparkSession
     if kind == "table":
         if path:
-            df.write.mode("overwrite").parquet(path)
+            df.write.parquet(path)
             spark.read.parquet(path).createOrReplaceTempView(name)
         else:
-            df.write.mode("overwrite").saveAsTable(name)
+            df.write.saveAsTable(name)
         return spark.table(name)
     if kind == "view":
         df.createOrReplaceTempView(name)

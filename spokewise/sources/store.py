@@ -10,6 +10,8 @@ only that uncommitted folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,8 +71,8 @@ def commit_version(spark: SparkSession, root: str, df: DataFrame, note: str = ""
                    partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next version of the table at ``root`` and commit it."""
     version, _ = latest_version(spark, root)
-    path = f"{root}/v{version + 1:06d}"
-    writer = df.write.mode("overwrite")
+    path = f"{root}/v{version + 1:06d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -130,8 +132,8 @@ def commit_parts(spark: SparkSession, root: str, df: DataFrame, part_column: str
     """Write the partitions present in ``df`` as new folders and commit them; returns their keys."""
     manifest = _manifest(spark, root)
     version = 0 if manifest is None else (manifest.agg(F.max("version")).first()[0] or 0)
-    folder = f"{root}/v{version + 1:06d}"
-    df.write.mode("overwrite").partitionBy(part_column).parquet(folder)
+    folder = f"{root}/v{version + 1:06d}-{uuid.uuid4().hex[:8]}"
+    df.write.partitionBy(part_column).parquet(folder)
     keys = [r[0] for r in df.select(part_column).distinct().collect()]
     rows = [(version + 1, str(k), f"{folder}/{part_column}={k}", note) for k in keys]
     if rows:

@@ -4,7 +4,7 @@ Each export month's complete rows (parsed, not yet de-duplicated) are
 written as that month's increment and committed atomically: the data folder
 is written first and the commit row, holding the month and its row counts,
 is appended after it.  A restart skips committed months and redoes an
-uncommitted one from scratch (its folder is simply overwritten).
+uncommitted one from scratch, in a new folder; only committed folders are read.
 
 The table after month m is clean_trips over all rows exported up to m:
 the complete rows of committed increments up to m, minus every ride_id
@@ -15,6 +15,8 @@ their start month.  ``table_as_of`` reads it for any committed month.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,15 +30,16 @@ COUNTS_SCHEMA = T.StructType([
     T.StructField("source_month", T.StringType()),
     T.StructField("read", T.LongType()),
     T.StructField("complete", T.LongType()),
+    T.StructField("load", T.StringType()),
 ])
 
 
-# A month's increment as stored: complete rows with parsed times, partitioned by source_month.
+# A month's increment as stored: complete rows with parsed times, partitioned by source_month and load.
 INCREMENT_SCHEMA = T.StructType(
     [T.StructField(c, T.DoubleType() if c in TRIP_COORD_COLUMNS else T.StringType())
      for c in TRIP_COLUMNS if c not in ("started_at", "ended_at")]
     + [T.StructField("started_ts", T.TimestampNTZType()), T.StructField("ended_ts", T.TimestampNTZType()),
-       T.StructField("source_month", T.StringType())])
+       T.StructField("source_month", T.StringType()), T.StructField("load", T.StringType())])
 
 
 def _commits(spark: SparkSession, state_dir: str) -> DataFrame | None:
@@ -58,23 +61,23 @@ def load_month(rides: DataFrame, month: str, state_dir: str) -> dict[str, int]:
         seen, F.count(F.lit(1)).alias("read"), F.count_if(F.col("complete")).alias("complete"))
     increment = flagged.where(F.col("complete")).select(
         *[c for c in TRIP_COLUMNS if c not in ("started_at", "ended_at")], "started_ts", "ended_ts")
-    increment.write.mode("overwrite").parquet(f"{state_dir}/increments/source_month={month}")
+    load = uuid.uuid4().hex
+    increment.write.parquet(f"{state_dir}/increments/source_month={month}/load={load}")
     counts = seen.get
-    row = (month, int(counts["read"]), int(counts["complete"]))
+    row = (month, int(counts["read"]), int(counts["complete"]), load)
     spark.createDataFrame([row], COUNTS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state_dir}/_commits")
     return {"source_month": month, "read": row[1], "complete": row[2]}
 
 
 def table_as_of(spark: SparkSession, state_dir: str, month: str | None = None) -> DataFrame:
     """The clean trip table after the committed month ``month`` (default: the last)."""
-    done = committed_months(spark, state_dir)
-    if month is not None:
-        done = [m for m in done if m <= month]
+    commits = _commits(spark, state_dir)
+    done = [] if commits is None else [r["load"] for r in commits.collect() if month is None or r["source_month"] <= month]
     if not done:
         return spark.createDataFrame([], CLEAN_TRIP_SCHEMA)
     increments = (spark.read.schema(INCREMENT_SCHEMA).parquet(f"{state_dir}/increments")
-                  .where(F.col("source_month").isin(done)))
-    unique = keep_unique_keys(increments.drop("source_month"), ["ride_id"])
+                  .where(F.col("load").isin(done)))
+    unique = keep_unique_keys(increments.drop("source_month", "load"), ["ride_id"])
     return clean_projection(unique).select(*CLEAN_TRIP_COLUMNS)
 
 
