@@ -32,6 +32,8 @@ CONCENTRATION_STEPS = 3
 MAX_DISTANCE = 4.5
 # A language and source with fewer documents is judged by the estimate over all documents.
 MIN_GROUP = 200
+# One group may hold most documents, so each group is joined in this many slots.
+SLOTS = 64
 
 
 def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -106,20 +108,25 @@ def _with_factor(estimates: DataFrame) -> DataFrame:
     return estimates.select("group", "n", "centre", F.struct(*names).alias("factor"))
 
 
+def _join_group(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a table of one row per group to rows that have a slot, so that no task gets a whole group."""
+    return rows.join(groups.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1)))), ["group", "slot"], how)
+
+
 def usual_vectors(vectors: DataFrame) -> DataFrame:
-    """Minimum-covariance-determinant estimates (group, n, centre, factor); ``vectors`` has group and the parts."""
+    """Minimum-covariance-determinant estimates (group, n, centre, factor); ``vectors`` has group, slot and the parts."""
     medians = F.struct(*[F.percentile_approx(p, 0.5).alias(p) for p in PARTS]).alias("centre")
     start = shared_table(vectors.groupBy("group").agg(F.count("*").alias("n"), medians), "medians")
     spreads = [F.percentile_approx(F.abs(F.col(p) - F.col(f"centre.{p}")), 0.5).alias(f"s{i}") for i, p in enumerate(PARTS)]
-    spread = vectors.join(start, "group").groupBy("group").agg(F.first("n").alias("n"), F.first("centre").alias("centre"), *spreads)
+    spread = _join_group(vectors, start).groupBy("group").agg(F.first("n").alias("n"), F.first("centre").alias("centre"), *spreads)
     diagonal = {f"c{i}{j}": F.pow(1.4826 * F.col(f"s{i}"), 2) if i == j else F.lit(0.0)
                 for i in range(len(PARTS)) for j in range(i + 1)}
     estimates = shared_table(_with_factor(spread.withColumns(diagonal)), "estimates")
     parts = list(PARTS)
     for _ in range(CONCENTRATION_STEPS):
-        placed = vectors.join(estimates, "group").select("group", "n", *parts, _squared_distance().alias("distance"))
+        placed = _join_group(vectors, estimates).select("group", "slot", "n", *parts, _squared_distance().alias("distance"))
         limits = shared_table(placed.groupBy("group").agg(F.percentile_approx("distance", NEAREST_SHARE).alias("limit")), "limits")
-        nearest = placed.join(limits, "group").where(F.col("distance") <= F.col("limit"))
+        nearest = _join_group(placed, limits).where(F.col("distance") <= F.col("limit"))
         moments = {f"c{i}{j}": CONSISTENCY * F.covar_pop(parts[i], parts[j]) for i in range(len(parts)) for j in range(i + 1)}
         means = [F.avg(p).alias(f"mean_{p}") for p in parts]
         again = (nearest.groupBy("group").agg(F.first("n").alias("n"), *means, *[c.alias(k) for k, c in moments.items()])
@@ -140,15 +147,15 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     counts = shared_table(text_statistics(docs, id_col, text_col, lang_col, source_col), "text_statistics")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     rows = (counts.withColumns({"base_failed": failed, **_vector()})
-            .withColumn("group", F.to_json(F.struct("lang", "source"))))
+            .withColumns({"group": F.to_json(F.struct("lang", "source")),
+                          "slot": F.pmod(F.xxhash64("id", "key"), F.lit(SLOTS)).cast("int")}))
     passed = rows.where(~F.col("base_failed"))
     everyone = F.lit("all")
-    vectors = passed.select(F.explode(F.array("group", everyone)).alias("group"), *PARTS)
+    vectors = passed.select(F.explode(F.array("group", everyone)).alias("group"), "slot", *PARTS)
     estimates = usual_vectors(vectors)
     own = estimates.where((F.col("n") >= MIN_GROUP) & (F.col("group") != everyone))
     general = estimates.where(F.col("group") == everyone).select(F.struct("centre", "factor")).scalar()
-    judged = (rows.join(own.select(F.col("group").alias("_group"), F.struct("centre", "factor").alias("own")),
-                        F.col("group") == F.col("_group"), "left")
+    judged = (_join_group(rows, own.select("group", F.struct("centre", "factor").alias("own")), "left")
               .withColumn("used", F.coalesce("own", general))
               .withColumns({"centre": F.col("used.centre"), "factor": F.col("used.factor")})
               .withColumn("distance", F.sqrt(_squared_distance())))
