@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions import hundredths, mean_from_hundredths
@@ -74,3 +74,34 @@ def distinct_start_stations_approx(clean: DataFrame, rsd: float = 0.01) -> DataF
     return (clean.groupBy(*_month_keys())
             .agg(F.approx_count_distinct("start_station_id", rsd).cast("long").alias("stations"),
                  F.count(F.lit(1)).alias("rides")))
+
+
+def bikes_in_use_peak(clean: DataFrame) -> DataFrame:
+    """Per day: the most rides under way at one instant, and the earliest instant with that many.
+
+    A ride is under way from its start (inclusive) to its end (exclusive);
+    rides that do not end after they start are left out.  Starts and ends are
+    running sums within each hour; an hour's peak then only needs the rides
+    carried into it, a running sum over one row per hour of the calendar.
+    """
+    event = lambda at, change: F.struct(F.col(at).alias("at"), F.lit(change).alias("change"))
+    last_day = F.to_date(F.timestamp_add("MICROSECOND", F.lit(-1), F.col("ended_at")))
+    first_day = F.to_date("started_at")
+    # A midnight during a ride changes nothing, but gives its day an instant to look at.
+    midnights = F.when(last_day > first_day, F.transform(
+        F.sequence(F.date_add(first_day, 1), last_day),
+        lambda day: F.struct(day.cast("timestamp_ntz").alias("at"), F.lit(0).alias("change"))))
+    both = F.array(event("started_at", 1), event("ended_at", -1))
+    events = clean.where(F.col("ended_at") > F.col("started_at")).select(
+        F.inline(F.concat(both, F.coalesce(midnights, F.slice(both, 1, 0)))))
+    hour = [F.to_date("at").alias("day"), F.hour("at").alias("hour")]
+    changes = events.groupBy(*hour, "at").agg(F.sum("change").alias("change"))
+    within = Window.partitionBy("day", "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hours = (changes.withColumn("level", F.sum("change").over(within)).groupBy("day", "hour")
+             .agg(F.sum("change").alias("change"), F.min(F.struct((-F.col("level")).alias("below"), "at")).alias("top")))
+    earlier = Window.orderBy("day", "hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.sum("change").over(earlier), F.lit(0))
+    return (hours.select("day", F.struct((F.col("top.below") - carried).alias("below"), F.col("top.at").alias("at")).alias("top"))
+            .groupBy("day").agg(F.min("top").alias("top"))
+            .select("day", (-F.col("top.below")).alias("peak"), F.col("top.at").alias("peak_at"))
+            .where(F.col("peak") > 0))

@@ -55,6 +55,9 @@ DEPENDS_ON = {
     "hourly_weather_as_of": ["history_hourly_weather"],
     "monthly_weather_summary": ["hourly_weather"],
     "history_trips": ["flagged_rides"],
+    "bikes_in_use_peak": ["clean_trips"],
+    "station_longest_idle": ["clean_trips"],
+    "rain_effect_on_rides": ["clean_trips", "hourly_weather"],
 }
 
 # Statements that are building blocks of others, not results of a job of their own.

@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions import hundredths, mean_from_hundredths
+from spokewise.functions.times import micros_between
+from spokewise.session import scratch_path
+
+# Steps of the flow scores between two written tables.
+STEPS_PER_JOB = 4
 
 
 def station_observations(clean: DataFrame) -> DataFrame:
@@ -155,3 +160,74 @@ def station_daily_balance_rolling(clean: DataFrame, days: int = 7) -> DataFrame:
             .where(F.col("departures").isNotNull())
             .select("station_id", "day", "departures", "arrivals",
                     (F.col("arrivals") - F.col("departures")).alias("net"), f"net_{days}d"))
+
+
+def station_longest_idle(clean: DataFrame) -> DataFrame:
+    """Per station used at two instants or more: its longest time without a use, and its mean gap.
+
+    A ride uses its start station when it starts and its end station when it
+    ends.  Gaps are found within each station and day, then between its days,
+    so a busy dock is spread over its days.
+    """
+    def gap(start: F.Column, end: F.Column) -> F.Column:
+        return F.when(end.isNotNull(), F.struct((-micros_between(start, end)).alias("below"), start.alias("idle_from"),
+                                                end.alias("idle_until")))
+
+    uses = station_observations(clean).select("station_id", F.to_date("ts").alias("day"), "ts").distinct()
+    following = F.lead("ts").over(Window.partitionBy("station_id", "day").orderBy("ts"))
+    days = (uses.withColumn("gap", gap(F.col("ts"), following)).groupBy("station_id", "day")
+            .agg(F.count(F.lit(1)).alias("uses"), F.min("ts").alias("first"), F.max("ts").alias("last"), F.min("gap").alias("gap")))
+    next_day = F.lead("first").over(Window.partitionBy("station_id").orderBy("day"))
+    totals = (days.withColumn("overnight", gap(F.col("last"), next_day)).groupBy("station_id")
+              .agg(F.sum("uses").alias("uses"), micros_between(F.min("first"), F.max("last")).alias("span"),
+                   F.least(F.min("gap"), F.min("overnight")).alias("longest")))
+    per_hour = F.lit(3_600_000_000.0)
+    return totals.where(F.col("uses") > 1).select(
+        "station_id", "longest.idle_from", "longest.idle_until", (-F.col("longest.below") / per_hour).alias("idle_hours"),
+        (F.col("span") / (F.col("uses") - 1) / per_hour).alias("mean_gap_hours"))
+
+
+def station_flow_importance(clean: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+    """Each station's share of a rider who keeps following the rides, and now and then starts anywhere.
+
+    With probability ``damping`` the rider takes one of the rides that start
+    at the station; otherwise, or if none starts there, any station is next.
+    Scores start at the arrivals and are refined, several steps per job, until
+    what later steps could still add is below ``tolerance`` of every score.
+    Rides are counted per station pair once; steps read only those counts.
+    """
+    spark = clean.sparkSession
+    path = scratch_path(spark, "station_flow_importance")
+    start, end = F.col("start_station_id"), F.col("end_station_id")
+    # Every station also gets a pair with itself without rides, so that none drops out of a step.
+    pair = lambda a, b, n: F.struct(a.alias("a"), b.alias("b"), F.lit(n).alias("rides"))
+    pairs = (clean.select(F.inline(F.array(pair(start, end, 1), pair(start, start, 0), pair(end, end, 0))))
+             .groupBy("a", "b").agg(F.sum("rides").alias("rides")))
+    pairs.write.parquet(f"{path}/pairs")
+    pairs = spark.read.parquet(f"{path}/pairs")
+    starts = pairs.groupBy("a").agg(F.sum("rides").alias("starts"))
+    (pairs.join(starts, "a").select("a", "b", F.coalesce(F.try_divide("rides", "starts"), F.lit(0.0)).alias("share"))
+     .write.parquet(f"{path}/shares"))
+    shares = spark.read.parquet(f"{path}/shares")
+
+    # Where no ride starts, any station is next, as after a fresh start: both add the same to every
+    # station, so that part is set to 1 and the scores are scaled to add up to 1 at the end.
+    arrivals = pairs.groupBy(F.col("b").alias("station_id")).agg(F.sum("rides").alias("rides"))
+    total = arrivals.select(F.struct(F.sum("rides").alias("rides"), F.count(F.lit(1)).alias("stations"))).scalar()
+    scores = arrivals.select("station_id", (1 + damping / (1 - damping) * total["stations"] * F.col("rides")
+                                            / F.greatest(total["rides"], F.lit(1))).alias("score"))
+    job = 0
+    while True:
+        for _ in range(STEPS_PER_JOB):
+            moved = shares.join(scores.select(F.col("station_id").alias("a"), "score"), "a")
+            step = moved.groupBy(F.col("b").alias("station_id")).agg((1 + damping * F.sum(F.col("share") * F.col("score"))).alias("score"))
+            before, scores = scores, step
+        scores.join(before.withColumnRenamed("score", "before"), "station_id").write.parquet(f"{path}/scores-{job}")
+        scores = spark.read.parquet(f"{path}/scores-{job}")
+        change = scores.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0] or 0.0
+        scores = scores.select("station_id", "score")
+        # Each further step changes the scores by at most ``damping`` times the last change; no score is below 1.
+        if change * damping / (1 - damping) <= tolerance:
+            break
+        job += 1
+    return scores.select("station_id", (F.col("score") / scores.select(F.sum("score")).scalar()).alias("importance"))

@@ -48,6 +48,32 @@ def rides_vs_hourly_weather(clean: DataFrame, hourly: DataFrame, site: Column |
         "ride_hour", "rides", "temp", "humidity", "rain")
 
 
+def rain_effect_on_rides(clean: DataFrame, hourly: DataFrame, site: Column | str | None = None,
+                         offset_hours: int = 0) -> DataFrame:
+    """Per hour of the day: mean rides in dry and in rainy hours at a site, and the relative change.
+
+    Hours with weather but no ride count as 0 rides, from the first to the
+    last hour with any ride.  The site defaults to the smallest location_id.
+    """
+    if site is None:
+        site = hourly.select(F.min("location_id")).scalar()
+    s = F.lit(site) if isinstance(site, str) else site
+    counts = hourly_ride_counts(clean)
+    span = counts.select(F.struct(F.min("ride_hour").alias("first"), F.max("ride_hour").alias("last"))).scalar()
+    weather = hourly.where(F.col("location_id") == s).select(
+        F.timestamp_add("HOUR", F.lit(offset_hours), F.col("date")).alias("ride_hour"), (F.col("rain") > 0).alias("rainy"))
+    hours = weather.join(counts, "ride_hour", "left").withColumn("rides", F.coalesce("rides", F.lit(0)))
+    # Hours outside the span are left out while counting: the optimizer would push a filter on them into the
+    # expansion of the replies, where it fails.
+    inside = F.col("ride_hour").between(span["first"], span["last"])
+    dry, rainy = inside & ~F.col("rainy"), inside & F.col("rainy")
+    return (hours.groupBy(F.hour("ride_hour").alias("hour"))
+            .agg(F.count_if(dry).alias("dry_hours"), F.count_if(rainy).alias("rainy_hours"),
+                 F.avg(F.when(dry, F.col("rides"))).alias("dry_mean"), F.avg(F.when(rainy, F.col("rides"))).alias("rainy_mean"))
+            .where(F.col("dry_hours") + F.col("rainy_hours") > 0)
+            .withColumn("change", F.try_divide("rainy_mean", "dry_mean") - 1))
+
+
 def reading_intervals(readings: DataFrame) -> DataFrame:
     """Each reading's validity [date, next date), split into the hour buckets it covers.
 

@@ -397,3 +397,29 @@ def station_daily_balance_rolling(spark: SparkSession, data_dir: str) -> DataFra
 def monthly_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours, temperature range and mean, rain total and rainy hours per location and month."""
     return hourly.monthly_weather_summary(hourly.hourly_weather(_payloads(spark, data_dir)))
+
+
+def bikes_in_use_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's largest number of bikes out at the same time, to size the fleet."""
+    return rides.bikes_in_use_peak(_clean(spark, data_dir))
+
+
+def station_longest_idle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's longest time without a ride next to its usual gap, to spot closed docks."""
+    return stations.station_longest_idle(_clean(spark, data_dir))
+
+
+def station_flow_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations by how central they are in the flow of rides."""
+    return stations.station_flow_importance(_clean(spark, data_dir))
+
+
+def rain_effect_on_rides(spark: SparkSession, data_dir: str, site: str | None = None, offset_hours: int = 0) -> DataFrame:
+    """How much rain changes ridership at each hour of the day."""
+    return weather_rides.rain_effect_on_rides(_clean(spark, data_dir), hourly.hourly_weather(_payloads(spark, data_dir)),
+                                              site, offset_hours)
+
+
+def trip_export_plan(spark: SparkSession, data_dir: str, first_month: str = "202110", last_month: str = "202410") -> DataFrame:
+    """Every monthly export of a month range with its address, and whether it still has to be fetched."""
+    return archives.trip_export_plan(read_table(spark, data_dir, "trip_archives"), first_month, last_month)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spokewise import queries
 from spokewise.operators.scd2 import InvalidImage, empty_history, scd2_merge
 from spokewise.plans import current, rides, stations, weather_rides
+from spokewise.sources import archives
 
 TRIP = ("started_at timestamp_ntz, ended_at timestamp_ntz, start_station_id string, end_station_id string, "
         "start_station_name string, end_station_name string, start_lat double, start_lng double, end_lat double, "
@@ -119,3 +120,54 @@ def test_jobs_continue_the_state_they_are_given(spark, data_root, tmp_path):
     for _ in range(2):
         queries.refresh_analytics(spark, small, refresh)
     assert spark.read.parquet(f"{refresh}/history/trips/_commits").count() == 2
+
+
+def test_peak_counts_rides_from_earlier_days_and_not_the_ending_one(spark):
+    trips = spark.createDataFrame([
+        _trip("2024-03-01 23:00:00", "2024-03-04 00:00:00"), _trip("2024-03-01 23:30:00", "2024-03-02 08:00:00"),
+        _trip("2024-03-02 08:00:00", "2024-03-02 09:00:00"), _trip("2024-03-05 09:00:00", "2024-03-05 09:00:00"),
+    ], TRIP)
+    assert _rows(rides.bikes_in_use_peak(trips), "day", "peak", "peak_at") == [
+        (dt.date(2024, 3, 1), 2, _at("2024-03-01 23:30:00")), (dt.date(2024, 3, 2), 2, _at("2024-03-02 00:00:00")),
+        (dt.date(2024, 3, 3), 1, _at("2024-03-03 00:00:00"))]
+
+
+def test_longest_idle_time_takes_the_earliest_of_equal_gaps(spark, clean):
+    got = _rows(stations.station_longest_idle(clean), "station_id", "idle_from", "idle_until", "idle_hours")
+    assert got == [("A", _at("2024-03-02 09:00:00"), _at("2024-03-05 09:30:00"), 72.5),
+                   ("B", _at("2024-03-02 09:30:00"), _at("2024-03-05 09:00:00"), 71.5)]
+    even = spark.createDataFrame([_trip(f"2024-03-0{d} 12:00:00", f"2024-03-0{d} 12:00:00", b="A") for d in (1, 2, 3)]
+                                 + [_trip("2024-03-01 12:00:00", "2024-03-01 12:10:00", a="A", b="once")], TRIP)
+    assert _rows(stations.station_longest_idle(even), "station_id", "idle_from", "idle_hours", "mean_gap_hours") == [
+        ("A", _at("2024-03-01 12:00:00"), 24.0, 24.0)]
+
+
+def test_flow_importance_solves_its_equation(spark):
+    flows = {("A", "B"): 3, ("A", "A"): 1, ("B", "A"): 2, ("B", "C"): 2, ("D", "C"): 1}  # no ride starts at C, none ends at D
+    trips = [_trip("2024-03-01 12:00:00", "2024-03-01 12:05:00", a=a, b=b) for (a, b), n in flows.items() for _ in range(n)]
+    got = dict(_rows(stations.station_flow_importance(spark.createDataFrame(trips, TRIP)), "station_id", "importance"))
+    starts = {a: sum(n for (x, _), n in flows.items() if x == a) for a in "ABCD"}
+    want = dict.fromkeys("ABCD", 0.25)
+    for _ in range(200):
+        share = lambda a, b: flows.get((a, b), 0) / starts[a] if starts[a] else 0.25
+        want = {b: 0.15 / 4 + 0.85 * sum(want[a] * share(a, b) for a in "ABCD") for b in "ABCD"}
+    assert got == pytest.approx(want, rel=1e-3)
+    assert sum(got.values()) == pytest.approx(1)
+
+
+def test_rain_effect_counts_hours_without_rides(spark, clean):
+    weather = [("L", _at(f"2024-03-0{d} 09:00:00"), rain) for d, rain in ((1, 1.0), (2, 0.0), (3, 0.0), (4, 0.5), (5, 0.2), (6, 0.0))]
+    df = spark.createDataFrame(weather + [("M", _at("2024-03-02 08:00:00"), 0.0)], "location_id string, date timestamp_ntz, rain double")
+    got = _rows(weather_rides.rain_effect_on_rides(clean, df), "hour", "dry_hours", "rainy_hours", "dry_mean", "rainy_mean", "change")
+    assert got == [(9, 2, 2, 0.5, 0.5, 0.0)]
+
+
+def test_export_plan_keeps_a_used_month_done_after_a_failed_retry(spark, data_root):
+    landed = spark.read.parquet(f"{data_root}/sf0.001/trip_archives.parquet").where("month = '202201'")
+    retry = landed.withColumns({"archive_id": F.lit(99).cast("long"), "http_status": F.lit(404), "content": F.lit(None).cast("binary"),
+                                "fetched_at": F.lit("2030-01-01 00:00:00").cast("timestamp_ntz")})
+    plan = archives.trip_export_plan(landed.union(retry), "202201", "202207")
+    got = _rows(plan, "month", "fetches", "last_outcome", "pending")
+    assert got[0] == ("202201", 2, "http_error", False)
+    assert got[1:] == [(f"20220{m}", 0, None, True) for m in range(2, 8)]
+    assert plan.where("month = '202207'").first()["url"] == "https://trip-archive.example.net/zr00/ZR00-202207-bikshare-tripdata.csv.zip"
