@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import epoch_seconds_to_ntz
 from spokewise.plans import (
-    analytics, current, demand_model, history, hourly, marts, rides, stations, trips, weather_rides,
+    analytics, current, demand_model, history, hourly, marts, nightly, rides, stations, trips, weather_rides,
 )
 from spokewise.schemas import (
     CLEAN_TRIP_COLUMNS, CLEAN_TRIP_SCHEMA, COMFORT_SUMMARY_COLUMNS, HOURLY_WEATHER_SCHEMA, TRIP_COLUMNS,
@@ -423,3 +423,10 @@ def rain_effect_on_rides(spark: SparkSession, data_dir: str, site: str | None =
 def trip_export_plan(spark: SparkSession, data_dir: str, first_month: str = "202110", last_month: str = "202410") -> DataFrame:
     """Every monthly export of a month range with its address, and whether it still has to be fetched."""
     return archives.trip_export_plan(read_table(spark, data_dir, "trip_archives"), first_month, last_month)
+
+
+def nightly_history_load(spark: SparkSession, data_dir: str, first_month: str = "202110", last_month: str = "202410",
+                         state_dir: str | None = None) -> DataFrame:
+    """Trips and hourly weather of a month range loaded into their tables; one row per table."""
+    return nightly.nightly_history_load(read_table(spark, data_dir, "trip_archives"), _payloads(spark, data_dir),
+                                        state_dir or scratch_path(spark, "nightly_tables"), first_month, last_month)

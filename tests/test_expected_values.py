@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokewise import queries
 from spokewise.operators.scd2 import InvalidImage, empty_history, scd2_merge
-from spokewise.plans import current, rides, stations, weather_rides
+from spokewise.plans import current, rides, stations, trips, weather_rides
 from spokewise.sources import archives
 
 TRIP = ("started_at timestamp_ntz, ended_at timestamp_ntz, start_station_id string, end_station_id string, "
@@ -171,3 +171,17 @@ def test_export_plan_keeps_a_used_month_done_after_a_failed_retry(spark, data_ro
     assert got[0] == ("202201", 2, "http_error", False)
     assert got[1:] == [(f"20220{m}", 0, None, True) for m in range(2, 8)]
     assert plan.where("month = '202207'").first()["url"] == "https://trip-archive.example.net/zr00/ZR00-202207-bikshare-tripdata.csv.zip"
+
+
+def test_nightly_load_takes_its_months_and_keeps_older_tables(spark, data_root, tmp_path):
+    small, state = f"{data_root}/sf0.001", str(tmp_path / "tables")
+    load = lambda first, last: {r["table_name"]: r for r in queries.nightly_history_load(spark, small, first, last, state).collect()}
+    got = load("202201", "202202")
+    extracted = queries.ingest_trip_archives(spark, small).where("source_month in ('202201', '202202')")
+    assert got["trips"]["rows_read"] == extracted.count()
+    assert got["trips"]["rows_loaded"] == trips.clean_trips(extracted).count() > 0
+    hours = [r["date"] for r in queries.hourly_weather(spark, small).select("date").collect() if (r["date"].year, r["date"].month) in ((2022, 1), (2022, 2))]
+    assert (got["hourly_weather"]["rows_loaded"], got["hourly_weather"]["first_time"]) == (len(hours), min(hours))
+    none = load("199001", "199002")
+    assert [tuple(none[t])[1:] for t in ("trips", "hourly_weather")] == [(0, 0, None, None)] * 2
+    assert spark.read.parquet(f"{state}/trips/_commits").count() == 2
