@@ -113,7 +113,8 @@ def load_clean_trips(rides: DataFrame, target: str, quarantine: str | None = Non
                               "started_ts", "ended_ts")
     clean = clean_projection(keep_unique_keys(complete, ["ride_id"])).select(*CLEAN_TRIP_COLUMNS)
     clean = clean.observe(unique_obs, F.count(F.lit(1)).alias("rows"))
-    (clean.sortWithinPartitions("start_year", "start_month")
+    # Few files per month, yet no task takes a large month whole.
+    (clean.hint("rebalance", "start_year", "start_month")
      .write.partitionBy("start_year", "start_month").parquet(target))
     if quarantine:
         malformed_time_values(rides).write.parquet(quarantine)

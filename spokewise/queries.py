@@ -1,6 +1,6 @@
 """Ready-to-run jobs: each function takes a SparkSession and the folder holding the raw
 tables (``rides``, ``trip_archives``, ``weather_sites``, ``hourly_payloads``,
-``current_polls``, one ``NAME.parquet`` each) and returns a lazy DataFrame.
+``current_polls``, one ``NAME.parquet`` each) and returns a DataFrame.
 
 Jobs that must write tables (histories, streams, CSV round trips, the
 analytics refresh) write under the session's shared checkpoint folder.
@@ -42,11 +42,27 @@ def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "current_polls")
 
 
+def _comfort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.comfort_summary(current.current_weather_upsert(_polls(spark, data_dir)))
+
+
+def _read_back(like: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``, with the columns of ``like`` in its order."""
+    return like.sparkSession.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
+def _record_counts(spark: SparkSession, counts: dict[str, int], path: str) -> None:
+    spark.createDataFrame(list(counts.items()), "stage string, rows long").coalesce(1).write.parquet(path)
+
+
 # --- trips -----------------------------------------------------------------
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extracted trip rows to the clean trip table."""
-    return _clean(spark, data_dir)
+    """Extracted trip rows loaded into the clean trip table; malformed times and row counts are kept beside it."""
+    root = scratch_path(spark, "clean_trips")
+    counts = trips.load_clean_trips(_rides(spark, data_dir), f"{root}/table", quarantine=f"{root}/malformed_times")
+    _record_counts(spark, counts, f"{root}/counts")
+    return _read_back(_clean(spark, data_dir), f"{root}/table")
 
 
 def parse_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +101,11 @@ def trip_duration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_ride_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly ridership mart."""
-    return marts.monthly_ride_summary(_clean(spark, data_dir))
+    """Monthly ridership mart, loaded and checked for missing years and months."""
+    path = scratch_path(spark, "monthly_ride_summary")
+    clean = _clean(spark, data_dir)
+    marts.load_monthly_ride_summary(clean, path)
+    return _read_back(marts.monthly_ride_summary(clean), path).orderBy("year", "month")
 
 
 def monthly_ride_summary_capped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,8 +193,12 @@ def invalid_hourly_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly weather table: newest reply per hour, complete rows, daily range."""
-    return hourly.hourly_weather(_payloads(spark, data_dir))
+    """The hourly weather table, loaded; invalid replies and row counts are kept beside it."""
+    root = scratch_path(spark, "hourly_weather")
+    payloads = _payloads(spark, data_dir)
+    counts = hourly.load_hourly_weather(payloads, f"{root}/table", quarantine=f"{root}/invalid_replies")
+    _record_counts(spark, counts, f"{root}/counts")
+    return _read_back(hourly.hourly_weather(payloads), f"{root}/table")
 
 
 def hourly_weather_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,8 +229,11 @@ def parse_current_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current-weather table: last-arriving reply per location and reading time."""
-    return current.current_weather_upsert(_polls(spark, data_dir))
+    """Current-weather table, loaded: last-arriving reply per location and time; invalid replies are kept beside it."""
+    root = scratch_path(spark, "current_weather")
+    polls = _polls(spark, data_dir)
+    current.load_current_weather(polls, f"{root}/table", quarantine=f"{root}/invalid_replies")
+    return _read_back(current.current_weather_upsert(polls), f"{root}/table")
 
 
 def current_weather_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,13 +242,15 @@ def current_weather_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comfort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every current reading with its comfort class."""
-    return marts.comfort_summary(current.current_weather_upsert(_polls(spark, data_dir)))
+    """Every current reading with its comfort class, loaded and checked for missing dates and classes."""
+    path = scratch_path(spark, "comfort_summary")
+    marts.load_comfort_summary(current.current_weather_upsert(_polls(spark, data_dir)), path)
+    return _read_back(_comfort(spark, data_dir), path)
 
 
 def comfort_class_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per location, local day and comfort class."""
-    return current.comfort_class_daily_counts(comfort_summary(spark, data_dir))
+    return current.comfort_class_daily_counts(_comfort(spark, data_dir))
 
 
 def current_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,7 +270,7 @@ def current_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_not_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four not-null checks of the two marts."""
     monthly = marts.monthly_ride_summary(_clean(spark, data_dir))
-    comfort = comfort_summary(spark, data_dir)
+    comfort = _comfort(spark, data_dir)
     return analytics.mart_not_null_checks(monthly, comfort)
 
 
@@ -253,8 +281,10 @@ def unique_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 history of the clean trip table, one run per export month."""
-    return history.history_trips(_rides(spark, data_dir))
+    """Type-2 history of the clean trip table, one run per export month, written as a table."""
+    versions, path = history.history_trips(_rides(spark, data_dir)), scratch_path(spark, "history_trips")
+    versions.write.parquet(path)
+    return _read_back(versions, path)
 
 
 def history_current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,7 +404,7 @@ def rides_vs_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def rides_by_comfort_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides per comfort class of the first site's reading in force at each start."""
     site = weather_rides.first_site(read_table(spark, data_dir, "weather_sites"))
-    return weather_rides.rides_by_comfort_class(_clean(spark, data_dir), comfort_summary(spark, data_dir), site)
+    return weather_rides.rides_by_comfort_class(_clean(spark, data_dir), _comfort(spark, data_dir), site)
 
 
 def current_vs_archive_drift(spark: SparkSession, data_dir: str) -> DataFrame:

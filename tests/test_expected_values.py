@@ -185,3 +185,16 @@ def test_nightly_load_takes_its_months_and_keeps_older_tables(spark, data_root,
     none = load("199001", "199002")
     assert [tuple(none[t])[1:] for t in ("trips", "hourly_weather")] == [(0, 0, None, None)] * 2
     assert spark.read.parquet(f"{state}/trips/_commits").count() == 2
+
+
+def test_loading_jobs_keep_quarantine_and_counts_beside_the_table(spark, sf, monkeypatch, tmp_path):
+    monkeypatch.setattr(queries, "scratch_path", lambda _, name: str(tmp_path / name))
+    times = queries.parse_trip_times(spark, sf)
+    malformed = sum(times.where(F.col(f"{c}_status") == "malformed").count() for c in ("started", "ended"))
+    invalid = queries.invalid_hourly_payloads(spark, sf).count()
+    for job, rejected, rows, last_stage in (("clean_trips", "malformed_times", malformed, "unique"),
+                                            ("hourly_weather", "invalid_replies", invalid, "complete")):
+        loaded = getattr(queries, job)(spark, sf).count()
+        counts = dict(_rows(spark.read.parquet(str(tmp_path / job / "counts")), "stage", "rows"))
+        assert counts[last_stage] == loaded == min(counts.values()) > 0
+        assert spark.read.parquet(str(tmp_path / job / rejected)).count() == rows
