@@ -30,11 +30,11 @@ def parse_current_replies(polls: DataFrame, extra_columns: tuple[str, ...] = ())
     """
     # Wrapped in an object with a last field, a body followed by other text is a syntax error.
     whole = F.from_json(F.concat(F.lit('{"reply":'), F.col("body"), F.lit(',"end":1}')), _WHOLE_REPLY)
-    reply = F.when(whole["end"] == 1, whole["reply"]["current"])
     # The parse runs inside a generator, so filters on its fields stay above it and each
     # body is parsed once, instead of being inlined into every pushed-down predicate.
     parsed = polls.select("poll_id", "location_id", "received_at", *extra_columns,
-                          F.inline(F.array(F.struct(reply.alias("_c")))))
+                          F.inline(F.array(F.struct(whole.alias("_whole")))))
+    parsed = parsed.withColumn("_c", F.when(F.col("_whole.end") == 1, F.col("_whole.reply.current")))
     parsed = parsed.withColumn("_date", parse_reading_ts(F.col("_c.last_updated")))
     valid = F.col("_date").isNotNull()
 
