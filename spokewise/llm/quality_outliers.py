@@ -6,8 +6,13 @@ scales, then form a vector.  For each language and source, the
 minimum-covariance-determinant estimate describes the usual vectors without
 being drawn towards odd ones: from robust medians and spreads, repeated
 concentration steps re-estimate mean and covariance from the three quarters
-of the documents nearest to the last estimate, which never raises the
-determinant.  Documents at a large Mahalanobis distance are rejected.
+of the documents nearest to the last estimate.  Documents at a large
+Mahalanobis distance are rejected.
+
+Every language and source has its own centre, however few its documents, so
+one that is unlike the others keeps its usual documents.  Few documents say
+little about a covariance, so each group's is a weighted mean of its own and
+of the one pooled within all groups; the own part grows with the group.
 """
 
 from __future__ import annotations
@@ -30,8 +35,8 @@ NEAREST_SHARE = 0.75
 CONSISTENCY = 1.487
 CONCENTRATION_STEPS = 3
 MAX_DISTANCE = 4.5
-# A language and source with fewer documents is judged by the estimate over all documents.
-MIN_GROUP = 200
+# The pooled covariance counts as much as this many documents of the group.
+POOLED_WEIGHT = 50
 # One group may hold most documents, so each group is joined in this many slots.
 SLOTS = 64
 
@@ -105,7 +110,17 @@ def _with_factor(estimates: DataFrame) -> DataFrame:
                 rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
             estimates = estimates.withColumn(f"l{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"l{j}{j}"))
     names = [f"l{i}{j}" for i in range(len(PARTS)) for j in range(i + 1)]
-    return estimates.select("group", "n", "centre", F.struct(*names).alias("factor"))
+    return estimates.select("group", "centre", F.struct(*names).alias("factor"))
+
+
+def _shrunk(estimates: DataFrame) -> DataFrame:
+    """Draw the covariances ``c00``, ``c10``, ... of groups of ``n`` towards the one pooled within groups."""
+    names = [f"c{i}{j}" for i in range(len(PARTS)) for j in range(i + 1)]
+    freedom = F.col("n") - 1
+    own = {c: freedom * F.coalesce(F.col(c), F.lit(0.0)) for c in names}
+    pooled = estimates.agg(*[(F.sum(own[c]) / F.greatest(F.sum(freedom), F.lit(1))).alias(f"pooled_{c}") for c in names])
+    return estimates.crossJoin(F.broadcast(pooled)).withColumns(
+        {c: (own[c] + POOLED_WEIGHT * F.col(f"pooled_{c}")) / (freedom + POOLED_WEIGHT) for c in names})
 
 
 def _join_group(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
@@ -114,24 +129,25 @@ def _join_group(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataF
 
 
 def usual_vectors(vectors: DataFrame) -> DataFrame:
-    """Minimum-covariance-determinant estimates (group, n, centre, factor); ``vectors`` has group, slot and the parts."""
+    """Minimum-covariance-determinant estimates (group, centre, factor); ``vectors`` has group, slot and the parts."""
     medians = F.struct(*[F.percentile_approx(p, 0.5).alias(p) for p in PARTS]).alias("centre")
-    start = shared_table(vectors.groupBy("group").agg(F.count("*").alias("n"), medians), "medians")
+    start = shared_table(vectors.groupBy("group").agg(medians), "medians")
     spreads = [F.percentile_approx(F.abs(F.col(p) - F.col(f"centre.{p}")), 0.5).alias(f"s{i}") for i, p in enumerate(PARTS)]
-    spread = _join_group(vectors, start).groupBy("group").agg(F.first("n").alias("n"), F.first("centre").alias("centre"), *spreads)
+    spread = _join_group(vectors, start).groupBy("group").agg(F.count("*").alias("n"), F.first("centre").alias("centre"), *spreads)
     diagonal = {f"c{i}{j}": F.pow(1.4826 * F.col(f"s{i}"), 2) if i == j else F.lit(0.0)
                 for i in range(len(PARTS)) for j in range(i + 1)}
-    estimates = shared_table(_with_factor(spread.withColumns(diagonal)), "estimates")
+    estimates = shared_table(_with_factor(_shrunk(shared_table(spread.withColumns(diagonal), "spreads"))), "estimates")
     parts = list(PARTS)
+    # Three quarters of two or three documents, rounded up, would be all of them, the odd one too.
+    limit = F.when(F.count("*") < 4, F.percentile_approx("distance", 0.5)).otherwise(F.percentile_approx("distance", NEAREST_SHARE))
     for _ in range(CONCENTRATION_STEPS):
-        placed = _join_group(vectors, estimates).select("group", "slot", "n", *parts, _squared_distance().alias("distance"))
-        limits = shared_table(placed.groupBy("group").agg(F.percentile_approx("distance", NEAREST_SHARE).alias("limit")), "limits")
+        placed = _join_group(vectors, estimates).select("group", "slot", *parts, _squared_distance().alias("distance"))
+        limits = shared_table(placed.groupBy("group").agg(limit.alias("limit")), "limits")
         nearest = _join_group(placed, limits).where(F.col("distance") <= F.col("limit"))
-        moments = {f"c{i}{j}": CONSISTENCY * F.covar_pop(parts[i], parts[j]) for i in range(len(parts)) for j in range(i + 1)}
-        means = [F.avg(p).alias(f"mean_{p}") for p in parts]
-        again = (nearest.groupBy("group").agg(F.first("n").alias("n"), *means, *[c.alias(k) for k, c in moments.items()])
-                 .withColumn("centre", F.struct(*[F.col(f"mean_{p}").alias(p) for p in parts])))
-        estimates = shared_table(_with_factor(again), "estimates")
+        moments = {f"c{i}{j}": CONSISTENCY * F.covar_samp(parts[i], parts[j]) for i in range(len(parts)) for j in range(i + 1)}
+        means = F.struct(*[F.avg(p).alias(p) for p in parts]).alias("centre")
+        again = nearest.groupBy("group").agg(F.count("*").alias("n"), means, *[c.alias(k) for k, c in moments.items()])
+        estimates = shared_table(_with_factor(_shrunk(shared_table(again, "spreads"))), "estimates")
     return estimates
 
 
@@ -140,9 +156,9 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Statistics and verdict per document: id, key (of its text), the counts, base_failed, distance and kept.
 
     NULL and blank texts have no words and fail the fixed rules.  Only
-    documents that pass those enter the estimates.  NULL languages and
-    sources form groups of their own.  Repeated rows each come back, judged
-    alike.
+    documents that pass those enter the estimates; where none of a language
+    and source does, distance is NULL.  NULL languages and sources form
+    groups of their own.  Repeated rows each come back, judged alike.
     """
     counts = shared_table(text_statistics(docs, id_col, text_col, lang_col, source_col), "text_statistics")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
@@ -150,15 +166,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             .withColumns({"group": F.to_json(F.struct("lang", "source")),
                           "slot": F.pmod(F.xxhash64("id", "key"), F.lit(SLOTS)).cast("int")}))
     passed = rows.where(~F.col("base_failed"))
-    everyone = F.lit("all")
-    vectors = passed.select(F.explode(F.array("group", everyone)).alias("group"), "slot", *PARTS)
-    estimates = usual_vectors(vectors)
-    own = estimates.where((F.col("n") >= MIN_GROUP) & (F.col("group") != everyone))
-    general = estimates.where(F.col("group") == everyone).select(F.struct("centre", "factor")).scalar()
-    judged = (_join_group(rows, own.select("group", F.struct("centre", "factor").alias("own")), "left")
-              .withColumn("used", F.coalesce("own", general))
-              .withColumns({"centre": F.col("used.centre"), "factor": F.col("used.factor")})
-              .withColumn("distance", F.sqrt(_squared_distance())))
+    estimates = usual_vectors(passed.select("group", "slot", *PARTS))
+    judged = _join_group(rows, estimates, "left").withColumn("distance", F.sqrt(_squared_distance()))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= max_distance)
     return judged.select("id", "key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "distance", kept.alias("kept"))

@@ -106,6 +106,19 @@ def test_quality_outliers_are_symbol_junk(spark):
     assert sorted(r["doc_id"] for r in quality_outliers.drop_low_quality(docs).select("doc_id").collect()) == list(range(300))
 
 
+def test_small_unusual_sources_keep_their_documents(spark):
+    # Made-up texts: prose, formulas full of symbols, and prose spoilt by symbols.
+    rng = random.Random(4)
+    prose = lambda: " ".join("".join(rng.choices("abcdef", k=rng.randint(2, 8))) for _ in range(60))
+    formulas = lambda: " ".join("".join(rng.choices("abxy", k=2)) + rng.choice(["<|", "%%", "&&"]) for _ in range(60))
+    clean = [(prose(), "web") for _ in range(300)] + [(prose(), "letters") for _ in range(5)]
+    clean += [(formulas(), f"formulas {size}") for size in (1, 2, 3, 12, 40) for _ in range(size)]
+    junk = [(prose().replace(" ", "### "), source) for source in ("web", "letters")]
+    docs = spark.createDataFrame([(k, text, "en", source) for k, (text, source) in enumerate(clean + junk)],
+                                 "doc_id long, text string, lang string, source string")
+    assert sorted(r["doc_id"] for r in quality_outliers.drop_low_quality(docs).collect()) == list(range(len(clean)))
+
+
 def test_passages(docs, rows):
     got = _by_id(repeated_passages.remove_repeated_passages(docs), "n_words", "n_removed", "kept_text")
     assert got == dict(enumerate(plain.remove_passages([r["text"] for r in rows])))
