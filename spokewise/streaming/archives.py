@@ -2,9 +2,10 @@
 
 Fetches stream in as rows of the archives table.  Per micro-batch:
 
-1. each fetch is inspected (header only); skipped fetches are reported;
+1. each fetch is inspected, its member read to the end;
 2. the winning fetch per (system_code, month) slot is re-decided over the
    slot table and the batch (latest fetched_at, then largest archive_id);
+   the batch's other fetches are reported as skipped, with the reason;
 3. the rows of every new winner are extracted from the batch's bytes into
    the fetch's own partition (``archive_id=N``) of the extracted-rows table;
 4. the clean trip table is rebuilt from the rows of the current winners
@@ -51,8 +52,6 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     batch = batch.persist()
     try:
         report = inspect_archives(batch, count_lines=True).persist()  # reads members to their end
-        report.where(F.col("outcome") != "used").write.mode("overwrite").parquet(
-            f"{paths['skipped']}/batch={batch_id}")
         usable = (report.where(F.col("outcome") == "used")
                   .join(batch.select("archive_id", "fetched_at"), "archive_id")
                   .select("system_code", "month", "fetched_at", "archive_id"))
@@ -61,6 +60,11 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         winners = (candidates.groupBy("system_code", "month")
                    .agg(F.max(F.struct("fetched_at", "archive_id")).alias("_w"))
                    .select("system_code", "month", "_w.fetched_at", "_w.archive_id")).persist()
+        # A usable fetch can still lose to a newer one from an earlier batch.
+        late = (report.where(F.col("outcome") == "used").join(winners.select("archive_id"), "archive_id", "left_anti")
+                .withColumn("outcome", F.lit("superseded")))
+        (report.where(F.col("outcome") != "used").unionByName(late)
+         .write.mode("overwrite").parquet(f"{paths['skipped']}/batch={batch_id}"))
         changed = winners.join(usable.select("archive_id"), "archive_id", "left_semi")
         new_rows = rows_of_archives(batch.join(changed.select("archive_id"), "archive_id", "left_semi"))
         (new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -98,6 +98,18 @@ def test_archive_stream_replaces_retried_months(spark, tmp_path):
     assert skipped == {3: "http_error", 4: "corrupt"}
 
 
+def test_archive_stream_reports_fetches_that_lose_to_an_earlier_batch(spark, tmp_path):
+    older = zip_bytes({"XS01-202406-bikeshare-tripdata.csv": csv_text()})
+    newer = zip_bytes({"XS01-202406-bikeshare-tripdata.csv": csv_text(lines=LINES[:1])})
+    out = str(tmp_path / "out")
+    for batch_id, row in enumerate([_row(2, "202406", 200, newer, "2024-07-04 03:00:00"),
+                                    _row(1, "202406", 200, older, "2024-07-03 03:00:00")]):
+        stream_archives.process_batch(spark.createDataFrame([row], ARCHIVE_SCHEMA), batch_id, out)
+    assert {r["ride_id"] for r in stream_archives.clean_table(spark, out).collect()} == {"T1"}
+    skipped = [(r["batch"], r["archive_id"], r["outcome"], r["lines"]) for r in spark.read.parquet(f"{out}/skipped").collect()]
+    assert skipped == [(1, 1, "superseded", 3)]
+
+
 def test_incremental_load_resumes_without_loss(spark, odd, tmp_path):
     rides = read_table(spark, odd, "rides")
     state = str(tmp_path / "state")
