@@ -42,14 +42,6 @@ def latest_version(spark: SparkSession, root: str) -> tuple[int, str | None]:
     return int(row[0]["version"]), row[0]["path"]
 
 
-def committed_notes(spark: SparkSession, root: str) -> set[str]:
-    """The notes of all committed versions (used to record which inputs are done)."""
-    commits = _commits(spark, root)
-    if commits is None:
-        return set()
-    return {r["note"] for r in commits.select("note").distinct().collect()}
-
-
 def commits_table(spark: SparkSession, root: str) -> DataFrame:
     """The commit rows (version, path, note); empty when nothing is committed."""
     commits = _commits(spark, root)
