@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.llm import (
-    exact_duplicates, language_id, mixing, near_duplicates, packing, quality_outliers, repeated_passages, token_counts,
+    exact_duplicates, language_id, mixing, near_duplicates, packing, periodic_runs, quality_outliers, ranked_search,
+    repeated_passages, token_counts, toxicity,
 )
 from spokewise.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
+TOXIC_SCORE = 0.7
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +88,32 @@ def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents closest in wording to every benchmark item."""
+    found = ranked_search.ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs per document: their number, the one with most periods, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.periodic_runs(docs)
+    longer = lambda a, b: b["length"] * a["period"] - a["length"] * b["period"]
+    order = lambda a, b: F.when(longer(a, b) != 0, F.signum(longer(a, b))).otherwise(F.signum(
+        F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["period"] - b["period"]))).cast("int")
+    best = F.get(F.array_sort("runs", order), F.lit(0))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n"))), "")
+    return (found.withColumn("best", best)
+            .select(F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+                    F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256")))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~_held_out(F.col("doc_id")))
+    found = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels))
+    return found.select(F.col("id").alias("doc_id"), _held_out(F.col("id")).alias("held_out"), "score",
+                        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))

@@ -7,6 +7,7 @@ and returns what the operator should say per row, in the order given.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -98,3 +99,40 @@ def remove_passages(texts: list[str | None], window: int = 35) -> list[tuple[int
         gone = {i + k for i in range(len(t) - window + 1) if count[tuple(t[i:i + window])] > 1 for k in range(window)}
         out.append((len(t), len(gone), " ".join(w for i, w in enumerate(t) if i not in gone)))
     return out
+
+
+def search_terms(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", lower_ascii(text))
+
+
+def ranked_documents(docs: list[tuple], items: list[tuple]) -> list[tuple]:
+    """(item, rank, document, score) of the ten best documents per item; both tables hold (id, text)."""
+    found = [(doc, Counter(search_terms(text))) for doc, text in docs]
+    n_docs, n_terms = sum(bool(c) for _, c in found), sum(c.total() for _, c in found)
+    df = Counter(term for _, c in found for term in c)
+    out = []
+    for item, text in items:
+        scores = []
+        for doc, count in found:
+            m = 25 + 75 * count.total() * n_docs // max(n_terms, 1)
+            score = sum(math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df[t] + 1))) * (10**9 * count[t] // (1000 * count[t] + 8 * m))
+                        for t in search_terms(text) if t in count)
+            if score:
+                scores.append((-score, doc))
+        out += [(item, k + 1, doc, -score) for k, (score, doc) in enumerate(sorted(scores)[:10])]
+    return out
+
+
+def periodic_runs(tokens: list) -> list[tuple[int, int, int]]:
+    """(start, length, period) of every run, by comparing words at every distance."""
+    found: dict[tuple[int, int], int] = {}
+    for period in range(1, len(tokens) // 3 + 1):
+        at = 0
+        while at + period < len(tokens):
+            end = at
+            while end + period < len(tokens) and tokens[end] == tokens[end + period]:
+                end += 1
+            if end - at + period >= max(24, 3 * period):
+                found.setdefault((at, end - at + period), period)
+            at = end + 1
+    return sorted(((s, n, p) for (s, n), p in found.items()), key=lambda r: (r[0], r[2]))
