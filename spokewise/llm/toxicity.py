@@ -246,7 +246,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([model.weight(t) for t in texts], pa.float64()), pa.array(map(len, texts), pa.int64())],
                                              ["toxic", "weight", "length"])
 
-    seen = sample.mapInArrow(weighed, "toxic boolean, weight double, length long").orderBy("toxic", "weight", "length").toArrow()
+    seen = sample.mapInArrow(weighed, "toxic boolean, weight double, length long").toArrow()
+    seen = seen.sort_by([(name, "ascending") for name in seen.column_names])  # sums don't depend on the order of arrival
     features = np.array([_features(w, n) for w, n in zip(seen["weight"].to_pylist(), seen["length"].to_pylist())]).reshape(-1, 3)
     return ToxicityModel(stems, fit_curve(features, seen["toxic"].to_numpy().astype(float)))
 
