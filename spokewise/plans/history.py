@@ -80,15 +80,18 @@ def history_current_weather(polls: DataFrame) -> DataFrame:
     and next replies are found per location and arrival day, with the day
     boundaries carried over (see ``operators.sequences``).
     """
-    readings = valid_readings(polls)
+    return reply_versions(valid_readings(polls))
+
+
+def reply_versions(readings: DataFrame) -> DataFrame:
+    """The versions that readings open and close, in arrival order (see ``history_current_weather``)."""
     day = F.to_date("received_at")
     tracked = ["date"] + CURRENT_TRACKED_COLUMNS
     with_prev = previous_in_order(readings, ["location_id"], ARRIVAL_ORDER, day, tracked)
     differs = null_safe_differs([F.col(c) for c in tracked], [F.col(f"_prev_{c}") for c in tracked])
     changes = with_prev.where(~F.col("_has_prev") | differs).select(*CURRENT_WEATHER_COLUMNS, *ARRIVAL_ORDER)
-    versions = next_in_order(changes, ["location_id"], ARRIVAL_ORDER, day, "received_at", "_valid_to")
-    return versions.select(*CURRENT_WEATHER_COLUMNS, F.col("received_at").alias("valid_from"),
-                           F.col("_valid_to").alias("valid_to"))
+    ended = next_in_order(changes, ["location_id"], ARRIVAL_ORDER, day, "received_at", "_valid_to")
+    return ended.select(*CURRENT_WEATHER_COLUMNS, F.col("received_at").alias("valid_from"), F.col("_valid_to").alias("valid_to"))
 
 
 def hourly_states(payloads: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import epoch_seconds_to_ntz
 from spokewise.plans import (
-    analytics, current, demand_model, history, hourly, marts, nightly, rides, stations, trips, weather_rides,
+    analytics, current, demand_model, history, hourly, marts, monthly_refresh, nightly, rides, stations, trips, weather_rides,
 )
 from spokewise.schemas import (
     CLEAN_TRIP_COLUMNS, CLEAN_TRIP_SCHEMA, COMFORT_SUMMARY_COLUMNS, HOURLY_WEATHER_SCHEMA, TRIP_COLUMNS,
@@ -317,6 +317,12 @@ def refresh_analytics(spark: SparkSession, data_dir: str, state_dir: str | None
         state_dir or scratch_path(spark, "refresh_analytics"), as_of)
 
 
+def monthly_refresh_log(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The analytics refreshed once per export month: what each run changed in the three histories."""
+    return monthly_refresh.monthly_refresh_log(_rides(spark, data_dir), _payloads(spark, data_dir), _polls(spark, data_dir),
+                                               state_dir or scratch_path(spark, "monthly_refresh"))
+
+
 # --- requests, files and archives -------------------------------------------
 
 def hourly_archive_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ Fetches stream in as rows of the archives table.  Per micro-batch:
 3. the rows of every new winner are extracted from the batch's bytes into
    the fetch's own partition (``archive_id=N``) of the extracted-rows table;
 4. the clean trip table is rebuilt from the rows of the current winners
-   (a semi-join with the slot table, one row per slot) and committed.
+   (a semi-join with the slot table, one row per slot).
 
 Rows of superseded fetches stay in their partitions but are never read.
-A replayed batch is recognised by its id in the clean table's commits and
+A replayed batch is recognised by its id among the complete runs and
 skipped; re-running steps 1-3 for it rewrites the same partitions with the
 same rows, so a failure between steps is harmless.
 """
@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from spokewise.plans.trips import clean_trips
 from spokewise.session import path_exists
 from spokewise.sources.archives import EXTRACTED_SCHEMA, inspect_archives, rows_of_archives
-from spokewise.sources.store import commit_version, is_committed, read_latest
+from spokewise.sources.runs import open_runs
 
 ARCHIVE_SCHEMA = T.StructType([
     T.StructField("archive_id", T.LongType()),
@@ -41,21 +41,23 @@ ARCHIVE_SCHEMA = T.StructType([
 
 
 def _paths(out_dir: str) -> dict[str, str]:
-    return {n: f"{out_dir}/{n}" for n in ("slots", "rows", "clean_trips", "skipped")}
+    return {n: f"{out_dir}/{n}" for n in ("rows", "skipped")}
 
 
 def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     spark = batch.sparkSession
     paths = _paths(out_dir)
-    if is_committed(spark, paths["clean_trips"], str(batch_id)):
+    state = open_runs(spark, out_dir)
+    if state.has(str(batch_id)):
         return
+    run = state.start()
     batch = batch.persist()
     try:
         report = inspect_archives(batch, count_lines=True).persist()  # reads members to their end
         usable = (report.where(F.col("outcome") == "used")
                   .join(batch.select("archive_id", "fetched_at"), "archive_id")
                   .select("system_code", "month", "fetched_at", "archive_id"))
-        slots = read_latest(spark, paths["slots"])
+        slots = state.newest("slots")
         candidates = usable if slots is None else slots.unionByName(usable)
         winners = (candidates.groupBy("system_code", "month")
                    .agg(F.max(F.struct("fetched_at", "archive_id")).alias("_w"))
@@ -69,10 +71,10 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         new_rows = rows_of_archives(batch.join(changed.select("archive_id"), "archive_id", "left_semi"))
         (new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("archive_id").parquet(paths["rows"]))
-        commit_version(spark, paths["slots"], winners, note=str(batch_id))
-        current = read_latest(spark, paths["slots"]).select("archive_id")
+        current = run.write("slots", winners).select("archive_id")
         rows = _read_rows(spark, paths["rows"]).join(current, "archive_id", "left_semi")
-        commit_version(spark, paths["clean_trips"], clean_trips(rows), note=str(batch_id))
+        run.write("clean_trips", clean_trips(rows))
+        run.finish(note=str(batch_id))
         winners.unpersist()
         report.unpersist()
     finally:
@@ -105,4 +107,4 @@ def stream_trip_archives(spark: SparkSession, source_dir: str, out_dir: str, che
 
 
 def clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest(spark, _paths(out_dir)["clean_trips"])
+    return open_runs(spark, out_dir).newest("clean_trips")

@@ -2,40 +2,31 @@
 
 Replies stream from a folder of Parquet files (one table of polls, or many
 landed files); each micro-batch is parsed, invalid replies are quarantined,
-valid ones are upserted into the current-weather table (and the table of each
-location's last-arrived reading is refreshed), the comfort summary is
-refreshed and the current-weather history advances.  There is no
-watermark: late and repeated replies are accepted, and the upsert keeps the
-last-arriving reply per key whatever the batch boundaries, because the
-state keeps each row's arrival key (received_at, poll_id).
-
-The current-weather table and the comfort summary are partitioned by reading
-month, and a batch rewrites only the months its replies touch.  Every table
-is versioned (see ``sources.store``); a batch commits its versions with its
-batch id, so a batch replayed after a failure is
-recognised and skipped, and a restart from the checkpoint neither loses
-nor applies a reply twice.  The history is kept as the open versions (one
-per location, rewritten each batch) plus the versions each batch closed,
-appended in the batch's own partition: closed versions never change, so a
-batch costs the size of the batch and of the open versions, not of the
-whole history.
+and the valid ones join the current-weather table, each with its comfort
+class, and its history.  There is no watermark: late and repeated replies
+are accepted, and the last-arriving reply per location and reading time
+wins whatever the batch boundaries, because every stored reading keeps its
+arrival (received_at, poll_id).
+
+A batch writes only its own readings, the versions it closed, and the open
+versions (one per location), so it costs its own size.  Each batch is a run
+in the output folder (see ``sources.runs``), noted with its batch id: a
+batch replayed after a failure is recognised and skipped, and a restart from
+the checkpoint neither loses nor applies a reply twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spokewise.functions import comfort_index
+from spokewise.operators.keys import newest_per_key
 from spokewise.plans.current import ARRIVAL_ORDER, READING_VALUES, parse_current_replies
-from spokewise.plans.history import CURRENT_TRACKED_COLUMNS
-from spokewise.plans.marts import comfort_summary
-from spokewise.operators.keys import newest_per_key, null_safe_differs
-from spokewise.schemas import CURRENT_WEATHER_COLUMNS, CURRENT_WEATHER_SCHEMA
-from spokewise.sources.store import (
-    commit_parts, commit_version, commits_table, is_committed, latest_version, part_committed, read_latest,
-    read_parts,
-)
+from spokewise.plans.history import reply_versions
+from spokewise.schemas import COMFORT_SUMMARY_COLUMNS, CURRENT_WEATHER_COLUMNS, CURRENT_WEATHER_SCHEMA
+from spokewise.sources.runs import open_runs
 
 POLL_SCHEMA = T.StructType([
     T.StructField("poll_id", T.LongType()),
@@ -45,101 +36,40 @@ POLL_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
-STATE_COLUMNS = CURRENT_WEATHER_COLUMNS + ARRIVAL_ORDER
-_PART = "reading_month"
-_STATE_SCHEMA = T.StructType(CURRENT_WEATHER_SCHEMA.fields + [
-    T.StructField("received_at", T.TimestampNTZType()), T.StructField("poll_id", T.LongType())])
-_COMFORT_SCHEMA = T.StructType(CURRENT_WEATHER_SCHEMA.fields + [T.StructField("comfort_index", T.IntegerType())])
+_READINGS_SCHEMA = T.StructType(CURRENT_WEATHER_SCHEMA.fields + [
+    T.StructField("received_at", T.TimestampNTZType()), T.StructField("poll_id", T.LongType()),
+    T.StructField("comfort_index", T.IntegerType())])
+_HISTORY_SCHEMA = T.StructType(CURRENT_WEATHER_SCHEMA.fields + [
+    T.StructField("valid_from", T.TimestampNTZType()), T.StructField("valid_to", T.TimestampNTZType())])
 
 
-def _paths(out_dir: str) -> dict[str, str]:
-    return {name: f"{out_dir}/{name}" for name in
-            ("current_weather", "current_latest", "comfort_summary", "history_open", "history_closed", "quarantine")}
+def advance_reply_history(opened: DataFrame | None, readings: DataFrame) -> DataFrame:
+    """The versions that a batch of readings touches: the open ones before it, closed or not, and the new ones.
 
-
-def _already_applied(spark: SparkSession, root: str, batch_id: int) -> bool:
-    return is_committed(spark, root, str(batch_id))
-
-
-def merge_readings(state: DataFrame | None, readings: DataFrame) -> DataFrame:
-    """Upsert a batch of readings into the state: last arrival per (location_id, date) wins."""
-    batch = readings.select(*STATE_COLUMNS)
-    combined = batch if state is None else state.select(*STATE_COLUMNS).unionByName(batch)
-    newest = newest_per_key(combined, ["location_id", "date"], ARRIVAL_ORDER, READING_VALUES)
-    return newest.select(*STATE_COLUMNS)
-
-
-def advance_reply_history(history: DataFrame | None, readings: DataFrame) -> DataFrame:
-    """Apply a batch of replies, in arrival order, to the open current-weather versions.
-
-    Every run images one location's table as the reply's row, so each
-    location has exactly one open version: it is the state before the
-    batch.  The batch's replies are appended to it and a version opens at
-    every reply whose (date, tracked values) differ from the one before.
-    Returns the versions the batch touched: the seeds (closed or still open)
-    and the new ones; closed versions passed in are returned unchanged.
+    Each open version goes first, as the reply that opened it.
     """
-    replies = readings.select(*CURRENT_WEATHER_COLUMNS, *ARRIVAL_ORDER, F.lit(False).alias("_seed"),
-                              F.lit(None).cast("timestamp_ntz").alias("_from"))
-    if history is None:
-        closed = None
-        seq = replies
-    else:
-        closed = history.where(F.col("valid_to").isNotNull())
-        seeds = history.where(F.col("valid_to").isNull()).select(
-            *CURRENT_WEATHER_COLUMNS, F.col("valid_from").alias("received_at"),
-            F.lit(None).cast("long").alias("poll_id"), F.lit(True).alias("_seed"),
-            F.col("valid_from").alias("_from"))
-        seq = seeds.unionByName(replies)
-    w = Window.partitionBy("location_id").orderBy(F.col("_seed").desc(), *ARRIVAL_ORDER)
-    tracked = ["date"] + CURRENT_TRACKED_COLUMNS
-    first = F.lag("_seed").over(w).isNull()
-    change = first | null_safe_differs([F.col(c) for c in tracked], [F.lag(c).over(w) for c in tracked])
-    changes = seq.withColumn("_change", change).where(F.col("_change"))
-    versions = changes.select(
-        *CURRENT_WEATHER_COLUMNS,
-        F.when(F.col("_seed"), F.col("_from")).otherwise(F.col("received_at")).alias("valid_from"),
-        F.lead("received_at").over(w).alias("valid_to"))
-    return versions if closed is None else closed.select(*versions.columns).unionByName(versions)
+    replies = readings.select(*CURRENT_WEATHER_COLUMNS, *ARRIVAL_ORDER)
+    if opened is not None:
+        replies = opened.select(*CURRENT_WEATHER_COLUMNS, F.col("valid_from").alias("received_at"),
+                                F.lit(None).cast("long").alias("poll_id")).unionByName(replies)
+    return reply_versions(replies)
 
 
 def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """One micro-batch: quarantine, upsert, comfort refresh, history run."""
-    spark = batch.sparkSession
-    paths = _paths(out_dir)
-    if _already_applied(spark, paths["history_open"], batch_id):
+    """One micro-batch: quarantine, readings with their comfort class, history."""
+    state = open_runs(batch.sparkSession, out_dir)
+    if state.has(str(batch_id)):
         return
-    parsed = parse_current_replies(batch).persist()
-    try:
-        invalid = parsed.where(~F.col("valid")).select("poll_id").join(batch, "poll_id")
-        invalid.write.mode("overwrite").parquet(f"{paths['quarantine']}/batch={batch_id}")
-        readings = (parsed.where(F.col("valid")).select(*CURRENT_WEATHER_COLUMNS, *ARRIVAL_ORDER)
-                    .withColumn(_PART, F.date_format("date", "yyyyMM")))
-        months = [r[0] for r in readings.select(_PART).distinct().collect()]
-        if months and not part_committed(spark, paths["current_weather"], str(batch_id)):
-            old = read_parts(spark, paths["current_weather"], _STATE_SCHEMA, months)
-            merged = merge_readings(old, readings).withColumn(_PART, F.date_format("date", "yyyyMM"))
-            commit_parts(spark, paths["current_weather"], merged, _PART, note=str(batch_id))
-        if not _already_applied(spark, paths["current_latest"], batch_id):
-            previous = read_latest(spark, paths["current_latest"])
-            arrivals = readings.select(*STATE_COLUMNS)
-            combined = arrivals if previous is None else previous.select(*STATE_COLUMNS).unionByName(arrivals)
-            latest = newest_per_key(combined, ["location_id"], ARRIVAL_ORDER, ["date"] + READING_VALUES)
-            commit_version(spark, paths["current_latest"], latest.select(*STATE_COLUMNS), note=str(batch_id))
-        if months and not part_committed(spark, paths["comfort_summary"], str(batch_id)):
-            current = read_parts(spark, paths["current_weather"], _STATE_SCHEMA, months)
-            comfort = comfort_summary(current).withColumn(_PART, F.date_format("date", "yyyyMM"))
-            commit_parts(spark, paths["comfort_summary"], comfort, _PART, note=str(batch_id))
-        versions = advance_reply_history(read_latest(spark, paths["history_open"]), readings).persist()
-        try:
-            (versions.where(F.col("valid_to").isNotNull()).write.mode("overwrite")
-             .parquet(f"{paths['history_closed']}/batch={batch_id}"))
-            commit_version(spark, paths["history_open"], versions.where(F.col("valid_to").isNull()),
-                           note=str(batch_id))
-        finally:
-            versions.unpersist()
-    finally:
-        parsed.unpersist()
+    run = state.start()
+    parsed = run.write("parsed", parse_current_replies(batch))
+    run.write("quarantine", parsed.where(~F.col("valid")).select("poll_id").join(batch, "poll_id"))
+    readings = parsed.where(F.col("valid"))
+    newest = newest_per_key(readings, ["location_id", "date"], ARRIVAL_ORDER, READING_VALUES)
+    run.write("readings", newest.withColumn("comfort_index", comfort_index()).select(*_READINGS_SCHEMA.names))
+    touched = run.write("touched_versions", advance_reply_history(state.newest("history_open"), readings))
+    run.write("history_closed", touched.where(F.col("valid_to").isNotNull()))
+    run.write("history_open", touched.where(F.col("valid_to").isNull()))
+    run.finish(note=str(batch_id))
 
 
 def stream_current_weather(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -165,39 +95,32 @@ def stream_current_weather(spark: SparkSession, source_dir: str, out_dir: str, c
     return query
 
 
+def _newest_readings(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+    stored = open_runs(spark, out_dir).all_rows("readings", _READINGS_SCHEMA)
+    return newest_per_key(stored, keys, ARRIVAL_ORDER, [c for c in ("date", *READING_VALUES, "comfort_index") if c not in keys])
+
+
 def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current-weather table maintained by the stream (empty until a batch ran)."""
-    return read_parts(spark, _paths(out_dir)["current_weather"], _STATE_SCHEMA).select(*CURRENT_WEATHER_COLUMNS)
+    return _newest_readings(spark, out_dir, ["location_id", "date"]).select(*CURRENT_WEATHER_COLUMNS)
 
 
 def latest_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current-weather table as refreshed by every poll: the last-arrived reading per location."""
-    return read_latest(spark, _paths(out_dir)["current_latest"]).select(*CURRENT_WEATHER_COLUMNS)
+    return _newest_readings(spark, out_dir, ["location_id"]).select(*CURRENT_WEATHER_COLUMNS)
 
 
 def comfort_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The comfort summary maintained by the stream."""
-    return read_parts(spark, _paths(out_dir)["comfort_summary"], _COMFORT_SCHEMA)
+    return _newest_readings(spark, out_dir, ["location_id", "date"]).select(*COMFORT_SUMMARY_COLUMNS)
 
 
 def history_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The whole current-weather history: closed versions of committed batches plus the open ones.
-
-    Closed versions written by a batch that never committed are left out by
-    a semi-join with the commit table.
-    """
-    from spokewise.session import path_exists
-
-    paths = _paths(out_dir)
-    opened = read_latest(spark, paths["history_open"])
-    if not path_exists(spark, paths["history_closed"]):
-        return opened
-    stored = T.StructType(opened.schema.fields + [T.StructField("batch", T.LongType())])
-    done = commits_table(spark, paths["history_open"]).select(F.col("note").cast("long").alias("batch"))
-    closed = (spark.read.schema(stored).parquet(paths["history_closed"])
-              .join(done, "batch", "left_semi").drop("batch"))
-    return closed.unionByName(opened)
+    """The whole current-weather history: versions that complete batches closed, and those now open."""
+    state = open_runs(spark, out_dir)
+    closed, opened = state.all_rows("history_closed", _HISTORY_SCHEMA), state.newest("history_open")
+    return closed if opened is None else closed.unionByName(opened)
 
 
 def batches_committed(spark: SparkSession, out_dir: str) -> int:
-    return latest_version(spark, _paths(out_dir)["history_open"])[0]
+    return len(open_runs(spark, out_dir).runs)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokewise import queries
 from spokewise.operators.scd2 import InvalidImage, empty_history, scd2_merge
-from spokewise.plans import current, rides, stations, trips, weather_rides
+from spokewise.plans import analytics, current, rides, stations, trips, weather_rides
 from spokewise.sources import archives
 
 TRIP = ("started_at timestamp_ntz, ended_at timestamp_ntz, start_station_id string, end_station_id string, "
@@ -119,7 +119,8 @@ def test_jobs_continue_the_state_they_are_given(spark, data_root, tmp_path):
     refresh = str(tmp_path / "refresh")
     for _ in range(2):
         queries.refresh_analytics(spark, small, refresh)
-    assert spark.read.parquet(f"{refresh}/history/trips/_commits").count() == 2
+    assert spark.read.parquet(f"{refresh}/runs").count() == 2
+    assert analytics.refreshed_history(spark, refresh, "trips").where("valid_to is null").count() == queries.clean_trips(spark, small).count()
 
 
 def test_peak_counts_rides_from_earlier_days_and_not_the_ending_one(spark):
@@ -184,7 +185,7 @@ def test_nightly_load_takes_its_months_and_keeps_older_tables(spark, data_root,
     assert (got["hourly_weather"]["rows_loaded"], got["hourly_weather"]["first_time"]) == (len(hours), min(hours))
     none = load("199001", "199002")
     assert [tuple(none[t])[1:] for t in ("trips", "hourly_weather")] == [(0, 0, None, None)] * 2
-    assert spark.read.parquet(f"{state}/trips/_commits").count() == 2
+    assert spark.read.parquet(f"{state}/runs").where("array_contains(tables, 'trips')").count() == 2
 
 
 def test_loading_jobs_keep_quarantine_and_counts_beside_the_table(spark, sf, monkeypatch, tmp_path):

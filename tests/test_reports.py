@@ -101,7 +101,7 @@ def test_refresh_blocks_histories_when_a_check_fails(spark, tmp_path):
                                     out, F.lit("2025-01-01 00:00:00").cast("timestamp_ntz"))
     report = {(r["model"], r["column"]): r["failures"] for r in spark.read.parquet(f"{out}/checks").collect()}
     assert report[("monthly_ride_summary", "year")] == 1 and report[("comfort_summary", "date")] == 0
-    assert not (tmp_path / "refresh" / "history").exists()
+    assert not (tmp_path / "refresh" / "history").exists() and not (tmp_path / "refresh" / "runs").exists()
     good = clean_trips(bad)
     ok = analytics.refresh_analytics(spark, good, hourly.hourly_weather(payloads), current.current_weather_upsert(polls),
                                      out, F.lit("2025-01-01 00:00:00").cast("timestamp_ntz"))
