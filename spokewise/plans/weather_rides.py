@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions import hundredths, mean_from_hundredths, parse_reading_ts
+from spokewise.functions import hundredths, mean_from_hundredths
 from spokewise.functions.times import epoch_seconds_to_ntz
 from spokewise.operators.keys import newest_per_key
-from spokewise.plans.current import ARRIVAL_ORDER
+from spokewise.plans.current import ARRIVAL_ORDER, parse_current_replies
 
 
 def hour_of(ts: Column | str) -> Column:
@@ -120,44 +120,27 @@ def rides_by_comfort_class(clean: DataFrame, comfort: DataFrame, site: Column |
             .select("comfort_index", "rides", mean_from_hundredths(F.col("_h"), F.col("rides")).alias("mean_duration")))
 
 
-_EPOCH_SCHEMA = "current struct<last_updated: string, last_updated_epoch: bigint, temp_f: double, " \
-                "feelslike_f: double, humidity: double, precip_mm: double>"
-
-
 def current_vs_archive_drift(polls: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Each current reading next to the archive's value for the same site and UTC hour.
-
-    Readings are the current-weather table (last arrival per location and
-    reading time); the reply's epoch second places it on the UTC axis of the
-    archive.  One row per reading with an archive row: both values and their
-    differences (current minus archive) for temperature, humidity and rain.
+    """How far the current readings are from the archive, per location and UTC month.
+
+    Readings are the current-weather table.  Their date is local, so the
+    epoch second of the reply they came from places them on the archive's UTC
+    hours; readings where it isn't a whole number are left out.  ``readings``
+    counts them, ``matched`` those whose hour the archive has.  The biases are
+    mean differences (reading minus archive) over matched readings, the gaps
+    mean absolute differences; a missing value is left out of its own means.
     """
-    reply = F.from_json("body", _EPOCH_SCHEMA)["current"]
-    parsed = polls.select("poll_id", "location_id", "received_at",
-                          F.inline(F.array(F.struct(reply.alias("_c"))))).select(
-        "poll_id", "location_id", "received_at",
-        parse_reading_ts(F.col("_c.last_updated")).alias("date"),
-        epoch_seconds_to_ntz(F.col("_c.last_updated_epoch")).alias("utc_time"),
-        F.col("_c.temp_f").alias("temp"), F.col("_c.humidity").alias("humidity"),
-        F.col("_c.precip_mm").alias("rain"))
-    valid = parsed.where(F.col("date").isNotNull() & F.col("utc_time").isNotNull())
-    current = newest_per_key(valid, ["location_id", "date"], ARRIVAL_ORDER, ["utc_time", "temp", "humidity", "rain"])
-    archive = hourly.select("location_id", F.col("date").alias("utc_hour"), F.col("temp").alias("archive_temp"),
-                            F.col("humidity").alias("archive_humidity"), F.col("rain").alias("archive_rain"))
-    joined = current.withColumn("utc_hour", hour_of("utc_time")).join(archive, ["location_id", "utc_hour"])
-    return joined.select(
-        "location_id", "date", "utc_hour",
-        "temp", "archive_temp", (F.col("temp") - F.col("archive_temp")).alias("temp_diff"),
-        "humidity", "archive_humidity", (F.col("humidity") - F.col("archive_humidity")).alias("humidity_diff"),
-        "rain", "archive_rain", (F.col("rain") - F.col("archive_rain")).alias("rain_diff"),
-    )
-
-
-def drift_summary(drift: DataFrame) -> DataFrame:
-    """Per location: matched readings and mean absolute differences."""
-    return drift.groupBy("location_id").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.avg(F.abs("temp_diff")).alias("mean_abs_temp_diff"),
-        F.avg(F.abs("humidity_diff")).alias("mean_abs_humidity_diff"),
-        F.avg(F.abs("rain_diff")).alias("mean_abs_rain_diff"),
-    )
+    epoch = F.get_json_object("body", "$.current.last_updated_epoch").try_cast("decimal(38,9)")
+    replies = parse_current_replies(polls.withColumn("epoch", epoch), ("epoch",)).where(F.col("valid"))
+    current = (newest_per_key(replies, ["location_id", "date"], ARRIVAL_ORDER, ["epoch", "temp", "humidity"])
+               .where(F.col("epoch") == F.floor("epoch")))
+    placed = current.withColumn("utc_hour", hour_of(epoch_seconds_to_ntz(F.col("epoch").cast("long"))))
+    archive = hourly.select("location_id", F.col("date").alias("utc_hour"), F.col("temp").alias("_temp"),
+                            F.col("humidity").alias("_humidity"), F.lit(True).alias("_matched"))
+    means = []
+    for name in ("temp", "humidity"):
+        difference = F.col(name) - F.col(f"_{name}")
+        means += [F.avg(difference).alias(f"{name}_bias"), F.avg(F.abs(difference)).alias(f"{name}_gap")]
+    return (placed.join(archive, ["location_id", "utc_hour"], "left")
+            .groupBy("location_id", F.year("utc_hour").alias("year"), F.month("utc_hour").alias("month"))
+            .agg(F.count("*").alias("readings"), F.count("_matched").alias("matched"), *means))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import epoch_seconds_to_ntz
 from spokewise.plans import (
-    analytics, current, demand_model, history, hourly, marts, monthly_refresh, nightly, rides, stations, trips, weather_rides,
+    analytics, current, demand_model, history, hourly, marts, monthly_refresh, network, nightly, rides, stations, trips, weather_rides,
 )
 from spokewise.schemas import (
     CLEAN_TRIP_COLUMNS, CLEAN_TRIP_SCHEMA, COMFORT_SUMMARY_COLUMNS, HOURLY_WEATHER_SCHEMA, TRIP_COLUMNS,
@@ -414,8 +414,9 @@ def rides_by_comfort_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_vs_archive_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current readings next to the archive's values for the same site and UTC hour."""
-    return weather_rides.current_vs_archive_drift(_polls(spark, data_dir), hourly.hourly_weather(_payloads(spark, data_dir)))
+    """How far current readings are from the archive of the polled sites, per location and UTC month."""
+    archive = hourly.hourly_weather(read_table(spark, data_dir, "daily_payloads"))
+    return weather_rides.current_vs_archive_drift(_polls(spark, data_dir), archive)
 
 
 def ride_demand_weather_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,3 +467,21 @@ def nightly_history_load(spark: SparkSession, data_dir: str, first_month: str =
     """Trips and hourly weather of a month range loaded into their tables; one row per table."""
     return nightly.nightly_history_load(read_table(spark, data_dir, "trip_archives"), _payloads(spark, data_dir),
                                         state_dir or scratch_path(spark, "nightly_tables"), first_month, last_month)
+
+
+def _clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean trips written once, for jobs that read them several times."""
+    clean, path = _clean(spark, data_dir), scratch_path(spark, "clean_trips")
+    clean.write.parquet(path)
+    return spark.read.schema(clean.schema).parquet(path)
+
+
+def rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nightly moves that bring bikes back from stations that filled up to stations that ran low, over the least distance."""
+    clean = _clean_table(spark, data_dir)
+    return network.rebalancing_plan(stations.station_daily_balance(clean), stations.station_dimension(clean))
+
+
+def station_successors(spark: SparkSession, data_dir: str, metres: float = 100.0) -> DataFrame:
+    """Stations that replaced a closed one at or near the same place."""
+    return network.station_successors(stations.station_dimension(_clean_table(spark, data_dir)), metres)

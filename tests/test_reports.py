@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from spokewise import queries
 from spokewise.operators.quality import QualityCheckFailed
 from spokewise.plans import analytics, current, demand_model, hourly, rides, stations
+from spokewise.plans.weather_rides import current_vs_archive_drift
 from spokewise.plans.trips import clean_trips
 from spokewise.schemas import CLEAN_TRIP_COLUMNS, CLEAN_TRIP_SCHEMA, HOURLY_WEATHER_COLUMNS
 from spokewise.sources import csv_files, requests
@@ -156,25 +157,16 @@ def test_hourly_table_columns(spark, sf):
 
 
 def test_drift_places_local_readings_on_the_archive_hour(spark):
-    from spokewise.plans.weather_rides import current_vs_archive_drift, drift_summary
-    # Made-up archive reply for site A: 2024-01-01 00:00-03:00 UTC, temperatures 10, 11, 12.
-    payloads = spark.createDataFrame([payload(1, "A", "2024-01-03 10:00:00", 0, [10.0, 11.0, 12.0])], PAYLOAD_SCHEMA)
-    # Made-up replies: local time 09:30 at UTC+9 is 00:30 UTC; the second has no archive hour.
-    body = ('{"current": {"last_updated": "%s", "last_updated_epoch": %d, "temp_f": %s, '
-            '"humidity": 40, "precip_mm": 0.5}}')
-    polls = spark.createDataFrame([
-        (1, "A", dt.datetime(2024, 1, 1, 0, 30), dt.datetime(2024, 1, 1, 0, 30, 5),
-         body % ("2024-01-01 09:30", DAY1 + 1800, "13.0")),
-        (2, "A", dt.datetime(2024, 1, 2, 0, 30), dt.datetime(2024, 1, 2, 0, 30, 5),
-         body % ("2024-01-02 09:30", DAY1 + 86400 + 1800, "14.0")),
-    ], POLL_SCHEMA)
-    drift = current_vs_archive_drift(polls, hourly.hourly_weather(payloads)).collect()
-    assert len(drift) == 1
-    row = drift[0]
-    assert row["utc_hour"] == dt.datetime(2024, 1, 1, 0) and row["date"] == dt.datetime(2024, 1, 1, 9, 30)
-    assert (row["archive_temp"], row["temp_diff"], row["humidity_diff"], row["rain_diff"]) == (10.0, 3.0, -10.0, 0.5)
-    summary = drift_summary(current_vs_archive_drift(polls, hourly.hourly_weather(payloads))).first()
-    assert summary["readings"] == 1 and summary["mean_abs_temp_diff"] == 3.0
+    reply = lambda epoch, date, temp, humidity: ('{"location": {"name": "Test Place"}, "current": {"last_updated_epoch": %s, "last_updated": "%s", '
+                                                 '"temp_f": %s, "feelslike_f": 30.0, "humidity": %s, "precip_mm": 0.0}}' % (epoch, date, temp, humidity))
+    hour = 1704067200  # 2024-01-01 00:00 UTC, where the archive starts
+    bodies = [reply(hour + 900, "2023-12-31 19:15", 35.0, 52), reply(hour + 3600, "2023-12-31 20:00", 28.0, "null"),
+              reply(hour + 40 * 86400, "2024-02-09 19:00", 10.0, 50), reply(f"{hour + 1}.5", "2023-12-31 19:30", 99.0, 99)]
+    at = dt.datetime(2024, 3, 1)
+    polls = spark.createDataFrame([(k, "A", at, at + dt.timedelta(minutes=k), b) for k, b in enumerate(bodies)], POLL_SCHEMA)
+    payloads = spark.createDataFrame([payload(1, "A", "2024-01-03 10:00:00", 0, [30.0, 31.0])], PAYLOAD_SCHEMA)
+    got = {r["month"]: tuple(r) for r in current_vs_archive_drift(polls, hourly.hourly_weather(payloads)).collect()}
+    assert got == {1: ("A", 2024, 1, 2, 2, 1.0, 4.0, 2.0, 2.0), 2: ("A", 2024, 2, 1, 0, None, None, None, None)}
 
 
 def test_hourly_load_records_counts_and_quarantines(spark, tmp_path):
