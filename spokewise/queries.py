@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import epoch_seconds_to_ntz
 from spokewise.plans import (
-    analytics, current, demand_model, history, hourly, marts, monthly_refresh, network, nightly, rides, stations, trips, weather_rides,
+    analytics, current, demand_model, history, hourly, marts, monthly_refresh, network, nightly, rides, ridership, stations, trips, weather_rides,
 )
 from spokewise.schemas import (
     CLEAN_TRIP_COLUMNS, CLEAN_TRIP_SCHEMA, COMFORT_SUMMARY_COLUMNS, HOURLY_WEATHER_SCHEMA, TRIP_COLUMNS,
@@ -485,3 +485,15 @@ def rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_successors(spark: SparkSession, data_dir: str, metres: float = 100.0) -> DataFrame:
     """Stations that replaced a closed one at or near the same place."""
     return network.station_successors(stations.station_dimension(_clean_table(spark, data_dir)), metres)
+
+
+def ridership_any_range(spark: SparkSession, data_dir: str, ranges: list | None = None, state_dir: str | None = None) -> DataFrame:
+    """Ridership of the last week, month, quarter and year, or of any ranges of days, from stored daily summaries."""
+    folder = state_dir or scratch_path(spark, "daily_summaries")
+    ridership.store_daily_summaries(_clean(spark, data_dir), folder)
+    return ridership.ridership_of_ranges(spark, folder, ranges)
+
+
+def station_demand_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each station's share of all rides changed lastingly."""
+    return ridership.station_demand_shifts(_clean(spark, data_dir))
