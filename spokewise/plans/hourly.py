@@ -90,7 +90,7 @@ def hourly_payload_rows(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _newest_rows(payloads: DataFrame) -> DataFrame:
+def newest_rows(payloads: DataFrame) -> DataFrame:
     """Newest element per (location_id, date), clustered by (location_id, UTC day).
 
     Repartitioning by (location_id, day) first lets the newest-reply
@@ -122,7 +122,7 @@ def _finish(newest: DataFrame) -> DataFrame:
 
 def hourly_weather(payloads: DataFrame) -> DataFrame:
     """The hourly weather table: one row per (location_id, date) with calendar parts and day range."""
-    return _finish(_newest_rows(payloads))
+    return _finish(newest_rows(payloads))
 
 
 def load_hourly_weather(payloads: DataFrame, target: str, quarantine: str | None = None) -> dict[str, int]:
@@ -151,7 +151,7 @@ def hourly_weather_funnel(payloads: DataFrame) -> DataFrame:
         F.count_if(~F.col("valid")).alias("invalid"),
         F.coalesce(F.sum(F.when(F.col("valid"), F.col("expected"))), F.lit(0)).cast("long").alias("expanded"),
     ).select(F.expr("stack(3, 'payloads', payloads, 'invalid', invalid, 'expanded', expanded) as (stage, rows)"))
-    newest = _newest_rows(payloads)
+    newest = newest_rows(payloads)
     key_counts = newest.agg(
         F.count(F.lit(1)).alias("newest"),
         F.count_if(_complete()).alias("complete"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import epoch_seconds_to_ntz
 from spokewise.plans import (
-    analytics, current, demand_model, history, hourly, marts, monthly_refresh, network, nightly, rides, ridership, stations, trips, weather_rides,
+    analytics, current, demand_model, history, hourly, marts, monthly_refresh, network, nightly, rides, ridership, stations, trips, weather_gaps, weather_rides,
 )
 from spokewise.schemas import (
     CLEAN_TRIP_COLUMNS, CLEAN_TRIP_SCHEMA, COMFORT_SUMMARY_COLUMNS, HOURLY_WEATHER_SCHEMA, TRIP_COLUMNS,
@@ -497,3 +497,10 @@ def ridership_any_range(spark: SparkSession, data_dir: str, ranges: list | None
 def station_demand_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each station's share of all rides changed lastingly."""
     return ridership.station_demand_shifts(_clean(spark, data_dir))
+
+
+def fill_weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every missing hourly weather value estimated, with its range; the completed table is written beside."""
+    complete, path = weather_gaps.complete_hourly_weather(_payloads(spark, data_dir)), scratch_path(spark, "complete_hourly_weather")
+    complete.write.parquet(path)
+    return weather_gaps.weather_estimates(_read_back(complete, path))
