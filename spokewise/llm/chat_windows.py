@@ -35,6 +35,15 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[]\\*)\\{_TAILS}", "$1")
 
 
+def _role_line(role: Column) -> Column:
+    """The role as written after a turn's mark: on one line, so a line break in it becomes %0A and a percent sign %25."""
+    return escape(F.replace(F.replace(role, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A")))
+
+
+def _read_role(line: Column) -> Column:
+    return F.replace(F.replace(unescape(line), F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
+
+
 def chat_windows(turns: DataFrame, max_size: int = 1024, history_size: int = 256) -> DataFrame:
     """One row per window: conv_id, window, ``text``, ``repeated`` and ``loss``.
 
@@ -44,11 +53,10 @@ def chat_windows(turns: DataFrame, max_size: int = 1024, history_size: int = 256
     at most ``max_size`` words, marks included, except where one turn or the
     system turn alone is too long: turns are never cut.
 
-    NULL texts and roles are empty; line breaks in a role become spaces.
-    Turns that tie are ordered by role and text, and repeated rows stay.  A
+    NULL texts and roles are empty.  Turns that tie are ordered by role and text, and repeated rows stay.  A
     NULL conv_id is a conversation like any other.
     """
-    said = turns.select("conv_id", "turn", F.replace(F.coalesce("role", F.lit("")), F.lit("\n"), F.lit(" ")).alias("role"),
+    said = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                         F.coalesce("text", F.lit("")).alias("text"))
     sized = said.withColumns({"size": F.size(words(F.col("text"))).cast("long") + MARK_SIZE,
                               "part": F.floor(F.coalesce("turn", F.lit(-1)) / 1024)})
@@ -89,7 +97,7 @@ def chat_windows(turns: DataFrame, max_size: int = 1024, history_size: int = 256
 
 def _formatted() -> list[Column]:
     """The text, context length and loss spans of a window's ``turns``."""
-    head = lambda turn: F.concat(F.lit("<s>"), escape(turn["role"]), F.lit("\n"))
+    head = lambda turn: F.concat(F.lit("<s>"), _role_line(turn["role"]), F.lit("\n"))
     written = F.transform("turns", lambda turn: F.concat(head(turn), escape(turn["text"]), F.lit("</s>")))
     # Adds up the turns from the first, noting where each text to learn starts.
     spans = F.aggregate(
@@ -113,7 +121,7 @@ def read_windows(windows: DataFrame) -> DataFrame:
     """
     marked = F.slice(F.split("text", "</s>"), F.col("repeated") + 1, F.length("text"))
     turns = F.transform(F.filter(marked, lambda x: x != ""), lambda x: F.struct(
-        unescape(F.substring_index(F.substring(x, 4, 2**31 - 1), "\n", 1)).alias("role"),
+        _read_role(F.substring_index(F.substring(x, 4, 2**31 - 1), "\n", 1)).alias("role"),
         unescape(F.substr(x, F.locate("\n", x) + 1)).alias("text")))
     learned = F.transform("loss", lambda span: unescape(F.substr(F.col("text"), span["start"] + 1, span["length"])))
     parts = windows.select("conv_id", F.length("text").alias("chars"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections.abc import Callable, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +64,8 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pieces of that length and a rest; all others are one piece.  Returns id,
     ``start``, ``size``, ``sequence``, ``offset`` and ``length`` (of the
     sequence).  Documents without words, NULL texts included, take no room
-    and are left out.  Repeated rows are packed as often as they occur.
+    and are left out.  Repeated rows are packed as often as they occur, and
+    so are rows without an id.
     """
     longest = max(lengths)
     sizes = docs.select(F.col(id_col).alias("id"), F.size(words(F.col(text_col))).alias("n")).where("n > 0")
@@ -74,13 +75,14 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     groups = max(1, -(-pieces.count() // pieces_together))
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("id", "start"), F.lit(groups)))
 
-    def place(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["size", "id", "start"], ascending=[False, True, True])
-        sequence, offset, final = pack(group["size"].tolist(), lengths)
-        return group.assign(sequence=[f"{k}-{s}" for k, s in zip(group["group"], sequence)], offset=offset,
-                            length=[final[s] for s in sequence])[["id", "start", "size", "sequence", "offset", "length"]]
+    def place(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("size", "descending"), ("id", "ascending"), ("start", "ascending")])
+        sequence, offset, final = pack(group["size"].to_pylist(), lengths)
+        names = [f"{k}-{s}" for k, s in zip(group["group"].to_pylist(), sequence)]
+        return pa.table({"id": group["id"], "start": group["start"], "size": group["size"], "sequence": pa.array(names, pa.string()),
+                         "offset": pa.array(offset, pa.int32()), "length": pa.array([final[s] for s in sequence], pa.int32())})
 
     id_type = pieces.schema["id"].dataType.simpleString()
     return (dealt.groupBy("group")
-            .applyInPandas(place, f"id {id_type}, start int, size int, sequence string, offset int, length int")
+            .applyInArrow(place, f"id {id_type}, start int, size int, sequence string, offset int, length int")
             .withColumnRenamed("id", id_col))

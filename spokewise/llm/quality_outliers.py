@@ -138,11 +138,12 @@ def usual_vectors(vectors: DataFrame) -> DataFrame:
                 for i in range(len(PARTS)) for j in range(i + 1)}
     estimates = shared_table(_with_factor(_shrunk(shared_table(spread.withColumns(diagonal), "spreads"))), "estimates")
     parts = list(PARTS)
-    # Three quarters of two or three documents, rounded up, would be all of them, the odd one too.
-    limit = F.when(F.count("*") < 4, F.percentile_approx("distance", 0.5)).otherwise(F.percentile_approx("distance", NEAREST_SHARE))
     for _ in range(CONCENTRATION_STEPS):
         placed = _join_group(vectors, estimates).select("group", "slot", *parts, _squared_distance().alias("distance"))
-        limits = shared_table(placed.groupBy("group").agg(limit.alias("limit")), "limits")
+        # Two more documents at each centre make the share leave out someone in a group of two, too.
+        centres = estimates.select("group", F.explode(F.array(F.lit(0.0), F.lit(0.0))).alias("distance"))
+        limits = shared_table(placed.select("group", "distance").union(centres).groupBy("group")
+                              .agg(F.percentile_approx("distance", NEAREST_SHARE).alias("limit")), "limits")
         nearest = _join_group(placed, limits).where(F.col("distance") <= F.col("limit"))
         moments = {f"c{i}{j}": CONSISTENCY * F.covar_samp(parts[i], parts[j]) for i in range(len(parts)) for j in range(i + 1)}
         means = F.struct(*[F.avg(p).alias(p) for p in parts]).alias("centre")

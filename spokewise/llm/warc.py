@@ -49,7 +49,7 @@ def record_bytes(record: dict) -> bytes:
     revisit = record["refers_to"] is not None
     block = head if revisit else head + payload
     fields = [("WARC-Type", "revisit" if revisit else "response"),
-              ("WARC-Record-ID", f"<urn:page:{record['page_id']}>"),
+              ("WARC-Record-ID", f"<urn:page:{'' if record['page_id'] is None else record['page_id']}>"),
               ("WARC-Date", record["date"]),
               ("WARC-Target-URI", "".join(c if " " < c else f"%{ord(c):02X}" for c in record["url"] or "")),
               ("WARC-Payload-Digest", f"sha256:{record['payload_digest']}")]
@@ -68,7 +68,8 @@ def parse_record(data: bytes) -> dict:
     reply, _, payload = block.partition(b"\r\n\r\n")
     revisit = fields["WARC-Type"] == "revisit"
     said = next(int(line[15:]) for line in reply.split(b"\r\n") if line.lower().startswith(b"content-length:"))
-    return {"page_id": int(fields["WARC-Record-ID"][10:-1]), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
+    page = fields["WARC-Record-ID"][10:-1]
+    return {"page_id": int(page) if page else None, "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
             "payload_bytes": said if revisit else len(payload),
             "payload_digest": fields["WARC-Payload-Digest"][7:] if revisit else hashlib.sha256(payload).hexdigest(),
             "refers_to": int(fields["WARC-Refers-To"][10:-1]) if revisit else None,
@@ -106,7 +107,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, records_per_archive
 
     Of equal payloads of at least 100 bytes, the page with the smallest id
     is stored and the others revisit it.  NULL html is empty.  Rows that
-    repeat an id with its payload are all stored.  Returns (archive, records).
+    repeat an id with its payload are all stored, and so are rows without an id.  Returns (archive, records).
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     full = pages.select("page_id", "url", F.encode(html, "UTF-8").alias("payload"),
