@@ -11,7 +11,7 @@ At each run, with an image of the source and an instant ``as_of``:
 * anything else changes nothing, even if untracked columns differ.
 
 Closed versions never change.  Two forms are provided: ``scd2_merge`` applies
-one run to a stored history (set-based: one full outer join of open versions
+one run to a whole history (set-based: one full outer join of open versions
 and the image), and ``versions_from_states`` builds the whole history at once
 from a per-key sequence of states, for histories whose runs can be derived
 from the data itself.

@@ -4,8 +4,8 @@ Each history is defined by a sequence of snapshot runs over images of its
 table.  Rather than replaying the runs one after another (each re-reading
 everything before it), the states every key takes at the runs that can
 change it are derived from the data in one pass, and the versions follow
-from those states (``versions_from_states``).  ``scd2_merge`` applies a
-single run to a stored history and is what a scheduled refresh uses.
+from those states (``versions_from_states``).  A scheduled refresh instead adds
+one run's changes to a stored history (``operators.change_log``).
 """
 
 from __future__ import annotations

@@ -1,9 +1,4 @@
--- One archive request per site over the days the archive replies span (DuckDB SQL).
-WITH span AS (
-    SELECT CAST(make_timestamp(min(hourly."time") * 1000000) AS DATE) AS s,
-           CAST(make_timestamp((max(hourly.time_end) - 1) * 1000000) AS DATE) AS e
-    FROM hourly_payloads
-)
-SELECT site_id, latitude, longitude, span.s AS start_date, span.e AS end_date,
+-- One archive request per site for the default range of months, 2021-10 to 2024-10 (DuckDB SQL).
+SELECT site_id, latitude, longitude, DATE '2021-10-01' AS start_date, DATE '2024-10-31' AS end_date,
        'temperature_2m,relative_humidity_2m,apparent_temperature,rain' AS variables, 'fahrenheit' AS temperature_unit
-FROM weather_sites, span
+FROM weather_sites

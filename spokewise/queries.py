@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions import epoch_seconds_to_ntz
 from spokewise.plans import (
     analytics, current, demand_model, history, hourly, marts, monthly_refresh, network, nightly, rides, ridership, stations, trips, weather_gaps, weather_rides,
 )
@@ -325,13 +324,10 @@ def monthly_refresh_log(spark: SparkSession, data_dir: str, state_dir: str | Non
 
 # --- requests, files and archives -------------------------------------------
 
-def hourly_archive_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One archive request per site, covering the days the archive replies already span."""
-    payloads = _payloads(spark, data_dir)
-    span = payloads.select(F.min("hourly.time").alias("t0"), F.max("hourly.time_end").alias("t1"))
-    start = F.to_date(epoch_seconds_to_ntz(span.select("t0").scalar()))
-    end = F.to_date(epoch_seconds_to_ntz(span.select(F.col("t1") - 1).scalar()))
-    return requests.hourly_archive_requests(read_table(spark, data_dir, "weather_sites"), start, end)
+def hourly_archive_requests(spark: SparkSession, data_dir: str, start_date: str = "2021-10-01",
+                            end_date: str = "2024-10-31") -> DataFrame:
+    """One archive request per site for a range of days, both included; by default the months of the trip export plan."""
+    return requests.hourly_archive_requests(read_table(spark, data_dir, "weather_sites"), start_date, end_date)
 
 
 def current_conditions_requests(spark: SparkSession, data_dir: str) -> DataFrame:
