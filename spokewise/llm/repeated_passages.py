@@ -6,6 +6,10 @@ each task counts its own, the sketches are merged, and only windows that
 the merged sketch estimates to repeat are grouped exactly.  Estimates are
 never too low, so no repeated window is missed.
 
+The sketch grows with the text.  It is split by hash into blocks, each for a
+fixed amount of text, and no task holds more than one block at a time: the
+phrases go to their block's task, and those that repeat come back to their text.
+
 The sketch counts each window by its smallest phrase of eight words in hash
 order.  Neighbouring windows mostly share that phrase, so there are far
 fewer phrases to count than windows; windows with equal words have equal
@@ -19,14 +23,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 35
 PHRASE = 8
-# The sketch has two rows of 2**SKETCH_BITS counters.  A task gets one bit for each: at least two, or not.
-SKETCH_BITS = 27
-_BLOCK_BITS = 20
+# A block of the sketch has two rows of 2**BLOCK_BITS counters and serves so many bytes of text.  With words of one
+# letter, the most there can be, one counter in four is in use.
+BLOCK_BITS = 20
+BLOCK_TEXT = 8_000_000
 # Bytes of text hashed at a time, and phrases gathered before they are passed on.
 _TEXT_BYTES = 2_000_000
 _GATHERED = 4_000_000
@@ -102,13 +107,26 @@ def _windows(counts: np.ndarray, hashes: np.ndarray, window: int) -> tuple[np.nd
     return begin, (low[begin] & np.uint64(_PLACE)).astype(np.int64), phrases
 
 
-def _cells(phrases: np.ndarray) -> list[np.ndarray]:
-    return [((phrases * factor) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64) for factor in _ROW_FACTORS]
+def _cells(phrases: np.ndarray, blocks: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each phrase's block and its two counters there; those of the second row follow those of the first."""
+    one, two = (_mixed(phrases * factor) for factor in _ROW_FACTORS)
+    block = ((one >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
+    low = np.uint64((1 << bits) - 1)
+    return block.astype(np.int64), np.stack([one & low, (two & low) + low + np.uint64(1)]).astype(np.int64)
+
+
+def _at_most_two(values: np.ndarray) -> np.ndarray:
+    """The values in order, each once or twice: more doesn't matter."""
+    values = np.sort(values)
+    return values[np.r_[True, True, values[2:] != values[:-2]][:len(values)]]
 
 
-def _sketch_batches(window: int):
-    blocks = 1 << (SKETCH_BITS - _BLOCK_BITS)
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Where each stretch of equal values begins."""
+    return np.flatnonzero(np.r_[True, values[1:] != values[:-1]][:len(values)])
 
+
+def _sketch_batches(window: int, blocks: int, bits: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, size = [], 0
         for batch in batches:
@@ -125,54 +143,94 @@ def _sketch_batches(window: int):
 
     def counted(gathered: list[np.ndarray]) -> pa.RecordBatch:
         """A task's sketch by blocks: the counters above zero, named twice if they are above one."""
-        names, parts = [], []
-        for row, cells in enumerate(_cells(np.concatenate(gathered))):
-            cells.sort()
-            cells = cells[np.r_[True, True, cells[2:] != cells[:-2]][:len(cells)]]
-            edges = np.searchsorted(cells, np.arange(blocks + 1) << _BLOCK_BITS)
-            low = (cells & ((1 << _BLOCK_BITS) - 1)).astype(np.uint32)
-            for block in np.flatnonzero(np.diff(edges)).tolist():
-                names.append(row * blocks + block)
-                parts.append(low[edges[block]:edges[block + 1]].tobytes())
-        return pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), pa.array(parts, pa.binary())], ["block", "cells"])
+        block, cells = _cells(np.concatenate(gathered), blocks, bits)
+        cells = _at_most_two(((block << (bits + 1)) | cells).ravel())
+        block = cells >> (bits + 1)
+        begin = _starts(block)
+        offsets = (np.r_[begin, len(cells)] * 4).astype(np.int32)
+        low = (cells & ((2 << bits) - 1)).astype(np.uint32)
+        parts = pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(offsets), pa.py_buffer(low)])
+        return pa.RecordBatch.from_arrays([pa.array(block[begin].astype(np.int32)), parts], ["block", "cells"])
     return run
 
 
 def _merge_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the tasks' sketches block by block (rows come sorted by block); return one bit per counter."""
-    current, once, twice = None, None, None
+    """Add the tasks' sketches block by block (rows come sorted by block); return the counters of two or more."""
+    current, parts, size = None, [], 0
 
     def done() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([np.packbits(twice).tobytes()], pa.binary())],
+        cells = _at_most_two(np.concatenate(parts))
+        repeated = cells[1:][cells[1:] == cells[:-1]]
+        return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([repeated.tobytes()], pa.binary())],
                                           ["block", "repeated"])
     for batch in batches:
         for block, cells in zip(batch.column(0).to_pylist(), batch.column(1)):
             if block != current:
                 if current is not None:
                     yield done()
-                current = block
-                once, twice = np.zeros((2, 1 << _BLOCK_BITS), dtype=bool)
-            found = np.frombuffer(cells.as_buffer(), dtype=np.uint32)
-            twice[found[once[found]]] = True
-            twice[found[1:][found[1:] == found[:-1]]] = True
-            once[found] = True
+                current, parts, size = block, [], 0
+            parts.append(np.frombuffer(cells.as_buffer(), dtype=np.uint32))
+            size += len(parts[-1])
+            if size > _GATHERED:
+                parts = [_at_most_two(np.concatenate(parts))]
+                size = 0
     if current is not None:
         yield done()
 
 
-def _candidate_batches(window: int, sketch):
+def _phrase_batches(window: int, blocks: int, bits: int):
+    """The phrases of every text, each with the block that counts it; copies of a text send them once a batch."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(sketch.value, dtype=np.uint8).reshape(2, -1)
         for batch in batches:
-            rows, places, first_hash, second_hash = [], [], [], []
+            names = np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])
+            batch = batch.take(pa.array(np.sort(np.unique(names, axis=1, return_index=True)[1])))
             for first, counts, hashes in word_hashes(batch.column(2)):
+                if len(hashes) >= window:
+                    _, places, phrases = _windows(counts, hashes, window)
+                    places = np.unique(places)
+                    text = pa.array(first + np.repeat(np.arange(len(counts)), counts)[places])
+                    phrases = phrases[places]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(_cells(phrases, blocks, bits)[0].astype(np.int32)), pa.nulls(len(phrases), pa.binary()),
+                         pa.array(phrases.view(np.int64)), batch.column(0).take(text), batch.column(1).take(text)],
+                        ["block", "repeated", "phrase", "key", "check"])
+    return run
+
+
+def _likely_batches(blocks: int, bits: int):
+    """The phrases whose counters are both two or more; each block's sketch comes before its phrases."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeated = np.zeros(2 << bits, dtype=bool)
+        marked = np.empty(0, dtype=np.uint32)
+        for batch in batches:
+            block, phrase = batch.column(0).to_numpy(), batch.column(2).to_numpy().view(np.uint64)
+            likely = np.zeros(len(block), dtype=bool)
+            begin = _starts(block)
+            for start, end in zip(begin.tolist(), [*begin[1:].tolist(), len(block)]):
+                sketch = batch.column(1)[start]
+                if sketch.is_valid:
+                    repeated[marked] = False
+                    marked = np.frombuffer(sketch.as_buffer(), dtype=np.uint32)
+                    repeated[marked] = True
+                    start += 1
+                likely[start:end] = repeated[_cells(phrase[start:end], blocks, bits)[1]].all(axis=0)
+            found = pa.array(np.flatnonzero(likely))
+            yield pa.RecordBatch.from_arrays([batch.column(k).take(found) for k in (2, 3, 4)], ["phrase", "key", "check"])
+    return run
+
+
+def _candidate_batches(window: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(batch.column(3).is_valid())
+            repeated = np.unique(batch.column(3).flatten().to_numpy())
+            rows, places, first_hash, second_hash = [], [], [], []
+            for first, counts, hashes in word_hashes(batch.column(2).field("text")):
                 if len(hashes) < window:
                     continue
                 begin, phrase_at, phrases = _windows(counts, hashes, window)
-                likely = np.ones(len(phrases), dtype=bool)
-                for row, cells in enumerate(_cells(phrases)):
-                    likely &= (bits[row][cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1 == 1
-                begin = begin[likely[phrase_at]]
+                chosen, phrase_at = np.unique(phrase_at, return_inverse=True)
+                begin = begin[np.isin(phrases[chosen].view(np.int64), repeated)[phrase_at]]
                 text = np.repeat(np.arange(len(counts)), counts)[begin]
                 rows.append(first + text)
                 places.append(begin - (np.cumsum(counts) - counts)[text])
@@ -231,7 +289,7 @@ def _kept_batches(window: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total, removed, kept = [], [], []
-            for text, found in zip(batch.column(1), batch.column(2)):
+            for text, found in zip(batch.column(0).field("text"), batch.column(1)):
                 tokens = (text.as_py() or "").encode().split()
                 total.append(len(tokens))
                 if found.is_valid and len(found.values):
@@ -244,26 +302,31 @@ def _kept_batches(window: int):
                     tokens = [tokens[k] for k in np.flatnonzero(keep).tolist()]
                 removed.append(total[-1] - len(tokens))
                 kept.append(b" ".join(tokens).decode())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
+            yield pa.RecordBatch.from_arrays([batch.column(0).field("id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
                                               pa.array(kept, pa.string())], ["id", "n_words", "n_removed", "kept_text"])
     return run
 
 
-def repeated_phrases(texts: DataFrame, window: int = WINDOW) -> bytes:
-    """The merged sketch of a table with one text column: a bit per counter, set if it is two or more."""
-    parts = texts.mapInArrow(_sketch_batches(window), "block int, cells binary")
-    merged = (parts.repartition("block").sortWithinPartitions("block")
-              .mapInArrow(_merge_batches, "block int, repeated binary").toArrow())
-    blocks = 2 << (SKETCH_BITS - _BLOCK_BITS)
-    size = (1 << _BLOCK_BITS) // 8
-    sketch = bytearray(blocks * size)
-    for block, bits in zip(merged["block"].to_pylist(), merged["repeated"].to_pylist()):
-        sketch[block * size:(block + 1) * size] = bits
-    return bytes(sketch)
+def repeated_phrases(texts: DataFrame, window: int = WINDOW, block_bits: int = BLOCK_BITS,
+                     block_text: int = BLOCK_TEXT) -> DataFrame:
+    """(phrase, key, check) for the phrases that the sketch estimates to occur twice or more.
 
-
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             window: int = WINDOW) -> DataFrame:
+    ``texts`` has the columns key, check and text; the first two name a text.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = 1 + size // block_text
+    parts = texts.select("text").mapInArrow(_sketch_batches(window, blocks, block_bits), "block int, cells binary")
+    sketch = parts.repartition("block").sortWithinPartitions("block").mapInArrow(_merge_batches, "block int, repeated binary")
+    none = F.lit(0).cast("long")
+    phrases = texts.select("key", "check", "text").mapInArrow(
+        _phrase_batches(window, blocks, block_bits), "block int, repeated binary, phrase long, key long, check int")
+    return (sketch.select("block", "repeated", none.alias("phrase"), none.alias("key"), F.lit(0).alias("check")).union(phrases)
+            .repartition("block").sortWithinPartitions("block", F.col("repeated").isNull())
+            .mapInArrow(_likely_batches(blocks, block_bits), "phrase long, key long, check int"))
+
+
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW,
+                             block_bits: int = BLOCK_BITS, block_text: int = BLOCK_TEXT) -> DataFrame:
     """One row per document: id, n_words, n_removed and ``kept_text``.
 
     A word goes if any window of ``window`` words that covers it starts
@@ -273,16 +336,20 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     copies of each other.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    # Two hashes of the text stand for it; copies share their findings.
-    texts = docs.select(F.xxhash64(text).alias("key"), F.hash(text).alias("check"), text.alias("text"))
-    sketch = docs.sparkSession.sparkContext.broadcast(repeated_phrases(texts.select("text"), window))
-    found = texts.mapInArrow(_candidate_batches(window, sketch), "one long, two long, key long, check int, place int, run int")
+    # Two hashes of the text stand for it; copies share their findings.  Both joins below take the same columns of
+    # the documents, so that Spark shuffles these once.
+    texts = docs.select(F.xxhash64(text).alias("key"), F.hash(text).alias("check"),
+                        F.struct(F.col(id_col).alias("id"), text.alias("text")).alias("doc"))
+
+    def with_findings(found: DataFrame, value: Column, name: str) -> DataFrame:
+        named = found.groupBy(F.col("key").alias("_key"), F.col("check").alias("_check")).agg(F.collect_set(value).alias(name))
+        return texts.join(named, (F.col("key") == F.col("_key")) & (F.col("check") == F.col("_check")), "left")
+
+    phrases = repeated_phrases(texts.select("key", "check", "doc.text"), window, block_bits, block_text)
+    windows = (with_findings(phrases, F.col("phrase"), "phrases").select("key", "check", "doc", "phrases")
+               .mapInArrow(_candidate_batches(window), "one long, two long, key long, check int, place int, run int"))
     # A window has a row per batch of texts at most, so even a very common one is a small group.
-    spans = (found.repartition("one").sortWithinPartitions("one", "two")
-             .mapInArrow(_match_batches, "key long, check int, place int, run int")
-             .groupBy("key", "check").agg(F.collect_set(F.struct("place", "run")).alias("spans")))
-    named = spans.select(F.col("key").alias("_key"), F.col("check").alias("_check"), "spans")
-    joined = (docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("key"), F.hash(text).alias("check"))
-              .join(named, (F.col("key") == F.col("_key")) & (F.col("check") == F.col("_check")), "left"))
-    schema = f"id {joined.schema['id'].dataType.simpleString()}, n_words long, n_removed long, kept_text string"
-    return joined.select("id", "text", "spans").mapInArrow(_kept_batches(window), schema)
+    spans = (windows.repartition("one").sortWithinPartitions("one", "two")
+             .mapInArrow(_match_batches, "key long, check int, place int, run int"))
+    schema = f"id {docs.schema[id_col].dataType.simpleString()}, n_words long, n_removed long, kept_text string"
+    return with_findings(spans, F.struct("place", "run"), "spans").select("doc", "spans").mapInArrow(_kept_batches(window), schema)

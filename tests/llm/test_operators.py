@@ -124,6 +124,22 @@ def test_passages(docs, rows):
     assert got == dict(enumerate(plain.remove_passages([r["text"] for r in rows])))
 
 
+def test_passages_with_a_small_sketch(docs, rows):
+    got = _by_id(repeated_passages.remove_repeated_passages(docs, block_bits=6, block_text=2000), "n_words", "n_removed", "kept_text")
+    assert got == dict(enumerate(plain.remove_passages([r["text"] for r in rows])))
+
+
+def test_the_sketch_grows_with_the_text(spark):
+    rng = random.Random(8)
+    shares = []
+    for n in (40, 400):
+        texts = [(k, 0, " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(300))) for k in range(n)]
+        likely = repeated_passages.repeated_phrases(spark.createDataFrame(texts, "key long, check int, text string"),
+                                                    block_bits=8, block_text=2000)
+        shares.append(likely.count() / (20 * n))
+    assert max(shares) < 0.1
+
+
 def test_token_counts_match_the_tokenizer(docs, rows):
     from tokenizers import Tokenizer
 
