@@ -4,8 +4,9 @@ The index has one entry per distinct text: a 64-bit key, a digest, the id
 that stays and the number of rows.  A directory maps the leading bits of a
 key to a bucket.  It doubles while a bucket is overfull: that bucket splits
 on its next bit, the others stay.  A bucket is a folder of the index with a
-range of keys, written by one task.  Texts that share a key are chained:
-they are told apart by comparing their bytes.
+range of keys.  Documents are dealt to the buckets, and one task owns each:
+it finds the keys that repeat, and there compares the texts themselves, so
+that different texts with one key form a chain of entries.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ BUCKET_ENTRIES = 1_000_000
 # Leading key bits in use: 2**FIRST_DEPTH buckets at first, at most 2**LAST_DEPTH.
 FIRST_DEPTH = 4
 LAST_DEPTH = 16
+# Copies collapse in so many groups before they are dealt, so a very common text costs its bucket this many rows.
+SLOTS = 16
 
 
 @dataclass(frozen=True)
@@ -65,38 +68,47 @@ def split_buckets(keys: DataFrame, bucket_entries: int = BUCKET_ENTRIES, first_d
     return reduce(DataFrame.union, settled)
 
 
+def _owned(rows: DataFrame, directory: DataFrame, value: str) -> DataFrame:
+    """Deal (key, value, keep_id, group_size) to the owners of the buckets, who join equal values of a key."""
+    cell = F.lpad(F.bin(F.shiftrightunsigned("key", 64 - LAST_DEPTH)), LAST_DEPTH, "0")
+    # The directory has at most 2**LAST_DEPTH rows of two short strings, under 5 MB.
+    return (rows.withColumn("cell", cell).join(F.broadcast(directory), "cell").repartition("bucket")
+            .groupBy("bucket", "key", value).agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")))
+
+
+def _collapsed(rows: DataFrame, value: str) -> DataFrame:
+    """Rows (id, key, value) with the copies of each slot as one row; tasks combine theirs before the shuffle."""
+    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS))
+    return (rows.groupBy(slot.alias("slot"), "key", value)
+            .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")).drop("slot"))
+
+
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", key_bits: int = 64,
                 bucket_entries: int = BUCKET_ENTRIES) -> DuplicateIndex:
     """Index the distinct texts of ``docs``, equal when identical after lower-casing A-Z only.
 
-    Copies collapse within each task before anything is shuffled, so a text
-    that a third of all rows repeat costs its bucket one entry.  Only texts
-    whose key repeats are read again to compare them.
+    The owners get keys and digests first.  Only texts whose key repeats are
+    read again and dealt to the same buckets, where they are compared.
     """
     text = lower_ascii(F.col(text_col))
     rows = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_id"), F.col(text_col).alias("text"))
     documents = shared_table(rows.select("id", "text_id", lower_ascii(F.col("text")).alias("text"))
                              .select("id", "text_id", _key(F.col("text"), key_bits).alias("key"),
                                      _digest(F.col("text")).alias("digest")), "index_documents")
-    found = documents.groupBy("key", "digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-    found = shared_table(found, "index_found")
+    arriving = shared_table(_collapsed(documents, "digest"), "index_arriving")
+    directory = shared_table(split_buckets(arriving.select("key"), bucket_entries), "index_cells")
+    found = shared_table(_owned(arriving, directory, "digest"), "index_found")
     repeated = found.groupBy("key").agg(F.sum("group_size").alias("n")).where(F.col("n") > 1)
     to_compare = shared_table(documents.join(repeated, "key", "left_semi").select("id").distinct(), "index_to_compare")
-    chained = (docs.join(to_compare, docs[id_col].eqNullSafe(to_compare["id"]), "left_semi")
-               .select(F.col(id_col).alias("id"), text.alias("text"))
-               .groupBy("text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-               .select(_key(F.col("text"), key_bits).alias("key"), _digest(F.col("text")).alias("digest"),
-                       "keep_id", "group_size")
-               .join(repeated, "key", "left_semi"))
-    entries = found.join(repeated, "key", "left_anti").union(chained)
-    directory = split_buckets(found.select("key"), bucket_entries)
-    cell = F.lpad(F.bin(F.shiftrightunsigned("key", 64 - LAST_DEPTH)), LAST_DEPTH, "0")
+    texts = (docs.join(to_compare, docs[id_col].eqNullSafe(to_compare["id"]), "left_semi")
+             .select(F.col(id_col).alias("id"), _key(text, key_bits).alias("key"), text.alias("text")))
+    chained = (_owned(_collapsed(texts, "text"), directory, "text").join(repeated, "key", "left_semi")
+               .withColumn("digest", _digest(F.col("text"))))
+    columns = ["key", "digest", "keep_id", "group_size", "bucket"]
+    entries = found.join(repeated, "key", "left_anti").select(columns).union(chained.select(columns))
     path = scratch_path(docs.sparkSession, "duplicate_index")
-    # The directory has at most 2**LAST_DEPTH rows of two short strings, under 5 MB.
-    (entries.withColumn("cell", cell).join(F.broadcast(directory), "cell").drop("cell")
-     .repartition("bucket").write.partitionBy("bucket").parquet(path))
-    stored = docs.sparkSession.read.schema(entries.withColumn("bucket", F.lit("")).schema).parquet(path)
-    return DuplicateIndex(documents, stored)
+    entries.repartition("bucket").write.partitionBy("bucket").parquet(path)
+    return DuplicateIndex(documents, docs.sparkSession.read.schema(entries.schema).parquet(path))
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", key_bits: int = 64,

@@ -101,6 +101,16 @@ def remove_passages(texts: list[str | None], window: int = 35) -> list[tuple[int
     return out
 
 
+def count_phrases(text: bytes, sample: bytes) -> int:
+    """Phrases of a text, each the longest that occurs in the sample from where the last one ended."""
+    begin, breaks = 0, 0
+    for at in range(len(text)):
+        if text[begin:at + 1] not in sample:
+            breaks += 1
+            begin = at if text[at:at + 1] in sample else at + 1
+    return 1 + breaks
+
+
 def search_terms(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", lower_ascii(text))
 

@@ -151,6 +151,15 @@ def test_token_counts_match_the_tokenizer(docs, rows):
     assert _by_id(token_counts.count_tokens(docs, definition, frequent=20), "n_tokens") == want
 
 
+def test_frequent_pieces_fit_their_table(spark):
+    pieces = spark.createDataFrame([(f"p{k}", 1 + 1000 // (k + 1)) for k in range(500)] + [("-" * 320, 5000)], "piece string, n long")
+    for frequent in (5, 40, 10_000):
+        got = {r["piece"]: r["n"] for r in token_counts.frequent_pieces(pieces, frequent).collect()}
+        rest = [r["n"] for r in pieces.collect() if r["piece"] not in got]
+        assert len(got) <= frequent and (not got or min(got.values()) > max(rest, default=0))
+        assert ("-" * 320 in got) == (frequent > 11)
+
+
 def test_languages_are_told_apart(spark):
     # Made-up languages: each has its own syllables.
     rng = random.Random(5)
@@ -163,6 +172,15 @@ def test_languages_are_told_apart(spark):
     assert got == {k: (lang if k < 90 else "und",) for k, _, lang in new}
 
 
+def test_phrases_of_short_and_long_texts():
+    rng = random.Random(9)
+    made = lambda letters, n: "".join(rng.choices(letters, k=n)).encode()
+    samples = (("aa", made("abc ", 3000)), ("bb", made("bcd ", 3000) + b"a" * 900), ("cc", b"x"))
+    texts = [made("abcd z", n) for n in (1, 511, 512, 513, 5000)] + [b"a" * 3000, b"", made("abc ", 1200)]
+    got = language_id.count_phrases(texts, samples).tolist()
+    assert got == [[plain.count_phrases(text, sample) for _, sample in samples] for text in texts]
+
+
 def test_chat_windows_read_back(spark):
     # Made-up turns, some with the template's control strings inside.
     rng = random.Random(2)
