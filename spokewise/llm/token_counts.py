@@ -29,9 +29,9 @@ PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{
 _SETTLED = ((0x0, 0x52F), (0x2000, 0x2064), (0x20A0, 0x20B5), (0x3000, 0x30FF), (0x4E00, 0x9FA5), (0xAC00, 0xD7A3))
 _NEWER = regex.compile("[^" + "".join(f"{chr(a)}-{chr(b)}" for a, b in _SETTLED) + "]")
 
-# The table of frequent pre-tokens holds at most this many, each of at most so many characters.
+# The table of frequent pre-tokens holds at most this many; each 32 characters of a longer one count as another.
 FREQUENT = 250_000
-FREQUENT_CHARS = 32
+_CHARS = 32
 # Different pre-tokens that a task gathers before it passes them on.
 _GATHERED = 400_000
 
@@ -115,6 +115,22 @@ def _document_batches(definition: str, frequent):
     return run
 
 
+def frequent_pieces(pieces: DataFrame, frequent: int) -> DataFrame:
+    """The pieces (piece, n, ...) of the highest counts ``n``, at most ``frequent`` of them.
+
+    Counts fall into classes, eight to each doubling; whole classes are taken from the top while they fit.
+    """
+    level = F.floor(F.log2("n") * 8)
+    sizes = pieces.groupBy(level.alias("level")).agg(F.sum(1 + F.floor(F.length("piece") / _CHARS)).alias("size")).collect()
+    lowest, held = None, 0
+    for row in sorted(sizes, reverse=True):
+        held += row["size"]
+        if held > frequent:
+            break
+        lowest = row["level"]
+    return pieces.where(F.lit(False) if lowest is None else level >= lowest)
+
+
 def count_tokens(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text",
                  frequent: int = FREQUENT) -> DataFrame:
     """(id, n_bytes, n_tokens) per document, as the tokenizer defined by ``definition`` (its JSON text) counts them.
@@ -131,8 +147,7 @@ def count_tokens(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
     pieces = (texts.select("text").mapInArrow(_vocabulary_batches(definition), "piece string, n long")
               .groupBy("piece").agg(F.sum("n").alias("n")))
     encoded = shared_table(pieces.mapInArrow(_encoded_batches(definition), "piece string, n long, tokens long"), "pieces")
-    top = (encoded.where(F.length("piece") <= FREQUENT_CHARS).orderBy(F.desc("n"), "piece").limit(frequent)
-           .select("piece", "tokens").toArrow())
+    top = frequent_pieces(encoded, frequent).select("piece", "tokens").toArrow()
     known = spark.sparkContext.broadcast(dict(zip(top["piece"].to_pylist(), top["tokens"].to_pylist())))
     schema = (f"id {texts.schema['id'].dataType.simpleString()}, key long, n_bytes long, tokens long, "
               "rare array<struct<piece: string, n: long>>")
