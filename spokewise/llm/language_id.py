@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 # Bounds of the labelled sample: documents and bytes per language.
 SAMPLE_DOCS = 64
 SAMPLE_BYTES = 32_768
-# Texts are parsed in pieces of so many bytes, many side by side; a piece ends a phrase.
+# Texts are parsed in pieces of so many bytes, many side by side.
 PIECE_BYTES = 512
 _SIDE_BY_SIDE = 16_384
 
@@ -87,7 +87,12 @@ def _parsers(samples: tuple[tuple[str, bytes], ...]) -> tuple[np.ndarray, np.nda
 
 
 def count_phrases(texts: list[bytes], samples: tuple[tuple[str, bytes], ...]) -> np.ndarray:
-    """Phrases of each text (rows) in each language (columns)."""
+    """Phrases of each text (rows) in each language (columns).
+
+    At first every piece of a text starts a phrase.  Then a piece is parsed
+    again from where the one before it ended, until no piece changes: mostly
+    once, as both parses soon end a phrase at the same place.
+    """
     table, symbol, starts, _ = _parsers(samples)
     flat, width = table.ravel(), table.shape[1]
     data = symbol[np.frombuffer(b"".join(texts), dtype=np.uint8)]
@@ -97,25 +102,30 @@ def count_phrases(texts: list[bytes], samples: tuple[tuple[str, bytes], ...]) ->
     within = np.arange(len(of)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     begin = (np.cumsum(sizes) - sizes)[of] + within * PIECE_BYTES
     length = np.minimum(PIECE_BYTES, sizes[of] - within * PIECE_BYTES)
-    order = np.argsort(-length, kind="stable")
-    phrases = np.zeros((len(texts), len(starts)), dtype=np.int64)
-    for first in range(0, len(order), _SIDE_BY_SIDE):
-        rows = order[first:first + _SIDE_BY_SIDE]
-        lengths = length[rows]
-        counts = np.ones((len(starts), len(rows)), dtype=np.int64)
-        state = np.repeat(starts[:, None], len(rows), axis=1)
-        for step in range(int(lengths[0])):
-            active = int(np.searchsorted(-lengths, -step, side="left"))  # pieces longer than step come first
-            now = data[begin[rows[:active]] + step]
-            after = flat[state[:, :active] * width + now]
-            ended = after == 0
-            counts[:, :active] += ended
-            restarted = flat[starts[:, None] * width + now]
-            after = np.where(ended, np.where(restarted == 0, starts[:, None], restarted), after)
-            state[:, :active] = after
-        for k in range(len(starts)):
-            phrases[:, k] += np.bincount(of[rows], counts[k], len(texts)).astype(np.int64)
-    return phrases
+    initial = np.repeat(starts[:, None], len(of), axis=1)
+    final, breaks = np.empty_like(initial), np.zeros_like(initial)
+    waiting = np.arange(len(of))
+    while len(waiting):
+        waiting = waiting[np.argsort(-length[waiting], kind="stable")]
+        for first in range(0, len(waiting), _SIDE_BY_SIDE):
+            rows = waiting[first:first + _SIDE_BY_SIDE]
+            lengths = length[rows]
+            counts = np.zeros((len(starts), len(rows)), dtype=np.int64)
+            state = initial[:, rows]
+            for step in range(int(lengths[0])):
+                active = int(np.searchsorted(-lengths, -step, side="left"))  # pieces longer than step come first
+                now = data[begin[rows[:active]] + step]
+                after = flat[state[:, :active] * width + now]
+                ended = after == 0
+                counts[:, :active] += ended
+                restarted = flat[starts[:, None] * width + now]
+                after = np.where(ended, np.where(restarted == 0, starts[:, None], restarted), after)
+                state[:, :active] = after
+            final[:, rows], breaks[:, rows] = state, counts
+        carried = np.where(within > 0, np.roll(final, 1, axis=1), starts[:, None])
+        waiting = np.flatnonzero((carried != initial).any(axis=0))
+        initial = carried
+    return 1 + np.stack([np.bincount(of, row, len(texts)) for row in breaks], axis=1).astype(np.int64)
 
 
 def _language_batches(samples: tuple[tuple[str, bytes], ...]):
