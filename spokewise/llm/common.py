@@ -72,10 +72,10 @@ def text_key(text: Column) -> Column:
 def without(docs: DataFrame, listed: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The documents not in ``listed``, a table of (id, key) with ``text_key`` of the text; all columns stay.
 
-    The list grows with the corpus, so it is joined by a shuffle at every size and never broadcast.  It is
-    the small side of a hash join, which spares sorting the texts.
+    The list grows with the corpus, so it is joined by a shuffle at every size and never broadcast.  Both
+    sides are sorted, so neither has to fit in memory.
     """
-    return docs.join(listed.hint("shuffle_hash"), _listed_as(docs, listed, id_col, text_col), "left_anti")
+    return docs.join(listed.hint("merge"), _listed_as(docs, listed, id_col, text_col), "left_anti")
 
 
 def _listed_as(docs: DataFrame, listed: DataFrame, id_col: str, text_col: str) -> Column:
