@@ -35,6 +35,8 @@ BLOCK_TEXT = 8_000_000
 # Bytes of text hashed at a time, and phrases gathered before they are passed on.
 _TEXT_BYTES = 2_000_000
 _GATHERED = 4_000_000
+# Groups over which texts are spread when they send phrases that need no counting.
+_SPREAD = 1024
 # Stands in for a window's second hash where its task has already found it twice.
 _SETTLED = -1
 
@@ -179,7 +181,11 @@ def _merge_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _phrase_batches(window: int, blocks: int, bits: int):
-    """The phrases of every text, each with the block that counts it; copies of a text send them once a batch."""
+    """The phrases of every text, each with the block that counts it; copies of a text send them once a batch.
+
+    A phrase found twice here is known to repeat.  It goes to a group below zero, chosen by its text, so that a
+    phrase of very many texts doesn't gather in one block.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])
@@ -189,10 +195,12 @@ def _phrase_batches(window: int, blocks: int, bits: int):
                     _, places, phrases = _windows(counts, hashes, window)
                     places = np.unique(places)
                     text = pa.array(first + np.repeat(np.arange(len(counts)), counts)[places])
-                    phrases = phrases[places]
+                    phrases, keys = phrases[places], batch.column(0).take(text)
+                    _, of, times = np.unique(phrases, return_inverse=True, return_counts=True)
+                    block = np.where(times[of] > 1, -1 - keys.to_numpy() % _SPREAD, _cells(phrases, blocks, bits)[0])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(_cells(phrases, blocks, bits)[0].astype(np.int32)), pa.nulls(len(phrases), pa.binary()),
-                         pa.array(phrases.view(np.int64)), batch.column(0).take(text), batch.column(1).take(text)],
+                        [pa.array(block.astype(np.int32)), pa.nulls(len(phrases), pa.binary()),
+                         pa.array(phrases.view(np.int64)), keys, batch.column(1).take(text)],
                         ["block", "repeated", "phrase", "key", "check"])
     return run
 
@@ -207,6 +215,9 @@ def _likely_batches(blocks: int, bits: int):
             likely = np.zeros(len(block), dtype=bool)
             begin = _starts(block)
             for start, end in zip(begin.tolist(), [*begin[1:].tolist(), len(block)]):
+                if block[start] < 0:
+                    likely[start:end] = True
+                    continue
                 sketch = batch.column(1)[start]
                 if sketch.is_valid:
                     repeated[marked] = False
