@@ -10,6 +10,7 @@ table of bounded size; the others are joined to the documents they occur in.
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -24,6 +25,9 @@ from spokewise.llm.common import shared_table, text_key
 
 # The split pattern of byte-level BPE tokenizers.
 PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The same for texts of ASCII alone, which the standard library splits in half the time.
+ASCII_PRE_TOKENS = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 # Characters whose class (letter, number, space, other) has been settled for long.  Texts with any other are
 # split by the tokenizer itself, whose Unicode tables may be of another version.
 _SETTLED = ((0x0, 0x52F), (0x2000, 0x2064), (0x20A0, 0x20B5), (0x3000, 0x30FF), (0x4E00, 0x9FA5), (0xAC00, 0xD7A3))
@@ -60,6 +64,8 @@ def pre_tokens(text: str, definition: str) -> list[str]:
     for k, part in enumerate(special.split(text) if special else [text]):
         if k % 2:
             pieces.append(part)
+        elif part.isascii():
+            pieces.extend(ASCII_PRE_TOKENS.findall(part))
         elif _NEWER.search(part):
             pieces.extend(part[a:b] for _, (a, b) in tokenizer.pre_tokenizer.pre_tokenize_str(part))
         else:

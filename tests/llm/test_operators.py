@@ -151,6 +151,14 @@ def test_token_counts_match_the_tokenizer(docs, rows):
     assert _by_id(token_counts.count_tokens(docs, definition, frequent=20), "n_tokens") == want
 
 
+def test_ascii_texts_split_alike():
+    rng = random.Random(6)
+    letters = "".join(map(chr, range(128))) + "  \n\n''stdrevml" * 3
+    for _ in range(20_000):
+        text = "".join(rng.choices(letters, k=rng.randint(0, 25)))
+        assert token_counts.ASCII_PRE_TOKENS.findall(text) == token_counts.PRE_TOKENS.findall(text)
+
+
 def test_frequent_pieces_fit_their_table(spark):
     pieces = spark.createDataFrame([(f"p{k}", 1 + 1000 // (k + 1)) for k in range(500)] + [("-" * 320, 5000)], "piece string, n long")
     for frequent in (5, 40, 10_000):
