@@ -11,11 +11,14 @@ from __future__ import annotations
 
 import json
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +39,10 @@ _NEWER = regex.compile("[^" + "".join(f"{chr(a)}-{chr(b)}" for a, b in _SETTLED)
 # The table of frequent pre-tokens holds at most this many; each 32 characters of a longer one count as another.
 FREQUENT = 250_000
 _CHARS = 32
-# Different pre-tokens that a task gathers before it passes them on.
-_GATHERED = 400_000
+# Bytes of text that a task splits at a time.
+_PORTION = 8 << 20
+# A space that no word follows.  Only such a space can lie inside a pre-token; all others begin one.
+_INNER_SPACE = re.compile(r" (?!\S)")
 
 
 @lru_cache(maxsize=2)
@@ -57,40 +62,98 @@ def check_definition(definition: str) -> None:
         raise ValueError("only byte-level tokenizers without a normalizer or prefix space can be counted by pre-token")
 
 
+def _plain_pieces(part: str, tokenizer: Tokenizer) -> list[str]:
+    """The pre-tokens of a text without special strings."""
+    if part.isascii():
+        return ASCII_PRE_TOKENS.findall(part)
+    if _NEWER.search(part):
+        return [part[a:b] for _, (a, b) in tokenizer.pre_tokenizer.pre_tokenize_str(part)]
+    return PRE_TOKENS.findall(part)
+
+
 def pre_tokens(text: str, definition: str) -> list[str]:
     """The pieces of a text that the tokenizer encodes one by one; special strings are pieces of their own."""
     tokenizer, special = _tokenizer(definition)
     pieces: list[str] = []
     for k, part in enumerate(special.split(text) if special else [text]):
-        if k % 2:
-            pieces.append(part)
-        elif part.isascii():
-            pieces.extend(ASCII_PRE_TOKENS.findall(part))
-        elif _NEWER.search(part):
-            pieces.extend(part[a:b] for _, (a, b) in tokenizer.pre_tokenizer.pre_tokenize_str(part))
-        else:
-            pieces.extend(PRE_TOKENS.findall(part))
+        pieces.extend([part] if k % 2 else _plain_pieces(part, tokenizer))
     return pieces
 
 
-def _text(value: pa.Scalar) -> str:
-    return value.as_py() or ""
+def _pieces_of_words(words: list[str], tokenizer: Tokenizer) -> tuple[list[str], np.ndarray]:
+    """The pre-tokens of words that each follow a space, and the number of each one's word.
+
+    The words are joined and split at once; a pre-token that starts with a
+    space starts the next word.
+    """
+    kinds: tuple[list[int], ...] = ([], [], [])
+    for k, word in enumerate(words):
+        kinds[0 if word.isascii() else 2 if _NEWER.search(word) else 1].append(k)
+    pieces: list[str] = []
+    owners = [np.empty(0, np.int64)]
+    for kind in filter(None, kinds):
+        found = _plain_pieces(" " + " ".join([words[k] for k in kind]), tokenizer)
+        starts = np.fromiter((piece[0] == " " for piece in found), np.int64, len(found))
+        pieces += found
+        owners.append(np.array(kind)[np.cumsum(starts) - 1])
+    return pieces, np.concatenate(owners)
+
+
+class SplitTexts(NamedTuple):
+    """Texts as words, numbered by what they say, with the pre-tokens of each; and pre-tokens beside those words."""
+
+    word_text: np.ndarray  # for each word of each text: the text's position
+    word: np.ndarray  # and the word's number
+    words: int
+    pieces: list[str]
+    piece_word: np.ndarray
+    others: list[str]
+    other_text: np.ndarray
+
+
+def split_texts(texts: pa.Array, definition: str) -> SplitTexts:
+    """Split texts into pre-tokens, each different word once.
+
+    A pre-token never crosses the space before a word, so a word that follows
+    a space has the same pre-tokens in every text.  A text's first word is
+    split by itself, and a text with special strings, or with spaces that no
+    word follows, as a whole.
+    """
+    tokenizer, special = _tokenizer(definition)
+    texts = texts.fill_null("")
+    values = texts.to_pylist()
+    whole = np.array([bool(_INNER_SPACE.search(v) or (special and special.search(v))) for v in values], bool)
+    lists = pc.split_pattern(texts.filter(pa.array(~whole)), " ")
+    sizes = pc.list_value_length(lists).to_numpy()
+    flat = lists.flatten()
+    later = np.ones(len(flat), bool)
+    later[np.cumsum(sizes) - sizes] = False
+    encoded = flat.filter(pa.array(later)).dictionary_encode()
+    pieces, piece_word = _pieces_of_words(encoded.dictionary.to_pylist(), tokenizer)
+    others = [pre_tokens(v if all_of_it else v.split(" ", 1)[0], definition) for v, all_of_it in zip(values, whole)]
+    return SplitTexts(np.repeat(np.flatnonzero(~whole), sizes - 1), encoded.indices.to_numpy(), len(encoded.dictionary),
+                      pieces, piece_word, list(chain.from_iterable(others)),
+                      np.repeat(np.arange(len(values)), [len(o) for o in others]))
+
+
+def _portions(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about ``_PORTION`` bytes of text."""
+    for batch in batches:
+        read = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy().astype(np.int64))
+        starts = np.flatnonzero(np.diff(read // _PORTION, prepend=-1))
+        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+            yield batch.slice(start, end - start)
 
 
 def _vocabulary_batches(definition: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-
-        def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())],
-                                              ["piece", "n"])
-        for batch in batches:
-            for text in batch.column(0):
-                counts.update(pre_tokens(_text(text), definition))
-                if len(counts) > _GATHERED:
-                    yield out()
-                    counts.clear()
-        yield out()
+        for batch in _portions(batches, 0):
+            split = split_texts(batch.column(0), definition)
+            times = np.bincount(split.word, minlength=split.words)[split.piece_word]
+            found = pa.table({"piece": pa.array(split.pieces + split.others, pa.string()),
+                              "n": np.concatenate([times, np.ones(len(split.others), np.int64)])})
+            yield from (found.group_by("piece", use_threads=False).aggregate([("n", "sum")])
+                        .rename_columns(["piece", "n"]).to_batches())
     return run
 
 
@@ -105,18 +168,37 @@ def _encoded_batches(definition: str):
     return run
 
 
+def _rare_pieces(split: SplitTexts, rare: np.ndarray, rare_others: np.ndarray, texts: int) -> pa.Array:
+    """For each text, its pieces marked as rare and how often it has each."""
+    of_word = pa.table({"word": split.piece_word[rare], "piece": pa.array(split.pieces, pa.string()).filter(pa.array(rare))})
+    has_rare = np.zeros(split.words, bool)
+    has_rare[split.piece_word[rare]] = True
+    placed = has_rare[split.word]
+    found = pa.table({"text": split.word_text[placed], "word": split.word[placed].astype(np.int64)}).join(
+        of_word, "word", join_type="inner", use_threads=False).select(["text", "piece"])
+    beside = pa.table({"text": split.other_text[rare_others],
+                       "piece": pa.array(split.others, pa.string()).filter(pa.array(rare_others))})
+    counted = (pa.concat_tables([found, beside]).group_by(["text", "piece"], use_threads=False)
+               .aggregate([([], "count_all")]).sort_by("text").combine_chunks())
+    ends = np.searchsorted(counted["text"].to_numpy(), np.arange(texts + 1)).astype(np.int32)
+    entries = pa.StructArray.from_arrays([pa.concat_arrays([pa.array([], t), *counted[c].chunks])
+                                          for c, t in (("piece", pa.string()), ("count_all", pa.int64()))], ["piece", "n"])
+    return pa.ListArray.from_arrays(pa.array(ends), entries)
+
+
 def _document_batches(definition: str, frequent):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = frequent.value
-        for batch in batches:
-            sums, rare = [], []
-            for text in batch.column(3):
-                found = Counter(pre_tokens(_text(text), definition))
-                sums.append(sum(n * known.get(piece, 0) for piece, n in found.items()))
-                rare.append([{"piece": piece, "n": n} for piece, n in found.items() if piece not in known])
+        for batch in _portions(batches, 3):
+            n = batch.num_rows
+            split = split_texts(batch.column(3), definition)
+            tokens, others = (np.fromiter((known.get(piece, -1) for piece in pieces), np.int64, len(pieces))
+                              for pieces in (split.pieces, split.others))
+            of_word = np.bincount(split.piece_word, np.maximum(tokens, 0), split.words)
+            sums = (np.bincount(split.word_text, of_word[split.word], n)
+                    + np.bincount(split.other_text, np.maximum(others, 0), n)).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(sums, pa.int64()),
-                 pa.array(rare, pa.list_(pa.struct([("piece", pa.string()), ("n", pa.int64())])))],
+                [*batch.columns[:3], pa.array(sums), _rare_pieces(split, tokens < 0, others < 0, n)],
                 ["id", "key", "n_bytes", "tokens", "rare"])
     return run
 

@@ -140,6 +140,25 @@ def test_the_sketch_grows_with_the_text(spark):
     assert max(shares) < 0.1
 
 
+def test_splitting_each_word_once_gives_the_pre_tokens_of_whole_texts():
+    import pyarrow as pa
+
+    definition = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8").read()
+    rng = random.Random(4)
+    parts = ["a", "B", "1", "'s", " ", " ", " ", "\n", "\t", "\x85", "\u3000", "\xa0", "é", "中", "!", "<|endoftext|>", "\u0301"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(5000)] + [None]
+    split = token_counts.split_texts(pa.array(texts, pa.string()), definition)
+    of_word = {}
+    for word, piece in zip(split.piece_word.tolist(), split.pieces):
+        of_word.setdefault(word, []).append(piece)
+    found = [[] for _ in texts]
+    for at, word in zip(split.word_text.tolist(), split.word.tolist()):
+        found[at] += of_word[word]
+    for at, piece in zip(split.other_text.tolist(), split.others):
+        found[at].append(piece)
+    assert [sorted(f) for f in found] == [sorted(token_counts.pre_tokens(t or "", definition)) for t in texts]
+
+
 def test_token_counts_match_the_tokenizer(docs, rows):
     from tokenizers import Tokenizer
 
