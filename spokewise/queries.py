@@ -19,7 +19,7 @@ from spokewise.schemas import (
 )
 from spokewise.session import scratch_path
 from spokewise.sources import archives, csv_files, requests
-from spokewise.sources.tables import read_table
+from spokewise.sources.tables import landing_path, read_table
 from spokewise.streaming import archives as stream_archives
 from spokewise.streaming import current as stream_current
 from spokewise.streaming import incremental
@@ -377,21 +377,21 @@ def _stream_dirs(spark: SparkSession, name: str, state_dir: str | None) -> tuple
 def stream_trip_archives(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The archives table streamed through the archive stream; its final clean table."""
     out, ckpt = _stream_dirs(spark, "stream_trip_archives", state_dir)
-    stream_archives.stream_trip_archives(spark, data_dir, out, ckpt, file_glob="trip_archives.parquet")
+    stream_archives.stream_trip_archives(spark, landing_path(data_dir, "trip_archives"), out, ckpt)
     return stream_archives.clean_table(spark, out).select(*CLEAN_TRIP_COLUMNS)
 
 
 def stream_current_weather(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The polls table streamed through the current-weather stream; its final table."""
     out, ckpt = _stream_dirs(spark, "stream_current_weather", state_dir)
-    stream_current.stream_current_weather(spark, data_dir, out, ckpt, file_glob="current_polls.parquet")
+    stream_current.stream_current_weather(spark, landing_path(data_dir, "current_polls"), out, ckpt)
     return stream_current.current_table(spark, out)
 
 
 def stream_comfort_summary(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The comfort summary maintained by the current-weather stream."""
     out, ckpt = _stream_dirs(spark, "stream_comfort_summary", state_dir)
-    stream_current.stream_current_weather(spark, data_dir, out, ckpt, file_glob="current_polls.parquet")
+    stream_current.stream_current_weather(spark, landing_path(data_dir, "current_polls"), out, ckpt)
     return stream_current.comfort_table(spark, out).select(*COMFORT_SUMMARY_COLUMNS)
 
 

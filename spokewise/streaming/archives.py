@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokewise.plans.trips import clean_trips
+from spokewise.schemas import CLEAN_TRIP_SCHEMA
 from spokewise.session import path_exists
 from spokewise.sources.archives import EXTRACTED_SCHEMA, inspect_archives, rows_of_archives
 from spokewise.sources.runs import open_runs
@@ -107,4 +108,6 @@ def stream_trip_archives(spark: SparkSession, source_dir: str, out_dir: str, che
 
 
 def clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return open_runs(spark, out_dir).newest("clean_trips")
+    """The clean trip table maintained by the stream (empty until a batch ran)."""
+    table = open_runs(spark, out_dir).newest("clean_trips")
+    return spark.createDataFrame([], CLEAN_TRIP_SCHEMA) if table is None else table

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
+from spokewise import queries
 from spokewise.plans import current, history, marts
 from spokewise.plans.trips import clean_trips
 from spokewise.schemas import CLEAN_TRIP_COLUMNS, COMFORT_SUMMARY_COLUMNS, CURRENT_WEATHER_COLUMNS
@@ -125,3 +128,17 @@ def test_incremental_load_resumes_without_loss(spark, odd, tmp_path):
     assert counts.count() == rides.select("source_month").distinct().count()
     assert counts.groupBy().sum("read").first()[0] == rides.count()
     assert os.path.isdir(state)
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_streams_read_tables_that_are_folders_of_files(spark, tmp_path, files):
+    # Made-up fetches: one line in each of two exports.
+    fetches = spark.createDataFrame(
+        [_row(i, month, 200, zip_bytes({f"XS01-{month}-bikeshare-tripdata.csv": csv_text(lines=[line])}), "2024-07-03 03:00:00")
+         for i, month, line in ((1, "202405", LINES[0]), (2, "202406", LINES[2]))], ARCHIVE_SCHEMA)
+    polls = spark.createDataFrame(POLLS, POLL_SCHEMA)
+    fetches.repartition(files).write.parquet(str(tmp_path / "trip_archives.parquet"))
+    polls.repartition(files).write.parquet(str(tmp_path / "current_polls.parquet"))
+    assert {r["ride_id"] for r in queries.stream_trip_archives(spark, str(tmp_path)).collect()} == {"T1", "T3"}
+    assert _rows(queries.stream_current_weather(spark, str(tmp_path)), CURRENT_WEATHER_COLUMNS) == \
+        _rows(current.current_weather_upsert(polls), CURRENT_WEATHER_COLUMNS)
