@@ -13,6 +13,7 @@ from spokewise.operators.transport import cheapest_moves
 from spokewise.session import scratch_path
 
 EARTH_METRES = 6_371_000.0
+PLANNING_TASKS = 200
 
 
 def distance_metres(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column) -> Column:
@@ -45,7 +46,8 @@ def rebalancing_plan(balance: DataFrame, stations: DataFrame) -> DataFrame:
     """
     uneven = balance.where("net <> 0").select("day", "station_id", "net")
     placed = uneven.join(stations.select("station_id", "latitude", "longitude"), "station_id")
-    return placed.groupBy("day").applyInPandas(_plan_day, "day date, from_station_id string, to_station_id string, bikes long")
+    # A day is a few rows but much work: a fixed number of tasks keeps adaptive execution from putting most days into one.
+    return placed.repartition(PLANNING_TASKS, "day").groupBy("day").applyInPandas(_plan_day, "day date, from_station_id string, to_station_id string, bikes long")
 
 
 def _cells(latitude: Column, longitude: Column, metres: float) -> list[Column]:

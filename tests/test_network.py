@@ -7,6 +7,7 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spokewise.operators.transport import cheapest_moves
 from spokewise.plans.network import rebalancing_plan, station_successors
@@ -31,6 +32,24 @@ def test_moves_cost_least(seed):
     assert (moved * cost).sum() == pytest.approx(_lowest_cost(have, need, cost))
 
 
+def test_many_places_with_large_amounts():
+    # Made-up amounts: 300 places on each side, with up to a million each.
+    rng = np.random.default_rng(3)
+    have, need = rng.integers(1, 1_000_000, (2, 300))
+    cost = rng.random((300, 300))
+    moved = cheapest_moves(have, need, cost)
+    assert moved.sum() == min(have.sum(), need.sum()) and (moved > 0).sum() < 600
+    assert (moved.sum(axis=1) <= have).all() and (moved.sum(axis=0) <= need).all()
+
+
+def test_days_are_spread_over_tasks(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(d) for d in range(40)]
+    stations = spark.createDataFrame([("A", 40.0, -74.0), ("B", 40.1, -74.0)], "station_id string, latitude double, longitude double")
+    balance = spark.createDataFrame([row for d in days for row in ((d, "A", 1), (d, "B", -1))], "day date, station_id string, net long")
+    tasks = rebalancing_plan(balance, stations).groupBy(F.spark_partition_id()).count()
+    assert tasks.count() > 20
+
+
 def test_days_are_planned_separately(spark):
     stations = spark.createDataFrame([("A", 40.0, -74.0), ("B", 40.1, -74.0), ("C", 40.2, -74.0)], "station_id string, latitude double, longitude double")
     one, two, three = (dt.date(2024, 1, d) for d in (1, 2, 3))
