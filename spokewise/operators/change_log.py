@@ -23,24 +23,36 @@ def log_schema(columns: T.StructType) -> T.StructType:
                          T.StructField("opens", T.BooleanType()), T.StructField("closes", T.BooleanType())])
 
 
-def key_changes(log: DataFrame, states: DataFrame, keys: Sequence[str], tracked: Sequence[str], as_of: Column,
+def key_changes(log: DataFrame | None, states: DataFrame, keys: Sequence[str], tracked: Sequence[str], as_of: Column,
                 returning: bool = True) -> DataFrame:
-    """The log rows of one run.
+    """The log rows of one run, or of several at once.
 
     ``states`` has a row for every key that may have changed: the table's
-    columns and ``present``, whether the key is in the run's image.  With
-    ``returning`` false, a key that any run has seen never opens again; keys
-    that are absent when first seen are then logged too, without a flag.
+    columns and ``present``, whether the key is in the run's image.  ``as_of``
+    is the run's instant; for several runs it is a column of ``states``, later
+    than all instants of ``log``.  With ``returning`` false, a key that any run
+    has seen never opens again; keys that are absent when first seen are then
+    logged too, without a flag.  Each key's states follow its rows in the log,
+    so history and states are shuffled once, however many runs there are.
     """
-    known = (log.join(states.select(*keys), list(keys), "left_semi").groupBy(*keys)
-             .agg(F.max(F.struct("as_of", "opens", *[F.col(c).alias(f"_{c}") for c in tracked])).alias("_last")))
-    joined = states.join(known, list(keys), "left")
-    seen, was_open = F.col("_last").isNotNull(), F.coalesce(F.col("_last.opens"), F.lit(False))
-    present = F.col("present") if returning else F.col("present") & ~seen
-    differs = null_safe_differs([F.col(c) for c in tracked], [F.col(f"_last._{c}") for c in tracked])
-    flagged = joined.select(*[c for c in states.columns if c != "present"], as_of.cast("timestamp_ntz").alias("as_of"),
-                            (present & (~was_open | differs)).alias("opens"), (was_open & (~present | differs)).alias("closes"),
-                            seen.alias("_seen"))
+    columns = [c for c in states.columns if c not in ("present", "as_of")]
+    compared = list(tracked) if returning else []
+    rows = states.select(*columns, as_of.cast("timestamp_ntz").alias("as_of"), "present", F.lit(True).alias("_new"))
+    if log is not None:
+        needed = dict.fromkeys([*keys, *compared])
+        rows = rows.unionByName(log.select(*needed, "as_of", F.col("opens").alias("present"), F.lit(False).alias("_new")),
+                                allowMissingColumns=True)
+    in_order = Window.partitionBy(*keys).orderBy("as_of")
+    placed = rows.select("*", F.row_number().over(in_order).alias("_nth"),
+                         F.lag(F.struct("present", *compared)).over(in_order).alias("_last")).where("_new")
+    seen, was_open = F.col("_nth") > 1, F.coalesce(F.col("_last.present"), F.lit(False))
+    if returning:
+        present = F.col("present")
+    else:
+        present, was_open = F.col("present") & ~seen, was_open & (F.col("_nth") == 2)
+    differs = null_safe_differs([F.col(c) for c in compared], [F.col(f"_last.{c}") for c in compared])
+    flagged = placed.select(*columns, "as_of", (present & (~was_open | differs)).alias("opens"),
+                            (was_open & (~present | differs)).alias("closes"), seen.alias("_seen"))
     wanted = F.col("opens") | F.col("closes")
     return flagged.where(wanted if returning else wanted | ~F.col("_seen")).drop("_seen")
 

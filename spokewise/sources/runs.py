@@ -38,10 +38,10 @@ class Run:
     name: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
     tables: list[str] = field(default_factory=list)
 
-    def write(self, table: str, df: DataFrame) -> DataFrame:
+    def write(self, table: str, df: DataFrame, *partition_by: str) -> DataFrame:
         """Write this run's rows of a table and read them back."""
         path = f"{self.folder}/{table}/run={self.name}"
-        df.write.parquet(path)
+        df.write.partitionBy(*partition_by).parquet(path)
         self.tables.append(table)
         return self.spark.read.schema(df.schema).parquet(path)
 
